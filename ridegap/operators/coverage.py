@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegap.functions.projection import NY_LONG_ISLAND_FT, LambertConformalConic
 from ridegap.operators.demand import HUB_ZONE
-from ridegap.operators.spatial import points_in_zones, segments_touching_zones
+from ridegap.operators.spatial import ZoneIndex, points_in_zones, segments_touching_zones
 
 STATION_TYPE = "1"
 
@@ -28,8 +28,8 @@ def subway_stations(stops: DataFrame, proj: LambertConformalConic = NY_LONG_ISLA
     return stop_points(stations, proj).select("feed", "stop_id", "stop_name", "lon", "lat", "x", "y")
 
 
-def stations_in_zones(stations: DataFrame, zones: DataFrame, **grid) -> DataFrame:
-    return points_in_zones(stations, zones, ["feed", "stop_id"], **grid)
+def stations_in_zones(stations: DataFrame, index: ZoneIndex) -> DataFrame:
+    return points_in_zones(stations, index, ["feed", "stop_id"])
 
 
 def station_coverage(lookup: DataFrame, station_hits: DataFrame) -> DataFrame:
@@ -48,17 +48,17 @@ def station_coverage(lookup: DataFrame, station_hits: DataFrame) -> DataFrame:
     )
 
 
-def stop_zone_assignment(stops: DataFrame, zones: DataFrame, **grid) -> DataFrame:
+def stop_zone_assignment(stops: DataFrame, index: ZoneIndex) -> DataFrame:
     """Every stop with the (smallest) id of a zone strictly containing it, else null."""
     pts = stop_points(stops)
-    hits = points_in_zones(pts, zones, ["feed", "stop_id"], **grid)
+    hits = points_in_zones(pts, index, ["feed", "stop_id"])
     first = hits.groupBy("feed", "stop_id").agg(F.min("location_id").alias("location_id"))
     return pts.select("feed", "stop_id", "location_type").join(first, on=["feed", "stop_id"], how="left")
 
 
-def shape_zone_hits(segments: DataFrame, zones: DataFrame, **grid) -> DataFrame:
+def shape_zone_hits(segments: DataFrame, index: ZoneIndex) -> DataFrame:
     """``(feed, shape_id, location_id)``: zones a shape's line touches or crosses."""
-    hits = segments_touching_zones(segments, zones, ["feed", "shape_id", "seg_no"], **grid)
+    hits = segments_touching_zones(segments, index, ["feed", "shape_id", "seg_no"])
     return hits.select("feed", "shape_id", "location_id").distinct()
 
 
@@ -67,15 +67,15 @@ def owned(hits: DataFrame, owners: DataFrame) -> DataFrame:
     return hits.join(owners.where(F.col("route_id").isNotNull()), on=["feed", "shape_id"], how="inner")
 
 
-def hub_routes(segments: DataFrame, owners: DataFrame, zones: DataFrame, hub_id: int = HUB_ZONE, **grid) -> DataFrame:
+def hub_routes(segments: DataFrame, owners: DataFrame, index: ZoneIndex, hub_id: int = HUB_ZONE) -> DataFrame:
     """Distinct routes owning at least one shape line that touches the hub zone."""
-    hub = zones.where(F.col("location_id") == F.lit(hub_id))
-    hits = shape_zone_hits(segments, hub, **grid)
+    hub = index.restrict(F.col("location_id") == F.lit(hub_id))
+    hits = shape_zone_hits(segments, hub)
     return owned(hits, owners).select("feed", "route_id").distinct()
 
 
 def route_zone_coverage(
-    segments: DataFrame, owners: DataFrame, zones: DataFrame, routes: DataFrame, **grid
+    segments: DataFrame, owners: DataFrame, zones: DataFrame, index: ZoneIndex, routes: DataFrame
 ) -> DataFrame:
     """Zones touched by any shape line of the given routes, named from the boundary layer.
 
@@ -84,7 +84,7 @@ def route_zone_coverage(
     """
     route_shapes = owners.join(routes.select("feed", "route_id"), on=["feed", "route_id"], how="left_semi")
     segs = segments.join(route_shapes.select("feed", "shape_id"), on=["feed", "shape_id"], how="left_semi")
-    hits = owned(shape_zone_hits(segs, zones, **grid), route_shapes)
+    hits = owned(shape_zone_hits(segs, index), route_shapes)
     names = zones.select("location_id", "zone", "borough")
     return (
         hits.select("feed", "route_id", "location_id")
@@ -94,9 +94,9 @@ def route_zone_coverage(
     )
 
 
-def route_zone_pairs(segments: DataFrame, owners: DataFrame, zones: DataFrame, **grid) -> DataFrame:
+def route_zone_pairs(segments: DataFrame, owners: DataFrame, index: ZoneIndex) -> DataFrame:
     """``(feed, route_id, location_id)`` for every route and every zone its lines touch."""
-    return owned(shape_zone_hits(segments, zones, **grid), owners).select(
+    return owned(shape_zone_hits(segments, index), owners).select(
         "feed", "route_id", "location_id"
     ).distinct()
 

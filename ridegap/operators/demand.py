@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.trips import usable_measure
-from ridegap.operators.quantiles import (
-    exact_quantiles_from_histogram,
-    grouped_quantiles,
-)
+from ridegap.operators.quantiles import exact_quantiles, grouped_quantiles
 
 HUB_ZONE = 132
 DEFAULT_OUTLIER_PCT = 1.0
@@ -80,31 +77,25 @@ def trim_outliers(valid: DataFrame, bounds: DataFrame, by: list[str] | None = No
 
 
 def destination_stats(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per destination (or ``keys``): count, sum and mean of distance and fare, exact
-    median fare.
-
-    One histogram of ``(keys..., fare)`` with counts and distance sums feeds both the
-    sums and the median, so the trips are shuffled once.
-    """
+    """Per destination (or ``keys``): count, sum and mean of distance and fare, and the
+    exact median fare (see ``ridegap.operators.quantiles``)."""
     keys = keys or ["do_location_id"]
-    hist = trips.groupBy(*keys, F.col("fare_amount").alias("v")).agg(
-        F.count(F.lit(1)).alias("w"),
-        F.sum("trip_distance").alias("_dist"),
-    )
-    sums = hist.groupBy(*keys).agg(
-        F.sum("w").alias("trip_count"),
-        F.sum("_dist").alias("total_distance_mi"),
-        F.sum(F.col("v") * F.col("w")).alias("total_fare"),
+    sums = trips.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("long").alias("trip_count"),
+        F.avg("trip_distance").alias("avg_distance_mi"),
+        F.sum("trip_distance").alias("total_distance_mi"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.sum("fare_amount").alias("total_fare"),
     )
-    median = exact_quantiles_from_histogram(hist.select(*keys, "v", "w"), keys, [0.5]).select(
+    median = exact_quantiles(trips, keys, [0.5], value="fare_amount").select(
         *keys, F.col("q").alias("fare_median")
     )
     return sums.join(median, on=keys, how="inner").select(
         *keys,
-        F.col("trip_count").cast("long").alias("trip_count"),
-        (F.col("total_distance_mi") / F.col("trip_count")).alias("avg_distance_mi"),
+        "trip_count",
+        "avg_distance_mi",
         "total_distance_mi",
-        (F.col("total_fare") / F.col("trip_count")).alias("avg_fare"),
+        "avg_fare",
         "total_fare",
         "fare_median",
     )

@@ -69,49 +69,39 @@ def weighted_histogram(long_df: DataFrame, keys: list[str], value: str = "v") ->
     return long_df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("w"))
 
 
-def exact_quantiles_from_histogram(
-    hist: DataFrame,
-    keys: list[str],
-    probs: list[float],
-    value: str = "v",
-    weight: str = "w",
-) -> DataFrame:
-    """Exact ``q(p)`` per ``keys`` from a histogram of ``(keys..., value, weight)``.
+def _locate_buckets(bucket_weights: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """From ``(keys..., _b, _bw)`` bucket weights, the bucket holding each target rank.
 
-    Returns ``(keys..., p double, n long, q double)``, one row per key and probability.
+    Returns ``(keys..., _b, p, n, _local)`` where ``_local`` is the target rank within
+    that bucket. The window runs over one group's buckets (a few thousand rows at most).
     """
-    hb = hist.select(*keys, F.col(value).alias("_v"), F.col(weight).alias("_w")).withColumn(
-        "_b", order_bucket(F.col("_v"))
-    )
-    buckets = hb.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
     by_key = Window.partitionBy(*keys)
     running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.select(
+    buckets = bucket_weights.select(
         *keys,
         "_b",
         "_bw",
         (F.sum("_bw").over(running) - F.col("_bw")).alias("_before"),
         F.sum("_bw").over(by_key).alias("_n"),
     )
-    targets = (
-        buckets.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn(
-            "_k",
-            F.coalesce(
-                *[
-                    F.when(F.col("p") == F.lit(float(p)), _target_rank(p, F.col("_n")))
-                    for p in probs
-                ]
-            ),
-        )
-        .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_bw")))
-        .select(*keys, "_b", "p", F.col("_n").cast("long").alias("n"), (F.col("_k") - F.col("_before")).alias("_local"))
+    ranks = F.array(
+        *[F.struct(F.lit(float(p)).alias("p"), _target_rank(p, F.col("_n")).alias("k")) for p in probs]
+    )
+    return (
+        buckets.select("*", F.inline(ranks))
+        .where((F.col("_before") < F.col("k")) & (F.col("k") <= F.col("_before") + F.col("_bw")))
+        .select(*keys, "_b", "p", F.col("_n").cast("long").alias("n"), (F.col("k") - F.col("_before")).alias("_local"))
     )
-    inside = hb.join(targets, on=[*keys, "_b"], how="inner")
+
+
+def _pick_in_bucket(weighted: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Rank the distinct values inside each target bucket and pick the target rank."""
+    inside = weighted.join(targets, on=[*keys, "_b"], how="inner")
+    per_value = inside.groupBy(*keys, "p", "n", "_local", "_v").agg(F.sum("_w").alias("_w"))
     within = Window.partitionBy(*keys, "p").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = inside.withColumn("_cum", F.sum("_w").over(within))
+    ranked = per_value.withColumn("_cum", F.sum("_w").over(within))
     return (
         ranked.where(F.col("_cum") >= F.col("_local"))
         .groupBy(*keys, "p", "n")
@@ -119,6 +109,32 @@ def exact_quantiles_from_histogram(
     )
 
 
+def exact_quantiles_from_histogram(
+    hist: DataFrame,
+    keys: list[str],
+    probs: list[float],
+    value: str = "v",
+    weight: str = "w",
+) -> DataFrame:
+    """Exact ``q(p)`` per ``keys`` from weighted rows ``(keys..., value, weight)``.
+
+    Returns ``(keys..., p double, n long, q double)``, one row per key and probability.
+    Rows need not be distinct values: equal values are summed inside the target bucket.
+    Two passes over the input: bucket totals (partially aggregated, tiny), then only
+    the rows of the target buckets.
+    """
+    hb = hist.select(*keys, F.col(value).alias("_v"), F.col(weight).cast("long").alias("_w")).withColumn(
+        "_b", order_bucket(F.col("_v"))
+    )
+    targets = _locate_buckets(hb.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw")), keys, probs)
+    return _pick_in_bucket(hb, targets, keys)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], probs: list[float], value: str = "v") -> DataFrame:
+    """Exact ``q(p)`` per ``keys`` directly over rows (each row weighs 1)."""
+    return exact_quantiles_from_histogram(df.select(*keys, value, F.lit(1).alias("_one")), keys, probs, value, "_one")
+
+
 def grouped_quantiles(
     df: DataFrame,
     group_cols: list[str],
@@ -136,7 +152,7 @@ def grouped_quantiles(
     long_df = unpivot_measures(df, group_cols, measures)
     keys = [*group_cols, "measure"]
     if exact:
-        return exact_quantiles_from_histogram(weighted_histogram(long_df, keys), keys, probs)
+        return exact_quantiles(long_df, keys, probs)
     approx = long_df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [float(p) for p in probs], accuracy).alias("_qs"),

@@ -20,6 +20,9 @@ broadcast or shuffle joins from sizes at run time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +37,60 @@ from ridegap.operators.zones import zone_edges, zone_parts
 
 DEFAULT_CELL = 2500.0
 DEFAULT_BAND = 500.0
+# Largest index table (rows) that joins may broadcast: ~60 MB of edge rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class ZoneIndex:
+    """Grid-keyed views of a zone layer, built once and shared by every spatial join.
+
+    * ``part_cells``: ``cx, cy, location_id, part_no, xmin, ymin, xmax, ymax``, one row
+      per grid cell a polygon part's bounding box covers.
+    * ``banded_edges``: ``location_id, part_no, band, x1, y1, x2, y2``, one row per ring
+      edge and horizontal band its y-range spans.
+    * ``edge_cells``: ``cx, cy, location_id, _cx, _cy, _dx, _dy``, one row per ring edge
+      and grid cell its bounding box covers.
+    """
+
+    part_cells: DataFrame
+    banded_edges: DataFrame
+    edge_cells: DataFrame
+    cell: float
+    band: float
+    broadcast: bool = False
+
+    def restrict(self, condition: F.Column) -> "ZoneIndex":
+        """The index of the zones satisfying ``condition`` (on ``location_id``)."""
+        return replace(
+            self,
+            part_cells=self.part_cells.where(condition),
+            banded_edges=self.banded_edges.where(condition),
+            edge_cells=self.edge_cells.where(condition),
+        )
+
+    def map(self, fn: Callable[[DataFrame], DataFrame]) -> "ZoneIndex":
+        return replace(
+            self, part_cells=fn(self.part_cells), banded_edges=fn(self.banded_edges), edge_cells=fn(self.edge_cells)
+        )
+
+    def with_size_check(self, max_rows: int = MAX_BROADCAST_ROWS) -> "ZoneIndex":
+        """Enable broadcast joins when every index table has at most ``max_rows`` rows.
 
+        Counting is cheap once the tables are materialized. A broadcast index lets the
+        (large, growing) point and segment sides stream through hash joins without a
+        shuffle; beyond the limit the joins stay shuffle joins on the grid keys.
+        """
+        sizes = [df.count() for df in (self.part_cells, self.banded_edges, self.edge_cells)]
+        return replace(self, broadcast=max(sizes) <= max_rows)
 
-def _part_cells(zones: DataFrame, cell: float) -> DataFrame:
+    def side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.broadcast else df
+
+
+def build_zone_index(zones: DataFrame, cell: float = DEFAULT_CELL, band: float = DEFAULT_BAND) -> ZoneIndex:
     parts = zone_parts(zones)
-    return parts.select(
+    part_cells = parts.select(
         "location_id",
         "part_no",
         "xmin",
@@ -47,11 +99,8 @@ def _part_cells(zones: DataFrame, cell: float) -> DataFrame:
         "ymax",
         F.inline(grid_cells(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), cell)),
     )
-
-
-def _banded_edges(zones: DataFrame, band: float) -> DataFrame:
-    e = zone_edges(zones)
-    return e.select(
+    edges = zone_edges(zones)
+    banded = edges.select(
         "location_id",
         "part_no",
         "x1",
@@ -60,21 +109,32 @@ def _banded_edges(zones: DataFrame, band: float) -> DataFrame:
         "y2",
         F.explode(bands(F.least("y1", "y2"), F.greatest("y1", "y2"), band)).alias("band"),
     )
+    edge_cells = edges.select(
+        "location_id",
+        F.col("x1").alias("_cx"),
+        F.col("y1").alias("_cy"),
+        F.col("x2").alias("_dx"),
+        F.col("y2").alias("_dy"),
+        F.inline(
+            grid_cells(
+                F.least("x1", "x2"), F.least("y1", "y2"), F.greatest("x1", "x2"), F.greatest("y1", "y2"), cell
+            )
+        ),
+    )
+    return ZoneIndex(part_cells, banded, edge_cells, cell, band)
 
 
 def points_in_zones(
     points: DataFrame,
-    zones: DataFrame,
+    index: ZoneIndex,
     keys: list[str],
     x: str = "x",
     y: str = "y",
-    cell: float = DEFAULT_CELL,
-    band: float = DEFAULT_BAND,
 ) -> DataFrame:
     """``(keys..., location_id)`` for every zone one of whose polygons strictly contains
     the point: inside the outer ring, on no ring edge or vertex, not inside a hole.
     """
-    c, h = F.lit(float(cell)), F.lit(float(band))
+    c, h = F.lit(float(index.cell)), F.lit(float(index.band))
     pts = points.select(
         *keys,
         F.col(x).alias("_px"),
@@ -82,7 +142,7 @@ def points_in_zones(
     ).where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
     pts = pts.select("*", F.floor(F.col("_px") / c).alias("cx"), F.floor(F.col("_py") / c).alias("cy"))
     cand = (
-        pts.join(_part_cells(zones, cell), on=["cx", "cy"], how="inner")
+        pts.join(index.side(index.part_cells), on=["cx", "cy"], how="inner")
         .where(
             F.col("_px").between(F.col("xmin"), F.col("xmax"))
             & F.col("_py").between(F.col("ymin"), F.col("ymax"))
@@ -91,7 +151,7 @@ def points_in_zones(
     )
     px, py = F.col("_px"), F.col("_py")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    tested = cand.join(_banded_edges(zones, band), on=["location_id", "part_no", "band"], how="inner")
+    tested = cand.join(index.side(index.banded_edges), on=["location_id", "part_no", "band"], how="inner")
     per_part = tested.groupBy(*keys, "location_id", "part_no").agg(
         F.count_if(crosses_ray_right(px, py, x1, y1, x2, y2)).alias("_crossings"),
         F.max(on_segment(px, py, x1, y1, x2, y2)).alias("_on_edge"),
@@ -100,13 +160,7 @@ def points_in_zones(
     return inside.select(*keys, "location_id").distinct()
 
 
-def segments_touching_zones(
-    segments: DataFrame,
-    zones: DataFrame,
-    keys: list[str],
-    cell: float = DEFAULT_CELL,
-    band: float = DEFAULT_BAND,
-) -> DataFrame:
+def segments_touching_zones(segments: DataFrame, index: ZoneIndex, keys: list[str]) -> DataFrame:
     """``(keys..., location_id)`` for every zone whose area (polygons closed, holes'
     interiors removed) shares at least one point with the closed segment
     ``(x1, y1)-(x2, y2)``. ``keys`` identify a segment.
@@ -120,29 +174,16 @@ def segments_touching_zones(
         F.col("y2").alias("_by"),
         F.inline(
             grid_cells(
-                F.least("x1", "x2"), F.least("y1", "y2"), F.greatest("x1", "x2"), F.greatest("y1", "y2"), cell
-            )
-        ),
-    )
-    edges = zone_edges(zones)
-    edge_cells = edges.select(
-        "location_id",
-        F.col("x1").alias("_cx"),
-        F.col("y1").alias("_cy"),
-        F.col("x2").alias("_dx"),
-        F.col("y2").alias("_dy"),
-        F.inline(
-            grid_cells(
-                F.least("x1", "x2"), F.least("y1", "y2"), F.greatest("x1", "x2"), F.greatest("y1", "y2"), cell
+                F.least("x1", "x2"), F.least("y1", "y2"), F.greatest("x1", "x2"), F.greatest("y1", "y2"), index.cell
             )
         ),
     )
     a = [F.col(n) for n in ("_ax", "_ay", "_bx", "_by", "_cx", "_cy", "_dx", "_dy")]
     crossing = (
-        seg_cells.join(edge_cells, on=["cx", "cy"], how="inner")
+        seg_cells.join(index.side(index.edge_cells), on=["cx", "cy"], how="inner")
         .where(segments_intersect(*a))
         .select(*keys, "location_id")
     )
     starts = seg.select(*keys, F.col("x1").alias("_sx"), F.col("y1").alias("_sy"))
-    inside = points_in_zones(starts, zones, keys, x="_sx", y="_sy", cell=cell, band=band)
+    inside = points_in_zones(starts, index, keys, x="_sx", y="_sy")
     return crossing.unionByName(inside).distinct()

@@ -16,6 +16,8 @@ from ridegap.operators import demand as D
 from ridegap.operators import headways as H
 from ridegap.operators import shapes as S
 from ridegap.operators import zones as Z
+from ridegap.operators.spatial import ZoneIndex, build_zone_index
+from ridegap.session import materialize
 from ridegap.sources import DataDir
 
 
@@ -40,7 +42,13 @@ class Model:
     # Zones --------------------------------------------------------------------------
     @cached_property
     def zones(self) -> DataFrame:
-        return Z.zone_boundaries(self.data.zone_features())
+        """The zone layer, written once to the checkpoint folder: it is small and every
+        spatial analysis reads it several times."""
+        return materialize(Z.zone_boundaries(self.data.zone_features()))
+
+    @cached_property
+    def zone_index(self) -> ZoneIndex:
+        return build_zone_index(self.zones).map(materialize).with_size_check()
 
     @cached_property
     def centroids(self) -> DataFrame:
@@ -66,11 +74,11 @@ class Model:
 
     @cached_property
     def hub_routes(self) -> DataFrame:
-        return C.hub_routes(self.segments, self.owners, self.zones, self.hub_id)
+        return C.hub_routes(self.segments, self.owners, self.zone_index, self.hub_id)
 
     @cached_property
     def route_zones(self) -> DataFrame:
-        return C.route_zone_coverage(self.segments, self.owners, self.zones, self.hub_routes)
+        return C.route_zone_coverage(self.segments, self.owners, self.zones, self.zone_index, self.hub_routes)
 
     @cached_property
     def routes_per_zone(self) -> DataFrame:
@@ -83,7 +91,7 @@ class Model:
 
     @cached_property
     def station_hits(self) -> DataFrame:
-        return C.stations_in_zones(self.stations, self.zones)
+        return C.stations_in_zones(self.stations, self.zone_index)
 
     @cached_property
     def station_coverage(self) -> DataFrame:

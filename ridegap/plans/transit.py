@@ -70,7 +70,7 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
-    return C.stop_zone_assignment(m.gtfs("stops"), m.zones)
+    return C.stop_zone_assignment(m.gtfs("stops"), m.zone_index)
 
 
 def first_departures(spark: SparkSession, data_dir: str) -> DataFrame:

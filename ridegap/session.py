@@ -58,3 +58,14 @@ def work_path(spark: SparkSession, job: str, *keys: str) -> str:
     root = ensure_checkpoint_dir(spark).rstrip("/")
     digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
     return f"{root}/{job}/{digest}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used for small, reused derived tables (the zone layer and its spatial index): later
+    stages read the written rows instead of recomputing their lineage, and the files
+    survive the loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
