@@ -107,3 +107,66 @@ def route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "lookup"}]
+
+
+# Reference SQL (DuckDB dialect) over the raw timetable tables.
+LEADING_HOUR_SQL = "TRY_CAST(trim(split_part({t}, ':', 1)) AS INTEGER)"
+SEQUENCE_SQL = "TRY_CAST(trim(stop_sequence) AS INTEGER)"
+
+FIRST_DEPARTURES_SQL = f"""
+WITH timed AS (
+  SELECT feed, trip_id, departure_time,
+         row_number() OVER (PARTITION BY feed, trip_id
+                            ORDER BY {SEQUENCE_SQL} IS NULL, {SEQUENCE_SQL}, departure_time) AS rn
+  FROM gtfs_stop_times WHERE departure_time IS NOT NULL),
+trips AS (SELECT DISTINCT feed, trip_id FROM gtfs_stop_times)
+SELECT t.feed, t.trip_id, f.departure_time,
+       CAST((({LEADING_HOUR_SQL.format(t='f.departure_time')} % 24) + 24) % 24 AS INTEGER) AS hour
+FROM trips t LEFT JOIN (SELECT * FROM timed WHERE rn = 1) f USING (feed, trip_id)
+"""
+
+TRIP_DEPARTURE_HOURS_SQL = f"""
+SELECT t.feed, t.trip_id, t.route_id, t.direction_id, t.service_id, f.hour
+FROM gtfs_trips t JOIN ({FIRST_DEPARTURES_SQL}) f USING (feed, trip_id)
+"""
+
+WEEKDAY_TRIPS_SQL = f"""
+WITH d AS (SELECT * FROM ({TRIP_DEPARTURE_HOURS_SQL}) x WHERE direction_id IS NOT NULL),
+mon AS (SELECT DISTINCT feed, service_id FROM gtfs_calendar WHERE monday = '1'),
+flag AS (SELECT d.*, (m.service_id IS NOT NULL) AS is_monday FROM d LEFT JOIN mon m USING (feed, service_id)),
+anym AS (SELECT feed, route_id, direction_id, bool_or(is_monday) AS any_monday FROM flag GROUP BY ALL)
+SELECT f.feed, f.trip_id, f.route_id, f.direction_id, f.service_id, f.hour
+FROM flag f JOIN anym a USING (feed, route_id, direction_id)
+WHERE f.is_monday OR NOT a.any_monday
+"""
+
+HOURLY_HEADWAYS_SQL = f"""
+WITH c AS (SELECT feed, route_id, direction_id, hour, COUNT(*) AS trips
+           FROM ({WEEKDAY_TRIPS_SQL}) w WHERE hour IS NOT NULL GROUP BY ALL)
+SELECT feed, route_id, direction_id, hour, trips,
+       (CASE WHEN 2 * (600 % trips) > trips OR (2 * (600 % trips) = trips AND (600 // trips) % 2 = 1)
+             THEN 600 // trips + 1 ELSE 600 // trips END) / 10.0 AS headway_min
+FROM c
+"""
+
+SHAPE_OWNERS_SQL = """
+WITH o AS (SELECT feed, shape_id, route_id, direction_id FROM (
+             SELECT *, row_number() OVER (PARTITION BY feed, shape_id ORDER BY trip_id) AS rn
+             FROM gtfs_trips WHERE shape_id IS NOT NULL) t WHERE rn = 1)
+SELECT s.feed, s.shape_id, o.route_id, o.direction_id
+FROM (SELECT DISTINCT feed, shape_id FROM gtfs_shapes) s LEFT JOIN o USING (feed, shape_id)
+"""
+
+ROUTE_DESCRIPTIONS_SQL = """
+WITH a AS (SELECT feed, agency_id, any_value(agency_name) AS agency_name FROM gtfs_agency GROUP BY ALL)
+SELECT r.feed, r.route_id,
+       CASE WHEN r.route_short_name IS NULL OR r.route_short_name = '' THEN r.route_id ELSE r.route_short_name END AS route_name,
+       coalesce(r.route_long_name, '') AS route_long_name,
+       coalesce(a.agency_name, r.agency_id, '') AS agency
+FROM gtfs_routes r LEFT JOIN a ON a.feed = r.feed AND a.agency_id = r.agency_id
+"""
+
+ZONE_LOOKUP_LOAD_SQL = """
+SELECT CAST(LocationID AS BIGINT) AS location_id, NULLIF(Zone, 'N/A') AS zone, NULLIF(Borough, 'N/A') AS borough
+FROM zone_lookup
+"""
