@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridegap.operators import demand as D
 from ridegap.schemas import HAIL_TRIP_SCHEMA, YELLOW_TRIP_SCHEMA
-from ridegap.sources.files import is_directory, path_exists
+from ridegap.sources.files import is_directory, make_dirs, path_exists
 from ridegap.sources.trips import MissingInputError, normalize_hail, normalize_yellow
 
 MAX_FILES_PER_BATCH = 256
@@ -31,14 +31,24 @@ def stream_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def stream_trips(spark: SparkSession, yellow_path: str | None, hail_path: str | None) -> DataFrame:
-    """Unified trip fact as a stream over whichever trip inputs exist."""
+    """Unified trip fact as a stream over the given trip inputs.
+
+    A restarted query must see the same sources it was checkpointed with, so every
+    given input takes part even before its first file arrives: a missing input path
+    is created as an empty landing folder. At least one path must be given.
+    """
+    if not yellow_path and not hail_path:
+        raise MissingInputError("no trip input given")
     frames = []
-    if yellow_path and path_exists(spark, yellow_path):
-        frames.append(normalize_yellow(stream_parquet(spark, yellow_path, YELLOW_TRIP_SCHEMA)))
-    if hail_path and path_exists(spark, hail_path):
-        frames.append(normalize_hail(stream_parquet(spark, hail_path, HAIL_TRIP_SCHEMA)))
-    if not frames:
-        raise MissingInputError(f"no trip files found: neither {yellow_path!r} nor {hail_path!r} exists")
+    for path, schema, normalize in (
+        (yellow_path, YELLOW_TRIP_SCHEMA, normalize_yellow),
+        (hail_path, HAIL_TRIP_SCHEMA, normalize_hail),
+    ):
+        if not path:
+            continue
+        if not path_exists(spark, path):
+            make_dirs(spark, path)
+        frames.append(normalize(stream_parquet(spark, path, schema)))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
