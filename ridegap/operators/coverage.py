@@ -101,6 +101,26 @@ def route_zone_pairs(segments: DataFrame, owners: DataFrame, index: ZoneIndex) -
     ).distinct()
 
 
+def route_pairs_from_hits(shape_hits: DataFrame, owners: DataFrame) -> DataFrame:
+    """``(feed, route_id, location_id)`` from shape-zone hits and shape owners."""
+    return owned(shape_hits, owners).select("feed", "route_id", "location_id").distinct()
+
+
+def routes_touching(route_pairs: DataFrame, zone_id: int = HUB_ZONE) -> DataFrame:
+    """Distinct routes with a line touching ``zone_id``."""
+    return route_pairs.where(F.col("location_id") == F.lit(zone_id)).select("feed", "route_id").distinct()
+
+
+def coverage_of_routes(route_pairs: DataFrame, routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Zones touched by the given routes, named from the boundary layer."""
+    names = zones.select("location_id", "zone", "borough")
+    return (
+        route_pairs.join(routes.select("feed", "route_id"), on=["feed", "route_id"], how="left_semi")
+        .join(names, on="location_id", how="inner")
+        .select("feed", "route_id", "location_id", "zone", "borough")
+    )
+
+
 def routes_per_zone(coverage: DataFrame) -> DataFrame:
     """Distinct covering routes per zone; equal raw ids of two feeds count twice."""
     return coverage.groupBy("location_id").agg(

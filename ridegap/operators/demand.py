@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.trips import usable_measure
-from ridegap.operators.quantiles import exact_quantiles, grouped_quantiles
+from ridegap.operators.quantiles import grouped_quantiles, order_bucket, quantiles_from_buckets
 
 HUB_ZONE = 132
 DEFAULT_OUTLIER_PCT = 1.0
@@ -78,24 +78,33 @@ def trim_outliers(valid: DataFrame, bounds: DataFrame, by: list[str] | None = No
 
 def destination_stats(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per destination (or ``keys``): count, sum and mean of distance and fare, and the
-    exact median fare (see ``ridegap.operators.quantiles``)."""
+    exact median fare.
+
+    One aggregation by ``(keys, fare bucket)`` yields both the sums (re-aggregated per
+    key from the small bucket table) and the bucket counts that locate the median; a
+    second pass ranks only the fares in each key's median bucket
+    (see ``ridegap.operators.quantiles``).
+    """
     keys = keys or ["do_location_id"]
-    sums = trips.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("long").alias("trip_count"),
-        F.avg("trip_distance").alias("avg_distance_mi"),
-        F.sum("trip_distance").alias("total_distance_mi"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.sum("fare_amount").alias("total_fare"),
+    per_bucket = trips.groupBy(*keys, order_bucket(F.col("fare_amount")).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_bw"),
+        F.sum("trip_distance").alias("_dist"),
+        F.sum("fare_amount").alias("_fare"),
     )
-    median = exact_quantiles(trips, keys, [0.5], value="fare_amount").select(
-        *keys, F.col("q").alias("fare_median")
+    sums = per_bucket.groupBy(*keys).agg(
+        F.sum("_bw").cast("long").alias("trip_count"),
+        F.sum("_dist").alias("total_distance_mi"),
+        F.sum("_fare").alias("total_fare"),
     )
+    median = quantiles_from_buckets(
+        trips, per_bucket.select(*keys, "_b", "_bw"), keys, [0.5], "fare_amount"
+    ).select(*keys, F.col("q").alias("fare_median"))
     return sums.join(median, on=keys, how="inner").select(
         *keys,
         "trip_count",
-        "avg_distance_mi",
+        (F.col("total_distance_mi") / F.col("trip_count")).alias("avg_distance_mi"),
         "total_distance_mi",
-        "avg_fare",
+        (F.col("total_fare") / F.col("trip_count")).alias("avg_fare"),
         "total_fare",
         "fare_median",
     )
@@ -138,15 +147,19 @@ def zone_demand(
     hub_id: int = HUB_ZONE,
     outlier_pct: float = DEFAULT_OUTLIER_PCT,
     exact: bool = True,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Hub destination demand after validity and per-service outlier trimming.
 
-    ``outlier_pct=0`` trims nothing (bounds become the minimum and maximum).
+    ``outlier_pct=0`` trims nothing. ``bounds`` may pass in precomputed (for example
+    materialized) per-service bounds of these trips.
     """
     valid = valid_hub_trips(trips, hub_id)
     kept = valid
     if outlier_pct > 0:
-        kept = trim_outliers(valid, outlier_bounds(valid, pct=outlier_pct, exact=exact))
+        if bounds is None:
+            bounds = outlier_bounds(valid, pct=outlier_pct, exact=exact)
+        kept = trim_outliers(valid, bounds)
     return label_zones(destination_stats(kept), lookup)
 
 
@@ -160,11 +173,25 @@ def zone_demand_approx(
     return label_zones(destination_stats_approx(valid_hub_trips(trips, hub_id), accuracy), lookup)
 
 
-def od_demand(trips: DataFrame, pct: float = DEFAULT_OUTLIER_PCT) -> DataFrame:
+def od_valid_trips(trips: DataFrame) -> DataFrame:
+    return valid_trips(trips.where(F.col("pu_location_id").isNotNull()))
+
+
+OD_GROUPS = ["pu_location_id", "service_type"]
+
+
+def od_bounds(trips: DataFrame, pct: float = DEFAULT_OUTLIER_PCT) -> DataFrame:
+    """Outlier bounds per (origin, service): one row per group, at most zones x services."""
+    return outlier_bounds(od_valid_trips(trips), by=OD_GROUPS, pct=pct)
+
+
+def od_demand(trips: DataFrame, pct: float = DEFAULT_OUTLIER_PCT, bounds: DataFrame | None = None) -> DataFrame:
     """Demand measures for every origin at once, trimming per (origin, service)."""
-    valid = valid_trips(trips.where(F.col("pu_location_id").isNotNull()))
-    groups = ["pu_location_id", "service_type"]
-    kept = trim_outliers(valid, outlier_bounds(valid, by=groups, pct=pct), by=groups)
+    valid = od_valid_trips(trips)
+    groups = OD_GROUPS
+    if bounds is None:
+        bounds = od_bounds(trips, pct)
+    kept = trim_outliers(valid, bounds, by=groups)
     stats = destination_stats(kept, keys=["pu_location_id", "do_location_id"])
     return stats.select(
         "pu_location_id",
@@ -180,9 +207,12 @@ def operator_trip_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("service_type", "operator").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def trip_quality_report(trips: DataFrame, hub_id: int = HUB_ZONE, pct: float = DEFAULT_OUTLIER_PCT) -> DataFrame:
+def trip_quality_report(
+    trips: DataFrame, hub_id: int = HUB_ZONE, pct: float = DEFAULT_OUTLIER_PCT, bounds: DataFrame | None = None
+) -> DataFrame:
     """Per service, where every hub trip went: missing, non-positive, trimmed or kept."""
-    bounds = outlier_bounds(valid_hub_trips(trips, hub_id), pct=pct)
+    if bounds is None:
+        bounds = outlier_bounds(valid_hub_trips(trips, hub_id), pct=pct)
     d, f = F.col("trip_distance"), F.col("fare_amount")
     hub = F.col("pu_location_id") == F.lit(hub_id)
     missing = hub & (

@@ -130,6 +130,24 @@ def exact_quantiles_from_histogram(
     return _pick_in_bucket(hb, targets, keys)
 
 
+def quantiles_from_buckets(
+    rows: DataFrame,
+    bucket_weights: DataFrame,
+    keys: list[str],
+    probs: list[float],
+    value: str,
+) -> DataFrame:
+    """Exact quantiles when the caller already aggregated ``(keys..., _b, _bw)``.
+
+    ``rows`` are the raw rows (weight 1 each); ``_b`` must be ``order_bucket(value)``.
+    Lets a caller fold the bucket counts into an aggregation it runs anyway.
+    """
+    hb = rows.select(*keys, F.col(value).alias("_v"), F.lit(1).cast("long").alias("_w")).withColumn(
+        "_b", order_bucket(F.col("_v"))
+    )
+    return _pick_in_bucket(hb, _locate_buckets(bucket_weights, keys, probs), keys)
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], probs: list[float], value: str = "v") -> DataFrame:
     """Exact ``q(p)`` per ``keys`` directly over rows (each row weighs 1)."""
     return exact_quantiles_from_histogram(df.select(*keys, value, F.lit(1).alias("_one")), keys, probs, value, "_one")

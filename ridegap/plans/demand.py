@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from ridegap.operators import demand as D
+from ridegap.plans.model import Model
 from ridegap.sources import DataDir
 
 
@@ -30,16 +33,13 @@ def quantile_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_hub_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = D.valid_hub_trips(DataDir(spark, data_dir).trips())
-    return D.trim_outliers(valid, D.outlier_bounds(valid))
+    m = Model(spark, data_dir)
+    return D.trim_outliers(D.valid_hub_trips(m.trips), m.bounds)
 
 
 def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed hub destination demand, ordered by trips descending then zone id."""
-    dd = DataDir(spark, data_dir)
-    return D.zone_demand(dd.trips(), dd.lookup()).orderBy(
-        D.F.col("trip_count").desc(), D.F.col("do_location_id")
-    )
+    return Model(spark, data_dir).demand.orderBy(F.col("trip_count").desc(), F.col("do_location_id"))
 
 
 def zone_demand_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def zone_demand_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def od_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.od_demand(DataDir(spark, data_dir).trips())
+    return Model(spark, data_dir).od_demand
 
 
 def operator_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def operator_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.trip_quality_report(DataDir(spark, data_dir).trips())
+    m = Model(spark, data_dir)
+    return D.trip_quality_report(m.trips, bounds=m.bounds)
 
 
 # Reference SQL over the raw tables (DuckDB dialect). ``q(p)`` is the smallest value

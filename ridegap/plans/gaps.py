@@ -73,9 +73,7 @@ def write_bus_gap_report(spark: SparkSession, data_dir: str, out_dir: str) -> No
 
 def hub_sweep_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
-    od = D.od_demand(m.trips)
-    pairs = C.route_zone_pairs(m.segments, m.owners, m.zone_index)
-    return G.hub_sweep_gaps(od, m.lookup, pairs, m.station_coverage, m.zones)
+    return G.hub_sweep_gaps(m.od_demand, m.lookup, m.route_pairs, m.station_coverage, m.zones)
 
 
 def relative_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,22 @@ from ridegap.operators import zones as Z
 from ridegap.operators.spatial import ZoneIndex, build_zone_index
 from ridegap.session import materialize
 from ridegap.sources import DataDir
+from ridegap.sources.files import content_stamp
+
+
+# Materialized zone layers, reused across analyses of one session while the boundary
+# input is unchanged (keyed by session, path and the input's content stamp).
+_ZONE_LAYERS: dict[tuple, tuple[DataFrame, ZoneIndex]] = {}
+
+
+def _zone_layer(spark: SparkSession, data: DataDir) -> tuple[DataFrame, ZoneIndex]:
+    path = data.path("zone_shapes")
+    key = (id(spark), spark.conf.get("spark.checkpoint.dir", ""), path, content_stamp(spark, path))
+    if key not in _ZONE_LAYERS:
+        zones = materialize(Z.zone_boundaries(data.zone_features()))
+        index = build_zone_index(zones).map(materialize).with_size_check()
+        _ZONE_LAYERS[key] = (zones, index)
+    return _ZONE_LAYERS[key]
 
 
 class Model:
@@ -42,22 +58,36 @@ class Model:
     # Zones --------------------------------------------------------------------------
     @cached_property
     def zones(self) -> DataFrame:
-        """The zone layer, written once to the checkpoint folder: it is small and every
-        spatial analysis reads it several times."""
-        return materialize(Z.zone_boundaries(self.data.zone_features()))
+        """The zone layer, written once to the checkpoint folder: it is small, fixed and
+        every spatial analysis reads it several times."""
+        return _zone_layer(self.spark, self.data)[0]
 
     @cached_property
     def zone_index(self) -> ZoneIndex:
-        return build_zone_index(self.zones).map(materialize).with_size_check()
+        return _zone_layer(self.spark, self.data)[1]
 
     @cached_property
     def centroids(self) -> DataFrame:
         return Z.zone_centroids(self.zones)
 
     # Demand -------------------------------------------------------------------------
+    @cached_property
+    def bounds(self) -> DataFrame:
+        """Per-service outlier bounds of valid hub trips, materialized: one row per
+        service, read by every consumer instead of recomputing two quantile passes."""
+        return materialize(D.outlier_bounds(D.valid_hub_trips(self.trips, self.hub_id)))
+
     @cached_property
     def demand(self) -> DataFrame:
-        return D.zone_demand(self.trips, self.lookup, self.hub_id)
+        return D.zone_demand(self.trips, self.lookup, self.hub_id, bounds=self.bounds)
+
+    @cached_property
+    def od_bounds(self) -> DataFrame:
+        return materialize(D.od_bounds(self.trips))
+
+    @cached_property
+    def od_demand(self) -> DataFrame:
+        return D.od_demand(self.trips, bounds=self.od_bounds)
 
     # Route paths --------------------------------------------------------------------
     @cached_property
@@ -72,13 +102,27 @@ class Model:
     def owners(self) -> DataFrame:
         return S.shape_owners(self.gtfs("shapes"), self.gtfs("trips"))
 
+    @cached_property
+    def shape_hits(self) -> DataFrame:
+        """``(feed, shape_id, location_id)`` for every shape line and zone it touches.
+
+        One spatial join of all route paths against all zones, written to the checkpoint
+        folder; hub routes, their coverage and the all-hub sweep are all cheap filters
+        and joins over it.
+        """
+        return materialize(C.shape_zone_hits(self.segments, self.zone_index))
+
+    @cached_property
+    def route_pairs(self) -> DataFrame:
+        return C.route_pairs_from_hits(self.shape_hits, self.owners)
+
     @cached_property
     def hub_routes(self) -> DataFrame:
-        return C.hub_routes(self.segments, self.owners, self.zone_index, self.hub_id)
+        return C.routes_touching(self.route_pairs, self.hub_id)
 
     @cached_property
     def route_zones(self) -> DataFrame:
-        return C.route_zone_coverage(self.segments, self.owners, self.zones, self.zone_index, self.hub_routes)
+        return C.coverage_of_routes(self.route_pairs, self.hub_routes, self.zones)
 
     @cached_property
     def routes_per_zone(self) -> DataFrame:

@@ -29,3 +29,21 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(conf).mkdirs(hpath)
+
+
+def content_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """``(latest modification time, total bytes)`` of everything under ``path``.
+
+    Changes whenever a file under the path is added, removed or rewritten, so it can key
+    reuse of tables derived from the path.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    summary = fs.getContentSummary(hpath)
+    latest = fs.getFileStatus(hpath).getModificationTime()
+    if fs.getFileStatus(hpath).isDirectory():
+        for st in fs.listStatus(hpath):
+            latest = max(latest, st.getModificationTime())
+    return int(latest), int(summary.getLength())
