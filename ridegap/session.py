@@ -29,24 +29,28 @@ def local_session(cores: int = 8, app: str = "ridegap") -> SparkSession:
     return spark
 
 
+_PRIVATE_ROOTS: dict[int, str] = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder for job state named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder must be configured (a shared file system path that every
-    executor and the driver can reach). Only a local-mode session without the setting
-    gets a fresh private folder, so tests and single-machine runs work out of the box.
+    On a cluster the setting must name a shared file-system folder that the driver and
+    every executor reach. Only a local-mode session without it gets a private folder,
+    so tests and single-machine runs work out of the box. The setting is read, never
+    changed; Spark's checkpoint directory is set from it when not yet set.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder for job state"
             )
-        path = tempfile.mkdtemp(prefix="ridegap-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        root = _PRIVATE_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="ridegap-ckpt-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root
 
 
 def work_path(spark: SparkSession, job: str, *keys: str) -> str:

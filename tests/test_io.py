@@ -1,8 +1,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from ridegap.operators import zones as Z
 from ridegap.plans import gaps as G
 from ridegap.plans import transit as T
@@ -85,4 +83,16 @@ def test_zone_map_layer_geojson(spark, sf01, scratch):
     assert len(feats) == T.zone_boundary_ingest(spark, sf01).count()
     assert all(f["geometry"]["type"] == "MultiPolygon" for f in feats)
     assert sum(1 for f in feats if f["properties"]["is_hub"]) == 1
-    assert F is not None
+
+
+def test_output_jobs_write_their_results(spark, sf001, scratch):
+    from ridegap.plans.outputs import JOBS
+
+    for name in ["zone_demand", "station_coverage", "zone_boundaries", "unified_trips"]:
+        JOBS[name](spark, sf001, f"{scratch}/{name}")
+        assert os.listdir(f"{scratch}/{name}")
+    back = spark.read.option("header", True).csv(f"{scratch}/zone_demand")
+    counts = [int(r.trip_count) for r in back.collect()]
+    assert counts == sorted(counts, reverse=True)
+    raw = sum(spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).count() for t in ("yellow_trips", "hail_trips"))
+    assert spark.read.parquet(f"{scratch}/unified_trips").count() == raw
