@@ -63,15 +63,18 @@ def within_bounds() -> F.Column:
     ).between(F.col("fare_lo"), F.col("fare_hi"))
 
 
-def trim_outliers(valid: DataFrame, bounds: DataFrame, by: list[str] | None = None) -> DataFrame:
+def trim_outliers(
+    valid: DataFrame, bounds: DataFrame, by: list[str] | None = None, broadcast: bool | None = None
+) -> DataFrame:
     """Keep rows inside their group's inclusive distance and fare bounds.
 
-    Service-level bounds have one row per service, so they are broadcast; finer
-    groupings are left for the planner (adaptive execution broadcasts them when small).
+    Bounds have one row per group. Service-level bounds (a handful of rows) are always
+    broadcast; for finer groupings the caller passes ``broadcast`` after checking the
+    size, otherwise the planner decides.
     """
     by = by or ["service_type"]
     b = bounds.select(*by, "distance_lo", "distance_hi", "fare_lo", "fare_hi")
-    if by == ["service_type"]:
+    if broadcast or (broadcast is None and by == ["service_type"]):
         b = F.broadcast(b)
     return valid.join(b, on=by, how="inner").where(within_bounds()).select(*valid.columns)
 
@@ -185,13 +188,18 @@ def od_bounds(trips: DataFrame, pct: float = DEFAULT_OUTLIER_PCT) -> DataFrame:
     return outlier_bounds(od_valid_trips(trips), by=OD_GROUPS, pct=pct)
 
 
-def od_demand(trips: DataFrame, pct: float = DEFAULT_OUTLIER_PCT, bounds: DataFrame | None = None) -> DataFrame:
+def od_demand(
+    trips: DataFrame,
+    pct: float = DEFAULT_OUTLIER_PCT,
+    bounds: DataFrame | None = None,
+    broadcast_bounds: bool | None = None,
+) -> DataFrame:
     """Demand measures for every origin at once, trimming per (origin, service)."""
     valid = od_valid_trips(trips)
     groups = OD_GROUPS
     if bounds is None:
         bounds = od_bounds(trips, pct)
-    kept = trim_outliers(valid, bounds, by=groups)
+    kept = trim_outliers(valid, bounds, by=groups, broadcast=broadcast_bounds)
     stats = destination_stats(kept, keys=["pu_location_id", "do_location_id"])
     return stats.select(
         "pu_location_id",

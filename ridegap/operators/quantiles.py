@@ -94,9 +94,15 @@ def _locate_buckets(bucket_weights: DataFrame, keys: list[str], probs: list[floa
     )
 
 
-def _pick_in_bucket(weighted: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Rank the distinct values inside each target bucket and pick the target rank."""
-    inside = weighted.join(targets, on=[*keys, "_b"], how="inner")
+def _pick_in_bucket(weighted: DataFrame, targets: DataFrame, keys: list[str], broadcast_targets: bool = True) -> DataFrame:
+    """Rank the distinct values inside each target bucket and pick the target rank.
+
+    ``targets`` has one row per group and probability. When the caller's groups are
+    bounded (zones, services) it is broadcast, so the large row side is filtered in
+    place instead of being shuffled to meet it.
+    """
+    t = F.broadcast(targets) if broadcast_targets else targets
+    inside = weighted.join(t, on=[*keys, "_b"], how="inner")
     per_value = inside.groupBy(*keys, "p", "n", "_local", "_v").agg(F.sum("_w").alias("_w"))
     within = Window.partitionBy(*keys, "p").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -115,6 +121,7 @@ def exact_quantiles_from_histogram(
     probs: list[float],
     value: str = "v",
     weight: str = "w",
+    broadcast_targets: bool = True,
 ) -> DataFrame:
     """Exact ``q(p)`` per ``keys`` from weighted rows ``(keys..., value, weight)``.
 
@@ -127,7 +134,7 @@ def exact_quantiles_from_histogram(
         "_b", order_bucket(F.col("_v"))
     )
     targets = _locate_buckets(hb.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw")), keys, probs)
-    return _pick_in_bucket(hb, targets, keys)
+    return _pick_in_bucket(hb, targets, keys, broadcast_targets)
 
 
 def quantiles_from_buckets(
@@ -136,6 +143,7 @@ def quantiles_from_buckets(
     keys: list[str],
     probs: list[float],
     value: str,
+    broadcast_targets: bool = True,
 ) -> DataFrame:
     """Exact quantiles when the caller already aggregated ``(keys..., _b, _bw)``.
 
@@ -145,12 +153,16 @@ def quantiles_from_buckets(
     hb = rows.select(*keys, F.col(value).alias("_v"), F.lit(1).cast("long").alias("_w")).withColumn(
         "_b", order_bucket(F.col("_v"))
     )
-    return _pick_in_bucket(hb, _locate_buckets(bucket_weights, keys, probs), keys)
+    return _pick_in_bucket(hb, _locate_buckets(bucket_weights, keys, probs), keys, broadcast_targets)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], probs: list[float], value: str = "v") -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: list[str], probs: list[float], value: str = "v", broadcast_targets: bool = True
+) -> DataFrame:
     """Exact ``q(p)`` per ``keys`` directly over rows (each row weighs 1)."""
-    return exact_quantiles_from_histogram(df.select(*keys, value, F.lit(1).alias("_one")), keys, probs, value, "_one")
+    return exact_quantiles_from_histogram(
+        df.select(*keys, value, F.lit(1).alias("_one")), keys, probs, value, "_one", broadcast_targets
+    )
 
 
 def grouped_quantiles(

@@ -16,7 +16,7 @@ from ridegap.operators import demand as D
 from ridegap.operators import headways as H
 from ridegap.operators import shapes as S
 from ridegap.operators import zones as Z
-from ridegap.operators.spatial import ZoneIndex, build_zone_index
+from ridegap.operators.spatial import MAX_BROADCAST_ROWS, ZoneIndex, build_zone_index
 from ridegap.session import materialize
 from ridegap.sources import DataDir
 from ridegap.sources.files import content_stamp
@@ -87,7 +87,9 @@ class Model:
 
     @cached_property
     def od_demand(self) -> DataFrame:
-        return D.od_demand(self.trips, bounds=self.od_bounds)
+        # Bounds have one row per (origin, service); broadcast them after a size check.
+        small = self.od_bounds.count() <= MAX_BROADCAST_ROWS
+        return D.od_demand(self.trips, bounds=self.od_bounds, broadcast_bounds=small)
 
     # Route paths --------------------------------------------------------------------
     @cached_property
