@@ -128,6 +128,15 @@ def routes_per_zone(coverage: DataFrame) -> DataFrame:
     )
 
 
+def routes_per_zone_from_records(records: DataFrame) -> DataFrame:
+    """Routes per zone from nested route records: unnest ``covered_zones`` and count
+    distinct (feed, route) per zone."""
+    zones = records.select(
+        F.col("gtfs_source").alias("feed"), "route_id", F.explode("covered_zones").alias("z")
+    ).select("feed", "route_id", F.col("z.location_id").alias("location_id"))
+    return routes_per_zone(zones)
+
+
 def route_descriptions(routes: DataFrame, agency: DataFrame) -> DataFrame:
     """Display names and agency for every route row.
 

@@ -71,6 +71,15 @@ def write_bus_gap_report(spark: SparkSession, data_dir: str, out_dir: str) -> No
     sinks.write_csv(G.borough_bus_pivot(g).orderBy("borough"), f"{out}/borough_bus_pivot")
 
 
+def gap_table_from_results(spark: SparkSession, demand_csv: str, routes_json: str, stations_csv: str) -> DataFrame:
+    """The gap table from previously written demand, route coverage and station files."""
+    from ridegap.sources.results import read_route_coverage, read_station_coverage, read_zone_demand
+
+    demand_df = read_zone_demand(spark, demand_csv)
+    routes = C.routes_per_zone_from_records(read_route_coverage(spark, routes_json))
+    return G.zone_gap_table(demand_df, routes, read_station_coverage(spark, stations_csv))
+
+
 def hub_sweep_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
     return G.hub_sweep_gaps(m.od_demand, m.lookup, m.route_pairs, m.station_coverage, m.zones)

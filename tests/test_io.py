@@ -96,3 +96,27 @@ def test_output_jobs_write_their_results(spark, sf001, scratch):
     assert counts == sorted(counts, reverse=True)
     raw = sum(spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).count() for t in ("yellow_trips", "hail_trips"))
     assert spark.read.parquet(f"{scratch}/unified_trips").count() == raw
+
+
+def test_gap_table_from_saved_results_equals_direct(spark, sf01, scratch):
+    from ridegap.plans.outputs import write_station_coverage, write_zone_demand
+    from ridegap.sources.results import read_route_coverage
+
+    write_zone_demand(spark, sf01, f"{scratch}/demand")
+    write_station_coverage(spark, sf01, f"{scratch}/stations")
+    G.write_route_coverage(spark, sf01, f"{scratch}/routes")
+    records = read_route_coverage(spark, f"{scratch}/routes")
+    direct_records = T.route_coverage(spark, sf01)
+    assert records.schema.simpleString() == direct_records.schema.simpleString()
+
+    def as_json(df):
+        from pyspark.sql import functions as F
+
+        return sorted(r[0] for r in df.select(F.to_json(F.struct(*df.columns))).collect())
+
+    assert as_json(records) == as_json(direct_records)
+    saved = G.gap_table_from_results(spark, f"{scratch}/demand", f"{scratch}/routes", f"{scratch}/stations")
+    direct = G.zone_gap_table(spark, sf01)
+    cols = ["do_location_id", "zone", "borough", "trip_count", "has_bus_route", "bus_route_count", "station_count", "transit_status"]
+    assert saved.select(*cols).exceptAll(direct.select(*cols)).count() == 0
+    assert saved.count() == direct.count()
