@@ -145,3 +145,44 @@ def test_spatial_plans_have_no_nested_loop(spark, sf01):
     for df in (m.station_hits, m.route_zones):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+def _rect(x, y, w, h):
+    return _sq(x, y, x + w, y + h)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    cell=st.sampled_from([0.7, 1.0, 2.5, 7.0, 50.0]),
+    band=st.sampled_from([0.3, 1.0, 4.0]),
+    pts=st.lists(st.tuples(st.integers(-2, 14), st.integers(-2, 14)), min_size=1, max_size=25),
+    segs=st.lists(st.tuples(st.integers(-2, 14), st.integers(-2, 14), st.integers(-2, 14), st.integers(-2, 14)), min_size=1, max_size=15),
+)
+def test_grid_joins_equal_brute_force_at_any_cell_size(spark, cell, band, pts, segs):
+    layer = [
+        (1, [[_rect(0, 0, 6, 6), _rect(2, 2, 2, 2)]]),
+        (2, [[[(6, 0), (12, 0), (12, 6), (9, 3), (6, 6), (6, 0)]], [_rect(0, 8, 3, 3)]]),
+        (3, [[_rect(4, 4, 6, 6)]]),
+    ]
+    index = build_zone_index(_zones(spark, layer), cell=cell, band=band)
+    geo = {z: [[[(float(x), float(y)) for x, y in ring] for ring in poly] for poly in parts] for z, parts in layer}
+    pdf = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id int, x double, y double")
+    got = {(r.id, r.location_id) for r in points_in_zones(pdf, index, ["id"]).collect()}
+    exp = {(i, z) for i, (x, y) in enumerate(pts) for z, polys in geo.items() if any(_strictly_in((x, y), p) for p in polys)}
+    assert got == exp
+    sdf = spark.createDataFrame(
+        [(i, float(a), float(b), float(c), float(d)) for i, (a, b, c, d) in enumerate(segs)],
+        "id int, x1 double, y1 double, x2 double, y2 double",
+    )
+    got = {(r.id, r.location_id) for r in segments_touching_zones(sdf, index, ["id"]).collect()}
+    exp = {
+        (i, z)
+        for i, (a, b, c, d) in enumerate(segs)
+        for z, polys in geo.items()
+        if any(_touches((a, b), (c, d), p) for p in polys)
+    }
+    assert got == exp
