@@ -8,6 +8,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Bumped whenever the layout of saved job state changes, so old state is never resumed.
+STATE_VERSION = "1"
 
 
 def local_session(cores: int = 8, app: str = "ridegap") -> SparkSession:
@@ -60,7 +62,7 @@ def work_path(spark: SparkSession, job: str, *keys: str) -> str:
     the same inputs resumes from its own state and different inputs never mix.
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join([STATE_VERSION, *keys]).encode("utf-8")).hexdigest()[:16]
     return f"{root}/{job}/{digest}"
 
 
