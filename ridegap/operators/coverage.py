@@ -121,6 +121,33 @@ def coverage_of_routes(route_pairs: DataFrame, routes: DataFrame, zones: DataFra
     )
 
 
+def route_stop_coverage(
+    stop_times: DataFrame, trips: DataFrame, stop_zones: DataFrame, routes: DataFrame
+) -> DataFrame:
+    """Zones in which each given route has at least one scheduled stop, with the number
+    of its distinct stops there.
+
+    Stop times are first reduced to distinct ``(feed, trip_id, stop_id)``, then to
+    distinct route stops, before meeting the (small) stop-zone table, so the large
+    timetable is aggregated partially and never joined row by row to zones.
+    """
+    trip_stops = stop_times.select("feed", "trip_id", "stop_id").distinct()
+    route_trips = trips.select("feed", "trip_id", "route_id").join(
+        routes.select("feed", "route_id"), on=["feed", "route_id"], how="left_semi"
+    )
+    route_stops = trip_stops.join(route_trips, on=["feed", "trip_id"], how="inner").select(
+        "feed", "route_id", "stop_id"
+    ).distinct()
+    located = route_stops.join(
+        stop_zones.where(F.col("location_id").isNotNull()).select("feed", "stop_id", "location_id"),
+        on=["feed", "stop_id"],
+        how="inner",
+    )
+    return located.groupBy("feed", "route_id", "location_id").agg(
+        F.count(F.lit(1)).cast("long").alias("stop_count")
+    )
+
+
 def routes_per_zone(coverage: DataFrame) -> DataFrame:
     """Distinct covering routes per zone; equal raw ids of two feeds count twice."""
     return coverage.groupBy("location_id").agg(

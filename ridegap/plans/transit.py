@@ -73,6 +73,14 @@ def stop_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.stop_zone_assignment(m.gtfs("stops"), m.zone_index)
 
 
+def route_stop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones where each hub route actually stops (compare with the path-based coverage,
+    which also counts zones a route only passes through)."""
+    m = Model(spark, data_dir)
+    stop_zones = C.stop_zone_assignment(m.gtfs("stops"), m.zone_index)
+    return C.route_stop_coverage(m.gtfs("stop_times"), m.gtfs("trips"), stop_zones, m.hub_routes)
+
+
 def first_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.first_departures(DataDir(spark, data_dir).gtfs("stop_times"))
 

@@ -186,3 +186,28 @@ def test_grid_joins_equal_brute_force_at_any_cell_size(spark, cell, band, pts, s
         if any(_touches((a, b), (c, d), p) for p in polys)
     }
     assert got == exp
+
+
+def test_route_stop_coverage_equals_brute_force(spark, sf01):
+    from ridegap.plans import transit as T
+
+    m = Model(spark, sf01)
+    zones = [(r.location_id, [[[(p.x, p.y) for p in ring] for ring in poly] for poly in r.polygons]) for r in m.zones.collect()]
+    from ridegap.operators.coverage import stop_points
+
+    stop_zone = {}
+    for s in stop_points(m.gtfs("stops")).collect():
+        inside = [z for z, polys in zones if any(_strictly_in((s.x, s.y), p) for p in polys)]
+        if inside:
+            stop_zone[(s.feed, s.stop_id)] = min(inside)
+    hub = {(r.feed, r.route_id) for r in m.hub_routes.collect()}
+    trip_route = {(r.feed, r.trip_id): r.route_id for r in m.gtfs("trips").collect()}
+    stops_by = {}
+    for r in m.gtfs("stop_times").select("feed", "trip_id", "stop_id").collect():
+        route = trip_route.get((r.feed, r.trip_id))
+        z = stop_zone.get((r.feed, r.stop_id))
+        if route is not None and (r.feed, route) in hub and z is not None:
+            stops_by.setdefault((r.feed, route, z), set()).add(r.stop_id)
+    exp = {(k[0], k[1], k[2], len(v)) for k, v in stops_by.items()}
+    got = {(r.feed, r.route_id, r.location_id, r.stop_count) for r in T.route_stop_coverage(spark, sf01).collect()}
+    assert got == exp and got
