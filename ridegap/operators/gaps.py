@@ -176,25 +176,28 @@ def hub_sweep_gaps(
 
     ``od`` holds per ``(pu_location_id, do_location_id)`` demand trimmed per origin and
     service. A destination has bus coverage from hub ``h`` when some route touching
-    ``h`` also touches it: a self-join of route-zone pairs on the route, which is
-    bounded by routes x zones-per-route squared, not by trips. Ranking is a window per
-    hub over that hub's destinations (at most one row per zone).
+    ``h`` also touches it. That is tested only for origin-destination pairs that have
+    demand: each pair meets the routes touching its origin, then a semi-join keeps it
+    if one of those routes touches its destination. No route's zones are paired with
+    each other. Ranking is a window per hub over that hub's destinations (at most one
+    row per zone).
     """
     pairs = route_zone_pairs.select("feed", "route_id", "location_id")
-    hub_side = pairs.select("feed", "route_id", F.col("location_id").alias("pu_location_id"))
-    dest_side = pairs.select("feed", "route_id", F.col("location_id").alias("do_location_id"))
+    hubs = mapped_zones.select(F.col("location_id").alias("pu_location_id"))
+    demand = od.join(hubs, on="pu_location_id", how="left_semi")
+    via = demand.select("pu_location_id", "do_location_id").join(
+        pairs.withColumnRenamed("location_id", "pu_location_id"), on="pu_location_id", how="inner"
+    )
     bus = (
-        hub_side.join(dest_side, on=["feed", "route_id"], how="inner")
+        via.join(pairs.withColumnRenamed("location_id", "do_location_id"), on=["feed", "route_id", "do_location_id"], how="left_semi")
         .select("pu_location_id", "do_location_id")
         .distinct()
         .withColumn("_bus", F.lit(True))
     )
     rail = station_coverage.select(F.col("location_id").alias("do_location_id"), "has_subway")
     names = lookup.select(F.col("location_id").alias("do_location_id"), "zone")
-    hubs = mapped_zones.select(F.col("location_id").alias("pu_location_id"))
     cand = (
-        od.join(hubs, on="pu_location_id", how="left_semi")
-        .join(names, on="do_location_id", how="left")
+        demand.join(names, on="do_location_id", how="left")
         .join(bus, on=["pu_location_id", "do_location_id"], how="left")
         .join(rail, on="do_location_id", how="left")
         .where(~F.coalesce("_bus", F.lit(False)) & ~F.coalesce("has_subway", F.lit(False)) & named_place())
