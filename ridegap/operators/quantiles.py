@@ -2,17 +2,17 @@
 
 ``q(p)`` is the smallest value with at least a share ``p`` of the group's rows at or
 below it (the discrete, non-interpolated quantile). The exact method never gathers a
-group's values in one place: it
+group's values in one place. It
 
-1. pre-aggregates rows into a weighted histogram ``(group, value) -> weight`` (a
-   map-side combined shuffle whose size is the number of distinct values, not rows);
-2. assigns each value a coarse, order-preserving bucket (about 1% wide in value) and
-   sums weights per bucket, a table of at most a few thousand rows per group;
-3. locates the bucket that holds rank ``ceil(p * n)`` from running bucket totals;
-4. ranks only the distinct values of that one bucket to pick the answer.
+1. gives each value a coarse, order-preserving bucket (about 1% wide in value) and
+   counts rows per ``(group, bucket)`` with map-side partial aggregation, a table of at
+   most a few thousand rows per group;
+2. locates the bucket that holds rank ``ceil(p * n)`` from running bucket totals;
+3. filters the rows against that small target table (broadcast), counts them per
+   distinct value, and ranks only the distinct values of the one target bucket.
 
-A hot group (say a third of all rows) therefore costs one histogram shuffle plus work
-on a single 1%-wide value slice, never a sort of the whole group.
+A hot group (say a third of all rows) therefore costs two partially aggregated passes
+and a ranking over one 1%-wide value slice, never a sort of the whole group.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def _target_rank(p: float, n: Column) -> Column:
 def unpivot_measures(df: DataFrame, group_cols: list[str], measures: dict[str, Column | str]) -> DataFrame:
     """Rows of ``(group..., measure, v)``, one per input row and measure, nulls dropped."""
     pairs = [
-        F.struct(F.lit(name).alias("measure"), F.col(c).cast("double").alias("v") if isinstance(c, str) else c.cast("double").alias("v"))
+        F.struct(F.lit(name).alias("measure"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
         for name, c in measures.items()
     ]
     return (
@@ -64,11 +64,6 @@ def unpivot_measures(df: DataFrame, group_cols: list[str], measures: dict[str, C
     )
 
 
-def weighted_histogram(long_df: DataFrame, keys: list[str], value: str = "v") -> DataFrame:
-    """``(keys..., value) -> w`` row counts; partial aggregation shrinks it before the shuffle."""
-    return long_df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("w"))
-
-
 def _locate_buckets(bucket_weights: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
     """From ``(keys..., _b, _bw)`` bucket weights, the bucket holding each target rank.
 

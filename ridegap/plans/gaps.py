@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.operators import coverage as C
-from ridegap.operators import demand as D
 from ridegap.operators import gaps as G
 from ridegap.operators import layers as L
 from ridegap.plans.model import Model
