@@ -17,6 +17,13 @@ def leading_integer(time_text: Column) -> Column:
     return F.trim(F.substring_index(time_text, ":", 1)).try_cast("int")
 
 
+def service_minutes(time_text: Column) -> Column:
+    """Minutes after the service day's midnight for ``H:MM[:SS]`` text (hours may pass
+    24, so a trip at ``25:10:00`` sorts after one at ``23:50:00``); null if unparsable."""
+    minutes = F.split(time_text, ":").getItem(1)
+    return leading_integer(time_text) * 60 + F.trim(minutes).try_cast("int")
+
+
 def service_hour(time_text: Column) -> Column:
     """Hour of a GTFS service time modulo 24: ``25:30:00`` -> 1, `` 7:05:00`` -> 7."""
     return F.pmod(leading_integer(time_text), F.lit(24))

@@ -15,6 +15,7 @@ from ridegap.functions.timetable import (
     is_peak,
     sequence_number,
     service_hour,
+    service_minutes,
 )
 
 
@@ -136,3 +137,32 @@ def representative_headways(periods: DataFrame) -> DataFrame:
         F.col("r.offpeak").alias("offpeak"),
         F.col("r.by_hour").alias("by_hour"),
     )
+
+
+def service_span(weekday: DataFrame, firsts: DataFrame) -> DataFrame:
+    """First and last scheduled departure and the hours between them, per route and
+    direction, over the trips kept by ``weekday_trips``.
+
+    Times are compared as service-day minutes, so departures after midnight (``24:30``)
+    count as late, not early. Trips whose first departure has no readable time are
+    left out; ties pick the smallest text.
+    """
+    timed = weekday.join(firsts.select("feed", "trip_id", "departure_time"), on=["feed", "trip_id"], how="inner")
+    mins = service_minutes(F.col("departure_time"))
+    timed = timed.select("feed", "route_id", "direction_id", "departure_time", mins.alias("_m")).where(
+        F.col("_m").isNotNull()
+    )
+    per = timed.groupBy("feed", "route_id", "direction_id").agg(
+        F.count(F.lit(1)).cast("long").alias("trips"),
+        F.min(F.struct("_m", "departure_time")).alias("_first"),
+        F.min(F.struct((-F.col("_m")).alias("_k"), "departure_time")).alias("_last"),
+    )
+    return per.select(
+        "feed",
+        "route_id",
+        "direction_id",
+        "trips",
+        F.col("_first.departure_time").alias("first_departure"),
+        F.col("_last.departure_time").alias("last_departure"),
+        ((-F.col("_last._k") - F.col("_first._m")) / F.lit(60.0)).alias("span_hours"),
+    )

@@ -105,6 +105,12 @@ def representative_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model(spark, data_dir).representative
 
 
+def service_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last Monday-service departure per route and direction, and the span."""
+    m = Model(spark, data_dir)
+    return H.service_span(m.weekday, H.first_departures(m.gtfs("stop_times")))
+
+
 def route_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model(spark, data_dir).descriptions
 

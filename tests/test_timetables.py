@@ -114,3 +114,41 @@ def test_bad_shape_coordinates_fail_the_job(spark):
     shapes = spark.createDataFrame([("f", "S", "40.7", "abc", "1")], "feed string, shape_id string, shape_pt_lat string, shape_pt_lon string, shape_pt_sequence string")
     with pytest.raises(Exception):
         S.projected_points(shapes).collect()
+
+
+def test_service_span_orders_after_midnight_times_last(spark):
+    weekday = spark.createDataFrame(
+        [("f", "a", "R", "0", "WK", 6), ("f", "b", "R", "0", "WK", 23), ("f", "c", "R", "0", "WK", 1), ("f", "d", "R", "0", "WK", None)],
+        DEP_COLS,
+    )
+    firsts = spark.createDataFrame(
+        [("f", "a", " 6:15:00"), ("f", "b", "23:50:00"), ("f", "c", "25:05:00"), ("f", "d", "TBD")],
+        "feed string, trip_id string, departure_time string",
+    )
+    r = H.service_span(weekday, firsts).collect()[0]
+    assert (r.trips, r.first_departure, r.last_departure) == (3, " 6:15:00", "25:05:00")
+    assert r.span_hours == pytest.approx((25 * 60 + 5 - 6 * 60 - 15) / 60)
+
+
+def test_service_span_equals_brute_force(spark, sf01):
+    weekday = {(r.feed, r.trip_id): r for r in T.weekday_trips(spark, sf01).collect()}
+    firsts = {(r.feed, r.trip_id): r.departure_time for r in T.first_departures(spark, sf01).collect()}
+    groups = {}
+    for k, r in weekday.items():
+        t = firsts.get(k)
+        if t is None:
+            continue
+        parts = t.split(":")
+        try:
+            m = int(parts[0].strip()) * 60 + int(parts[1].strip())
+        except (ValueError, IndexError):
+            continue
+        groups.setdefault((r.feed, r.route_id, r.direction_id), []).append((m, t))
+    got = {(r.feed, r.route_id, r.direction_id): r for r in T.service_span(spark, sf01).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        first = min(vals)
+        last = min((-m, t) for m, t in vals)
+        g = got[k]
+        assert (g.trips, g.first_departure, g.last_departure) == (len(vals), first[1], last[1])
+        assert g.span_hours == pytest.approx((-last[0] - first[0]) / 60)
