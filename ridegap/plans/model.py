@@ -146,7 +146,10 @@ class Model:
     # Timetables ---------------------------------------------------------------------
     @cached_property
     def departures(self) -> DataFrame:
-        return H.trip_departure_hours(self.gtfs("trips"), self.gtfs("stop_times"))
+        """Trips with their first departure hour, one row per trip, materialized: the
+        Monday filter reads it twice (per-route flag and the trips kept), and the stop
+        times behind it are the largest timetable table."""
+        return materialize(H.trip_departure_hours(self.gtfs("trips"), self.gtfs("stop_times")))
 
     @cached_property
     def weekday(self) -> DataFrame:
