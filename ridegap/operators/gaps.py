@@ -164,6 +164,29 @@ def priority_brief(ranked: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def bus_linked_pairs(od: DataFrame, route_zone_pairs: DataFrame) -> DataFrame:
+    """Distinct ``(pu_location_id, do_location_id)`` of ``od`` that one bus route joins.
+
+    Each pair meets only the routes touching its origin (a zone has tens of routes at
+    most), then a semi-join keeps it when one of those routes also touches its
+    destination. Routes' zones are never paired with each other, so the work grows with
+    the pairs that have demand, not with the square of a route's zones.
+    """
+    pairs = route_zone_pairs.select("feed", "route_id", "location_id")
+    via = od.select("pu_location_id", "do_location_id").join(
+        pairs.withColumnRenamed("location_id", "pu_location_id"), on="pu_location_id", how="inner"
+    )
+    return (
+        via.join(
+            pairs.withColumnRenamed("location_id", "do_location_id"),
+            on=["feed", "route_id", "do_location_id"],
+            how="left_semi",
+        )
+        .select("pu_location_id", "do_location_id")
+        .distinct()
+    )
+
+
 def hub_sweep_gaps(
     od: DataFrame,
     lookup: DataFrame,
@@ -182,18 +205,9 @@ def hub_sweep_gaps(
     each other. Ranking is a window per hub over that hub's destinations (at most one
     row per zone).
     """
-    pairs = route_zone_pairs.select("feed", "route_id", "location_id")
     hubs = mapped_zones.select(F.col("location_id").alias("pu_location_id"))
     demand = od.join(hubs, on="pu_location_id", how="left_semi")
-    via = demand.select("pu_location_id", "do_location_id").join(
-        pairs.withColumnRenamed("location_id", "pu_location_id"), on="pu_location_id", how="inner"
-    )
-    bus = (
-        via.join(pairs.withColumnRenamed("location_id", "do_location_id"), on=["feed", "route_id", "do_location_id"], how="left_semi")
-        .select("pu_location_id", "do_location_id")
-        .distinct()
-        .withColumn("_bus", F.lit(True))
-    )
+    bus = bus_linked_pairs(demand, route_zone_pairs).withColumn("_bus", F.lit(True))
     rail = station_coverage.select(F.col("location_id").alias("do_location_id"), "has_subway")
     names = lookup.select(F.col("location_id").alias("do_location_id"), "zone")
     cand = (
@@ -212,3 +226,52 @@ def hub_sweep_gaps(
         "trip_count",
         "avg_fare",
     )
+
+
+def od_gap_flows(
+    od: DataFrame,
+    station_coverage: DataFrame,
+    route_zone_pairs: DataFrame,
+    mapped_zones: DataFrame,
+) -> DataFrame:
+    """Origin-destination flows that no rail and no single bus route serve.
+
+    Keeps every pair of distinct, mapped, named zones with demand where neither end has
+    a subway station and no bus route touches both ends: the cross-town links a planner
+    would consider adding. ``od`` is the per-(origin, destination) demand trimmed per
+    origin and service. Zone attributes come from the station coverage table (one row
+    per lookup zone, so the planner broadcasts it). Rows are sorted by trips, busiest
+    first, then by origin and destination id; the sort is distributed (range
+    partitioned), not a single-task window.
+    """
+    zone_info = station_coverage.select("location_id", "zone", "borough", "has_subway")
+    mapped = mapped_zones.select("location_id")
+    ends = (
+        zone_info.join(mapped, on="location_id", how="left_semi")
+        .where(named_place() & ~F.col("has_subway"))
+        .select("location_id", "zone", "borough")
+    )
+    origins = ends.select(
+        F.col("location_id").alias("pu_location_id"), F.col("zone").alias("pu_zone"), F.col("borough").alias("pu_borough")
+    )
+    dests = ends.select(
+        F.col("location_id").alias("do_location_id"), F.col("zone").alias("do_zone"), F.col("borough").alias("do_borough")
+    )
+    cand = (
+        od.where(F.col("pu_location_id") != F.col("do_location_id"))
+        .join(origins, on="pu_location_id", how="inner")
+        .join(dests, on="do_location_id", how="inner")
+    )
+    linked = bus_linked_pairs(cand, route_zone_pairs)
+    flows = cand.join(linked, on=["pu_location_id", "do_location_id"], how="left_anti")
+    return flows.select(
+        "pu_location_id",
+        "pu_zone",
+        "pu_borough",
+        "do_location_id",
+        "do_zone",
+        "do_borough",
+        "trip_count",
+        "avg_fare",
+        "fare_median",
+    ).orderBy(F.col("trip_count").desc(), "pu_location_id", "do_location_id")

@@ -84,6 +84,12 @@ def hub_sweep_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.hub_sweep_gaps(m.od_demand, m.lookup, m.route_pairs, m.station_coverage, m.zones)
 
 
+def od_gap_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between zones that neither rail nor a single bus route serves, per pair."""
+    m = Model(spark, data_dir)
+    return G.od_gap_flows(m.od_demand, m.station_coverage, m.route_pairs, m.zones)
+
+
 def relative_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
     return L.relative_demand(m.zones, m.demand, m.centroids)

@@ -102,3 +102,71 @@ def test_relative_demand_scales_to_busiest(spark):
     cent = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 1.0), (3, 2.0, 2.0)], "location_id long, cx double, cy double")
     got = {r.location_id: r.bubble_size for r in L.relative_demand(zones, demand, cent).collect()}
     assert got == {1: 200.0, 2: 800.0}
+
+
+OD_COLS = "pu_location_id long, do_location_id long, trip_count long, avg_fare double, fare_median double"
+COV_COLS = "location_id long, zone string, borough string, has_subway boolean, station_count long"
+
+
+def test_od_gap_flows_small(spark):
+    od = spark.createDataFrame(
+        [
+            (1, 2, 50, 10.0, 9.0),  # kept: no rail, no shared route
+            (1, 3, 40, 11.0, 9.0),  # route R joins 1 and 3
+            (1, 4, 30, 12.0, 9.0),  # 4 has a station
+            (1, 1, 90, 5.0, 5.0),  # same zone
+            (1, 5, 20, 13.0, 9.0),  # 5 is a placeholder
+            (1, 6, 10, 14.0, 9.0),  # 6 has no boundary
+            (2, 1, 50, 15.0, 9.0),  # kept, ties with (1, 2) on trips
+            (7, 2, 60, 16.0, 9.0),  # 7 has no lookup row
+            (2, 8, 5, 17.0, 9.0),  # 8 has a null name
+        ],
+        OD_COLS,
+    )
+    cov = spark.createDataFrame(
+        [
+            (1, "A", "Q", False, 0),
+            (2, "B", "Q", False, 0),
+            (3, "C", "K", False, 0),
+            (4, "D", "K", True, 2),
+            (5, "Outside of NYC", None, False, 0),
+            (6, "F", "M", False, 0),
+            (8, None, None, False, 0),
+        ],
+        COV_COLS,
+    )
+    routes = spark.createDataFrame(
+        [("f", "R", 1), ("f", "R", 3), ("f", "S", 2), ("g", "R", 2)], "feed string, route_id string, location_id long"
+    )
+    mapped = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5, 7, 8)], "location_id long")
+    got = [(r.pu_location_id, r.do_location_id, r.trip_count) for r in G.od_gap_flows(od, cov, routes, mapped).collect()]
+    assert got == [(1, 2, 50), (2, 1, 50)]
+
+
+def test_od_gap_flows_matches_brute_force(spark, sf01):
+    from ridegap.plans.model import Model
+
+    m = Model(spark, sf01)
+    got = sorted(
+        (r.pu_location_id, r.do_location_id, r.trip_count)
+        for r in G.od_gap_flows(m.od_demand, m.station_coverage, m.route_pairs, m.zones).collect()
+    )
+    cov = {r.location_id: r for r in m.station_coverage.collect()}
+    mapped = {r.location_id for r in m.zones.select("location_id").collect()}
+    routes_of = {}
+    for r in m.route_pairs.collect():
+        routes_of.setdefault(r.location_id, set()).add((r.feed, r.route_id))
+
+    def open_end(z):
+        c = cov.get(z)
+        return c is not None and z in mapped and c.zone is not None and c.zone != "Outside of NYC" and not c.has_subway
+
+    want = sorted(
+        (r.pu_location_id, r.do_location_id, r.trip_count)
+        for r in m.od_demand.collect()
+        if r.pu_location_id != r.do_location_id
+        and open_end(r.pu_location_id)
+        and open_end(r.do_location_id)
+        and not (routes_of.get(r.pu_location_id, set()) & routes_of.get(r.do_location_id, set()))
+    )
+    assert got == want and len(want) > 0
