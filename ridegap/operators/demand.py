@@ -83,26 +83,27 @@ def destination_stats(trips: DataFrame, keys: list[str] | None = None) -> DataFr
     """Per destination (or ``keys``): count, sum and mean of distance and fare, and the
     exact median fare.
 
-    One aggregation by ``(keys, fare bucket)`` yields both the sums (re-aggregated per
-    key from the small bucket table) and the bucket counts that locate the median; a
-    second pass ranks only the fares in each key's median bucket
-    (see ``ridegap.operators.quantiles``).
+    One aggregation by ``(keys, fare bucket)`` yields both the partial sums and the
+    bucket counts that locate the median; the window that locates each key's median
+    bucket also totals the sums, and a second pass ranks only the fares in that bucket
+    (see ``ridegap.operators.quantiles``). No separate per-key aggregation or join.
     """
     keys = keys or ["do_location_id"]
     per_bucket = trips.groupBy(*keys, order_bucket(F.col("fare_amount")).alias("_b")).agg(
         F.count(F.lit(1)).alias("_bw"),
-        F.sum("trip_distance").alias("_dist"),
-        F.sum("fare_amount").alias("_fare"),
+        F.sum("trip_distance").alias("total_distance_mi"),
+        F.sum("fare_amount").alias("total_fare"),
     )
-    sums = per_bucket.groupBy(*keys).agg(
-        F.sum("_bw").cast("long").alias("trip_count"),
-        F.sum("_dist").alias("total_distance_mi"),
-        F.sum("_fare").alias("total_fare"),
+    stats = quantiles_from_buckets(
+        trips, per_bucket, keys, [0.5], "fare_amount", totals=("total_distance_mi", "total_fare")
     )
-    median = quantiles_from_buckets(
-        trips, per_bucket.select(*keys, "_b", "_bw"), keys, [0.5], "fare_amount"
-    ).select(*keys, F.col("q").alias("fare_median"))
-    return sums.join(median, on=keys, how="inner").select(
+    return stats.select(
+        *keys,
+        F.col("n").alias("trip_count"),
+        "total_distance_mi",
+        "total_fare",
+        F.col("q").alias("fare_median"),
+    ).select(
         *keys,
         "trip_count",
         (F.col("total_distance_mi") / F.col("trip_count")).alias("avg_distance_mi"),

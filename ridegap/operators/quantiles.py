@@ -64,11 +64,15 @@ def unpivot_measures(df: DataFrame, group_cols: list[str], measures: dict[str, C
     )
 
 
-def _locate_buckets(bucket_weights: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """From ``(keys..., _b, _bw)`` bucket weights, the bucket holding each target rank.
+def _locate_buckets(
+    bucket_weights: DataFrame, keys: list[str], probs: list[float], totals: tuple[str, ...] = ()
+) -> DataFrame:
+    """From ``(keys..., _b, _bw, totals...)`` bucket weights, the bucket holding each
+    target rank.
 
-    Returns ``(keys..., _b, p, n, _local)`` where ``_local`` is the target rank within
-    that bucket. The window runs over one group's buckets (a few thousand rows at most).
+    Returns ``(keys..., _b, p, n, _local, totals...)`` where ``_local`` is the target
+    rank within that bucket and each of ``totals`` is summed over the group's buckets.
+    The window runs over one group's buckets (a few thousand rows at most).
     """
     by_key = Window.partitionBy(*keys)
     running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -78,6 +82,7 @@ def _locate_buckets(bucket_weights: DataFrame, keys: list[str], probs: list[floa
         "_bw",
         (F.sum("_bw").over(running) - F.col("_bw")).alias("_before"),
         F.sum("_bw").over(by_key).alias("_n"),
+        *[F.sum(c).over(by_key).alias(c) for c in totals],
     )
     ranks = F.array(
         *[F.struct(F.lit(float(p)).alias("p"), _target_rank(p, F.col("_n")).alias("k")) for p in probs]
@@ -85,27 +90,41 @@ def _locate_buckets(bucket_weights: DataFrame, keys: list[str], probs: list[floa
     return (
         buckets.select("*", F.inline(ranks))
         .where((F.col("_before") < F.col("k")) & (F.col("k") <= F.col("_before") + F.col("_bw")))
-        .select(*keys, "_b", "p", F.col("_n").cast("long").alias("n"), (F.col("k") - F.col("_before")).alias("_local"))
+        .select(
+            *keys,
+            "_b",
+            "p",
+            F.col("_n").cast("long").alias("n"),
+            (F.col("k") - F.col("_before")).alias("_local"),
+            *totals,
+        )
     )
 
 
-def _pick_in_bucket(weighted: DataFrame, targets: DataFrame, keys: list[str], broadcast_targets: bool = True) -> DataFrame:
+def _pick_in_bucket(
+    weighted: DataFrame,
+    targets: DataFrame,
+    keys: list[str],
+    broadcast_targets: bool = True,
+    totals: tuple[str, ...] = (),
+) -> DataFrame:
     """Rank the distinct values inside each target bucket and pick the target rank.
 
     ``targets`` has one row per group and probability. When the caller's groups are
     bounded (zones, services) it is broadcast, so the large row side is filtered in
-    place instead of being shuffled to meet it.
+    place instead of being shuffled to meet it. ``totals`` (one value per group) pass
+    through to the result.
     """
     t = F.broadcast(targets) if broadcast_targets else targets
     inside = weighted.join(t, on=[*keys, "_b"], how="inner")
-    per_value = inside.groupBy(*keys, "p", "n", "_local", "_v").agg(F.sum("_w").alias("_w"))
+    per_value = inside.groupBy(*keys, "p", "n", "_local", *totals, "_v").agg(F.sum("_w").alias("_w"))
     within = Window.partitionBy(*keys, "p").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = per_value.withColumn("_cum", F.sum("_w").over(within))
     return (
         ranked.where(F.col("_cum") >= F.col("_local"))
-        .groupBy(*keys, "p", "n")
+        .groupBy(*keys, "p", "n", *totals)
         .agg(F.min("_v").alias("q"))
     )
 
@@ -139,16 +158,21 @@ def quantiles_from_buckets(
     probs: list[float],
     value: str,
     broadcast_targets: bool = True,
+    totals: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Exact quantiles when the caller already aggregated ``(keys..., _b, _bw)``.
+    """Exact quantiles when the caller already aggregated ``(keys..., _b, _bw, totals...)``.
 
     ``rows`` are the raw rows (weight 1 each); ``_b`` must be ``order_bucket(value)``.
-    Lets a caller fold the bucket counts into an aggregation it runs anyway.
+    Lets a caller fold the bucket counts into an aggregation it runs anyway. Each
+    column of ``totals`` (per-bucket partial sums) is summed per group in the same
+    window that locates the target bucket and returned beside ``q``, so the caller
+    needs no second aggregation and no join to get group totals.
     """
     hb = rows.select(*keys, F.col(value).alias("_v"), F.lit(1).cast("long").alias("_w")).withColumn(
         "_b", order_bucket(F.col("_v"))
     )
-    return _pick_in_bucket(hb, _locate_buckets(bucket_weights, keys, probs), keys, broadcast_targets)
+    targets = _locate_buckets(bucket_weights, keys, probs, totals)
+    return _pick_in_bucket(hb, targets, keys, broadcast_targets, totals)
 
 
 def exact_quantiles(
