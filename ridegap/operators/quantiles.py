@@ -9,10 +9,14 @@ group's values in one place. It
    most a few thousand rows per group;
 2. locates the bucket that holds rank ``ceil(p * n)`` from running bucket totals;
 3. filters the rows against that small target table (broadcast), counts them per
-   distinct value, and ranks only the distinct values of the one target bucket.
+   distinct value, and ranks only the distinct values of the one target bucket;
+4. when a target bucket holds more than ``RANK_ROWS_LIMIT`` rows (a hot group with
+   many distinct values), first splits it into ``SUB_BUCKETS`` finer order-preserving
+   slices, counts rows per slice (partially aggregated again) and ranks only the slice
+   that holds the target.
 
-A hot group (say a third of all rows) therefore costs two partially aggregated passes
-and a ranking over one 1%-wide value slice, never a sort of the whole group.
+A hot group (say a third of all rows) therefore costs a few partially aggregated
+passes and a ranking over one small value slice, never a sort of the whole group.
 """
 
 from __future__ import annotations
@@ -25,6 +29,11 @@ from pyspark.sql import functions as F
 _BUCKETS_PER_OCTAVE = 64
 _LOG_CLAMP = 100_000
 _SIGN_OFFSET = 1_000_000
+# Finer slices per coarse bucket, used to split target buckets that hold too many rows.
+SUB_BUCKETS = 65_536
+# Most rows a target bucket may hold for its distinct values to be ranked directly in
+# one window partition; larger target buckets are split into finer slices first.
+RANK_ROWS_LIMIT = 4_000_000
 
 
 def order_bucket(v: Column, per_octave: int = _BUCKETS_PER_OCTAVE) -> Column:
@@ -46,6 +55,23 @@ def order_bucket(v: Column, per_octave: int = _BUCKETS_PER_OCTAVE) -> Column:
     )
 
 
+def fine_bucket(v: Column, per_octave: int = _BUCKETS_PER_OCTAVE) -> Column:
+    """``order_bucket(v) * SUB_BUCKETS + slice``: a finer non-decreasing integer bucket.
+
+    The slice is the fractional position of ``log2|v| * per_octave`` inside its coarse
+    bucket, scaled to ``SUB_BUCKETS`` steps and mirrored for negative values, so the
+    order of values is kept across and within coarse buckets. Zero and infinite values
+    take slice 0 (each is alone in its coarse bucket).
+    """
+    t = F.log2(F.abs(v)) * per_octave
+    step = F.floor((t - F.floor(t)) * SUB_BUCKETS)
+    sub = F.when((v == 0) | F.isnan(t - F.floor(t)), F.lit(0)).otherwise(
+        F.least(F.greatest(step, F.lit(0)), F.lit(SUB_BUCKETS - 1))
+    )
+    sub = F.when(v < 0, F.lit(SUB_BUCKETS - 1) - sub).otherwise(sub)
+    return (order_bucket(v, per_octave) * F.lit(SUB_BUCKETS) + sub).cast("long")
+
+
 def _target_rank(p: float, n: Column) -> Column:
     """``ceil(p * n)`` in exact decimal arithmetic, at least 1."""
     frac = F.lit(Decimal(repr(float(p))))
@@ -70,8 +96,9 @@ def _locate_buckets(
     """From ``(keys..., _b, _bw, totals...)`` bucket weights, the bucket holding each
     target rank.
 
-    Returns ``(keys..., _b, p, n, _local, totals...)`` where ``_local`` is the target
-    rank within that bucket and each of ``totals`` is summed over the group's buckets.
+    Returns ``(keys..., _b, p, n, _local, _tw, totals...)`` where ``_local`` is the
+    target rank within that bucket, ``_tw`` the bucket's weight and each of ``totals``
+    is summed over the group's buckets.
     The window runs over one group's buckets (a few thousand rows at most).
     """
     by_key = Window.partitionBy(*keys)
@@ -96,12 +123,13 @@ def _locate_buckets(
             "p",
             F.col("_n").cast("long").alias("n"),
             (F.col("k") - F.col("_before")).alias("_local"),
+            F.col("_bw").alias("_tw"),
             *totals,
         )
     )
 
 
-def _pick_in_bucket(
+def _rank_in_bucket(
     weighted: DataFrame,
     targets: DataFrame,
     keys: list[str],
@@ -129,6 +157,52 @@ def _pick_in_bucket(
     )
 
 
+def _refine_targets(
+    weighted: DataFrame, big: DataFrame, keys: list[str], broadcast_targets: bool, totals: tuple[str, ...]
+) -> DataFrame:
+    """For target buckets too large to rank directly, the finer slice holding the rank.
+
+    Rows of those buckets are counted per ``fine_bucket`` slice with partial
+    aggregation (at most ``SUB_BUCKETS`` rows per group and probability), and running
+    slice totals locate the target. Returns targets in the fine bucket numbering.
+    """
+    t = F.broadcast(big) if broadcast_targets else big
+    slices = (
+        weighted.join(t, on=[*keys, "_b"], how="inner")
+        .groupBy(*keys, "p", "n", "_local", *totals, fine_bucket(F.col("_v")).alias("_fb"))
+        .agg(F.sum("_w").alias("_sw"))
+    )
+    running = Window.partitionBy(*keys, "p").orderBy("_fb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = slices.withColumn("_before", F.sum("_sw").over(running) - F.col("_sw")).where(
+        (F.col("_before") < F.col("_local")) & (F.col("_local") <= F.col("_before") + F.col("_sw"))
+    )
+    return located.select(
+        *keys, F.col("_fb").alias("_b"), "p", "n", (F.col("_local") - F.col("_before")).alias("_local"), *totals
+    )
+
+
+def _pick_in_bucket(
+    weighted: DataFrame,
+    targets: DataFrame,
+    keys: list[str],
+    broadcast_targets: bool = True,
+    totals: tuple[str, ...] = (),
+    rank_rows_limit: int = RANK_ROWS_LIMIT,
+) -> DataFrame:
+    """The target value per group and probability, ranking at most one bounded slice.
+
+    Target buckets of up to ``rank_rows_limit`` rows are ranked directly; larger ones
+    are narrowed to one fine slice first (``_refine_targets``). The two sets of targets
+    are disjoint, so the results are simply unioned.
+    """
+    direct = targets.where(F.col("_tw") <= rank_rows_limit).drop("_tw")
+    big = targets.where(F.col("_tw") > rank_rows_limit).drop("_tw")
+    picked = _rank_in_bucket(weighted, direct, keys, broadcast_targets, totals)
+    refined = _refine_targets(weighted, big, keys, broadcast_targets, totals)
+    fine = weighted.withColumn("_b", fine_bucket(F.col("_v")))
+    return picked.unionByName(_rank_in_bucket(fine, refined, keys, broadcast_targets, totals))
+
+
 def exact_quantiles_from_histogram(
     hist: DataFrame,
     keys: list[str],
@@ -136,6 +210,7 @@ def exact_quantiles_from_histogram(
     value: str = "v",
     weight: str = "w",
     broadcast_targets: bool = True,
+    rank_rows_limit: int = RANK_ROWS_LIMIT,
 ) -> DataFrame:
     """Exact ``q(p)`` per ``keys`` from weighted rows ``(keys..., value, weight)``.
 
@@ -148,7 +223,7 @@ def exact_quantiles_from_histogram(
         "_b", order_bucket(F.col("_v"))
     )
     targets = _locate_buckets(hb.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw")), keys, probs)
-    return _pick_in_bucket(hb, targets, keys, broadcast_targets)
+    return _pick_in_bucket(hb, targets, keys, broadcast_targets, rank_rows_limit=rank_rows_limit)
 
 
 def quantiles_from_buckets(
@@ -159,6 +234,7 @@ def quantiles_from_buckets(
     value: str,
     broadcast_targets: bool = True,
     totals: tuple[str, ...] = (),
+    rank_rows_limit: int = RANK_ROWS_LIMIT,
 ) -> DataFrame:
     """Exact quantiles when the caller already aggregated ``(keys..., _b, _bw, totals...)``.
 
@@ -172,15 +248,26 @@ def quantiles_from_buckets(
         "_b", order_bucket(F.col("_v"))
     )
     targets = _locate_buckets(bucket_weights, keys, probs, totals)
-    return _pick_in_bucket(hb, targets, keys, broadcast_targets, totals)
+    return _pick_in_bucket(hb, targets, keys, broadcast_targets, totals, rank_rows_limit)
 
 
 def exact_quantiles(
-    df: DataFrame, keys: list[str], probs: list[float], value: str = "v", broadcast_targets: bool = True
+    df: DataFrame,
+    keys: list[str],
+    probs: list[float],
+    value: str = "v",
+    broadcast_targets: bool = True,
+    rank_rows_limit: int = RANK_ROWS_LIMIT,
 ) -> DataFrame:
     """Exact ``q(p)`` per ``keys`` directly over rows (each row weighs 1)."""
     return exact_quantiles_from_histogram(
-        df.select(*keys, value, F.lit(1).alias("_one")), keys, probs, value, "_one", broadcast_targets
+        df.select(*keys, value, F.lit(1).alias("_one")),
+        keys,
+        probs,
+        value,
+        "_one",
+        broadcast_targets,
+        rank_rows_limit,
     )
 
 
@@ -191,6 +278,7 @@ def grouped_quantiles(
     probs: list[float],
     exact: bool = True,
     accuracy: int = 20_000,
+    rank_rows_limit: int = RANK_ROWS_LIMIT,
 ) -> DataFrame:
     """Quantiles of several measures per group: ``(group..., measure, p, n, q)``.
 
@@ -201,7 +289,7 @@ def grouped_quantiles(
     long_df = unpivot_measures(df, group_cols, measures)
     keys = [*group_cols, "measure"]
     if exact:
-        return exact_quantiles(long_df, keys, probs)
+        return exact_quantiles(long_df, keys, probs, rank_rows_limit=rank_rows_limit)
     approx = long_df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [float(p) for p in probs], accuracy).alias("_qs"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridegap.functions.projection import NY_LONG_ISLAND_FT, LambertConformalConic
 from ridegap.functions.timetable import headway_minutes, service_hour
 from ridegap.functions.trips import operator_name
-from ridegap.operators.quantiles import exact_quantiles, order_bucket
+from ridegap.operators.quantiles import exact_quantiles, fine_bucket, order_bucket
 
 
 def test_state_plane_origin_maps_to_false_easting():
@@ -92,3 +92,54 @@ def test_exact_quantile_on_one_to_hundred_thousand(spark):
     df = spark.range(1, 100001).select(F.lit(1).alias("g"), F.col("id").cast("double").alias("v"))
     got = {r.p: r.q for r in exact_quantiles(df, ["g"], [0.01, 0.99, 0.5]).collect()}
     assert got == {0.01: 1000.0, 0.99: 99000.0, 0.5: 50000.0}
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(
+        st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)
+        | st.sampled_from([0.0, -0.0, 1.0, 2.0, 1.0000001, -1.0, float("inf"), float("-inf")]),
+        min_size=2,
+        max_size=40,
+    )
+)
+def test_fine_bucket_is_monotone_and_within_coarse_order(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = df.select("v", order_bucket(F.col("v")).alias("b"), fine_bucket(F.col("v")).alias("f")).collect()
+    pairs = sorted((r.v, r.f, r.b) for r in rows)
+    assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
+    assert all(r.f // 65536 == r.b for r in rows)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 2), st.floats(min_value=-1e4, max_value=1e4, allow_nan=False, allow_infinity=False)),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_exact_quantiles_through_fine_slices_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = [0.01, 0.5, 0.99]
+    got = {(r.g, r.p): r.q for r in exact_quantiles(df, ["g"], probs, rank_rows_limit=0).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert len(got) == len(groups) * len(probs)
+    for g, vals in groups.items():
+        for p in probs:
+            assert got[(g, p)] == _brute_q(vals, p)
+
+
+def test_hot_group_is_refined_while_small_groups_rank_directly(spark):
+    # Group 1 holds 100,000 close values (one coarse bucket around 1000); group 2 a few.
+    hot = spark.range(0, 100000).select(
+        F.lit(1).alias("g"), (F.lit(1000.0) + F.col("id").cast("double") / 1e6).alias("v")
+    )
+    small = spark.createDataFrame([(2, 5.0), (2, 7.0), (2, 7.0), (2, 9.0)], "g int, v double")
+    df = hot.unionByName(small)
+    got = {(r.g, r.p): r.q for r in exact_quantiles(df, ["g"], [0.5, 0.99], rank_rows_limit=10).collect()}
+    assert got[(1, 0.5)] == 1000.0 + 49999 / 1e6
+    assert got[(1, 0.99)] == 1000.0 + 98999 / 1e6
+    assert got[(2, 0.5)] == 7.0 and got[(2, 0.99)] == 9.0
