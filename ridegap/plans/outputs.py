@@ -31,6 +31,14 @@ def write_zone_boundaries(spark: SparkSession, data_dir: str, out: str) -> None:
     sinks.write_csv(Z.quarantine(features).orderBy("feature_id"), f"{out.rstrip('/')}/quarantine")
 
 
+def write_od_gap_flows(spark: SparkSession, data_dir: str, out: str) -> None:
+    """One headered CSV of unserved origin-destination flows, busiest first.
+
+    At most one row per ordered pair of zones, so a single ordered part is written.
+    """
+    sinks.write_csv(gaps.od_gap_flows(spark, data_dir), out)
+
+
 JOBS = {
     "unified_trips": write_unified_trips,
     "zone_demand": write_zone_demand,
@@ -39,6 +47,7 @@ JOBS = {
     "route_coverage": gaps.write_route_coverage,
     "transit_gap_report": gaps.write_transit_gap_report,
     "bus_gap_report": gaps.write_bus_gap_report,
+    "od_gap_flows": write_od_gap_flows,
     "zone_map_layer": gaps.write_zone_map_layer,
     "gtfs_tables": quality.write_gtfs_ingest,
 }

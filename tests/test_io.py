@@ -120,3 +120,15 @@ def test_gap_table_from_saved_results_equals_direct(spark, sf01, scratch):
     cols = ["do_location_id", "zone", "borough", "trip_count", "has_bus_route", "bus_route_count", "station_count", "transit_status"]
     assert saved.select(*cols).exceptAll(direct.select(*cols)).count() == 0
     assert saved.count() == direct.count()
+
+
+def test_od_gap_flows_job_keeps_order_and_rows(spark, sf001, scratch):
+    from ridegap.plans import gaps
+    from ridegap.plans.outputs import JOBS
+
+    JOBS["od_gap_flows"](spark, sf001, f"{scratch}/flows")
+    back = spark.read.option("header", True).csv(f"{scratch}/flows").collect()
+    direct = gaps.od_gap_flows(spark, sf001).collect()
+    assert [(int(r.pu_location_id), int(r.do_location_id), int(r.trip_count)) for r in back] == [
+        (r.pu_location_id, r.do_location_id, r.trip_count) for r in direct
+    ]
