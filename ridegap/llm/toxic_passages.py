@@ -28,7 +28,8 @@ BEGINNING = 4
 SAMPLE_PER_CLASS = 10_000
 MAX_TERMS = 20_000
 PRIOR_SHARE = 0.1
-MIN_Z = 5.0
+MIN_Z = 3.0
+TEXTS, ALL_WORDS = "", " "
 OTHER_WORD = 0.2
 
 
@@ -38,8 +39,7 @@ class ToxicTerms:
 
     words: dict[str, float]
     beginnings: dict[str, float]
-    decay: float = 1.0  # of the chance of a segment with its sum
-    rate: float = 1.0  # of segments per word of clean text
+    decay: float = 1.0  # of the chance of a segment in clean text, with its sum
 
     def scores(self, words: list[str]) -> tuple[list[int], list[float]]:
         """Places and log-odds of the telling words."""
@@ -55,7 +55,7 @@ class ToxicTerms:
     def score(self, text: str) -> tuple[float, int]:
         """Probability that the text's segments are no accident, and how many are significant."""
         n, found = self.passages(text)
-        normal = sorted((self.decay * s - log(self.rate * n + 1) for s, _, _ in found), reverse=True)
+        normal = sorted((self.decay * s - log(n + 1) for s, _, _ in found), reverse=True)
         best, total = 1.0, 0.0
         for r, value in enumerate(normal, 1):
             total += value
@@ -90,15 +90,21 @@ def maximal_segments(places: list[int], gains: list[float], loss: float = OTHER_
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
-    """``term, toxic, clean``: occurrences of words, and of word beginnings marked by ``*``."""
+    """``term, toxic, clean``: how many texts of each label hold a word or a word beginning.
+
+    Beginnings end in ``*``. The terms ``TEXTS`` and ``ALL_WORDS`` stand for the number of
+    texts and of all their words.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for b in batches:
             for text, label in zip(b.column(0), b.column(1).to_pylist()):
                 words = WORD.findall(text.as_py().lower())
-                counts[label].update(words)
-                counts[label].update(w[:BEGINNING] + "*" for w in words if len(w) > BEGINNING)
+                own = set(words)
+                counts[label].update(own | {w[:BEGINNING] + "*" for w in own if len(w) > BEGINNING})
+                counts[label][TEXTS] += 1
+                counts[label][ALL_WORDS] += len(words)
         terms = list(counts[0].keys() | counts[1].keys())
         yield pa.record_batch(
             {"term": pa.array(terms, pa.string()), "toxic": pa.array([counts[1][t] for t in terms], pa.int64()), "clean": pa.array([counts[0][t] for t in terms], pa.int64())}
@@ -108,39 +114,44 @@ def count_terms(texts: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def telling_terms(counts: DataFrame) -> DataFrame:
-    """``term, log_odds, clean`` of the terms that clearly favour toxic texts."""
-    words = counts.where("term NOT LIKE '%*'")
-    toxic_all, clean_all = words.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("clean"), F.lit(0))).first()
-    c = counts.withColumns({"toxic_all": F.lit(toxic_all), "clean_all": F.lit(clean_all)})
-    prior = PRIOR_SHARE * (F.col("toxic") + F.col("clean"))
-    all_prior = PRIOR_SHARE * (F.col("toxic_all") + F.col("clean_all"))
+def telling_terms(counts: DataFrame, toxic_texts: int, clean_texts: int) -> DataFrame:
+    """``term, log_odds, clean`` of the terms that clearly favour toxic texts.
+
+    The prior adds to either label a share of what the term's frequency in all texts would
+    give it. A term counts if its log-odds exceed their error by ``MIN_Z`` and by a fifth of
+    what the clearest term reaches.
+    """
+    both = F.col("toxic") + F.col("clean")
 
-    def log_odds(n: Column, of: Column) -> Column:
-        return F.log((n + prior) / (of + all_prior - n - prior))
+    def smoothed(n: Column, texts: int) -> tuple[Column, Column]:
+        count = n + both * PRIOR_SHARE * texts / (toxic_texts + clean_texts)
+        return count, F.log(count / (texts * (1 + PRIOR_SHARE) - count + 0.5))
 
-    delta = log_odds(F.col("toxic"), F.col("toxic_all")) - log_odds(F.col("clean"), F.col("clean_all"))
-    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    rows = c.select("term", delta.alias("log_odds"), (delta / error).alias("z"), "clean", "clean_all")
-    return rows.where(F.col("z") > MIN_Z).orderBy(F.desc("z"), "term").limit(MAX_TERMS)
+    (toxic, toxic_odds), (clean, clean_odds) = smoothed(F.col("toxic"), toxic_texts), smoothed(F.col("clean"), clean_texts)
+    z = (toxic_odds - clean_odds) / F.sqrt(1 / toxic + 1 / clean)
+    rows = counts.where(~F.col("term").isin(TEXTS, ALL_WORDS))
+    rows = rows.select("term", (toxic_odds - clean_odds).alias("log_odds"), z.alias("z"), "clean").where(F.col("z") > MIN_Z)
+    clearest = rows.agg(F.coalesce(F.max("z"), F.lit(0.0))).first()[0]
+    return rows.where(F.col("z") > clearest / 5).orderBy(F.desc("z"), "term").limit(MAX_TERMS)
 
 
 def fit_toxic_terms(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", usable: Column | None = None, per_class: int = SAMPLE_PER_CLASS
 ) -> ToxicTerms:
     """Learn from at most ``per_class`` documents of each label; at most ``MAX_TERMS`` terms."""
-    sample = labelled_texts(docs, sample_labels(labels, label_col, per_class, usable=usable))
-    rows = telling_terms(materialize(count_terms(sample))).collect()
-    terms = ToxicTerms(
-        {r.term: r.log_odds for r in rows if r.term[-1] != "*"}, {r.term[:-1]: r.log_odds for r in rows if r.term[-1] == "*"}
+    sample = labelled_texts(docs, sample_labels(labels, label_col, per_class, usable=usable)).distinct()
+    counts = materialize(count_terms(sample))
+    totals = {r.term: r for r in counts.where(F.col("term").isin(TEXTS, ALL_WORDS)).collect()}
+    if not totals or not totals[TEXTS].toxic or not totals[TEXTS].clean:
+        return ToxicTerms({}, {})
+    rows = telling_terms(counts, totals[TEXTS].toxic, totals[TEXTS].clean).collect()
+    gains = np.array([r.log_odds for r in rows])
+    share = np.array([r.clean + 1 / len(rows) for r in rows]) / max(totals[ALL_WORDS].clean, 1)
+    return ToxicTerms(
+        {r.term: r.log_odds for r in rows if r.term[-1] != "*"},
+        {r.term[:-1]: r.log_odds for r in rows if r.term[-1] == "*"},
+        _decay(gains, share),
     )
-    if rows:
-        total = rows[0].clean_all + 1
-        gains = np.array([r.log_odds for r in rows])
-        share = np.array([r.clean + 1 / len(rows) for r in rows]) / total
-        terms.decay = _decay(gains, share)
-        terms.rate = 1.0
-    return terms
 
 
 def _decay(gains: np.ndarray, share: np.ndarray) -> float:
