@@ -69,7 +69,7 @@ class NeighbourModel:
         cosines = _unit(_unit(features * self.weights) @ self.axes) @ self.vectors.T
         k = min(neighbours, cosines.shape[1])
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        votes = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6) ** 8
+        votes = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6).astype(np.float64) ** 8
         return np.clip((votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1), 0, 1)
 
 
