@@ -65,6 +65,7 @@ def exact_duplicates(
         recipes = _with_variants(chunked, variants, identifier_bits)
     recipes = materialize(recipes)
     groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = materialize(groups)  # a join of two written tables can split the rows of a huge group
     return recipes.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
