@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegap.llm.labelled import first_by_hash
 from ridegap.session import materialize
 
 SAMPLE = 20_000
@@ -145,7 +146,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def calibrate(filed: DataFrame, tree: VectorTree, k: int, queries: int = CALIBRATION_QUERIES, recall: float = RECALL) -> int:
     """How many leaves hold the wanted share of true neighbours, over a fixed number of queries."""
-    chosen = filed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).toArrow()
+    chosen = first_by_hash(filed, "vec_id", queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).toArrow()
     if not chosen.num_rows:
         return 1
     shared = filed.sparkSession.sparkContext.broadcast(chosen)
@@ -176,7 +177,7 @@ def search_vectors(
     non-finite vectors take no part; an empty table gives an empty result.
     """
     vectors = materialize(usable_vectors(rows, id_col, vector_col))
-    fitted = vectors.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(sample).select("vector").toArrow()
+    fitted = first_by_hash(vectors, "vec_id", sample, seed=1).select("vector").toArrow()
     if not fitted.num_rows:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tree = VectorTree.fit(_matrix(fitted["vector"]))

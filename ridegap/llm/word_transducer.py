@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.llm.byte_bpe import CUT, ByteBpe, PieceEncoder, ids_column, read_vocabulary, slices
+from ridegap.session import materialize
 
 LEXICON_WORDS = 50_000
 COUNTER_WORDS = 300_000
@@ -52,9 +53,22 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words that occur at least twice, each with its leading space."""
-    top = count_words(docs, text_col).where("n > 1").orderBy(F.desc("n"), "word").limit(limit)
-    return [" " + r.word for r in top.collect()]
+    """The most frequent words that occur at least twice, each with its leading space.
+
+    Classes of similar frequency are counted first, and as many whole classes are taken as
+    hold at most ``limit`` words, so no more than these words ever reach the driver.
+    """
+    counts = materialize(count_words(docs, text_col).where("n > 1"))
+    by_class = F.floor(F.log2("n") * 16).cast("int")
+    words, lowest = 0, None
+    for r in counts.groupBy(by_class.alias("class")).count().orderBy(F.desc("class")).collect():
+        words += r["count"]
+        if words > limit:
+            break
+        lowest = r["class"]
+    if lowest is None:
+        return []
+    return [" " + r.word for r in counts.where(by_class >= lowest).select("word").collect()]
 
 
 def build_transducer(outputs: dict[bytes, bytes]) -> dict[str, np.ndarray]:
