@@ -25,19 +25,21 @@ TITLES = ("Mr", "Mrs", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Se
 ALL_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 
-# Kind -> pattern; an earlier kind wins where two could begin at the same place.
+# Kind -> pattern. Each begins with a cheap test of one character, as most places hold no entity.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
+    "given": rf"(?<![\p{{L}}])(?:{ALL_GIVEN})(?= {SURNAME})",
+    "surname": rf"(?<=(?<![\p{{L}}])(?:{ALL_GIVEN}|{'|'.join(TITLES)})\.? ){SURNAME}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d.,])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
-    "given": rf"(?<![\p{{L}}])(?:{ALL_GIVEN})(?= {SURNAME})",
-    "surname": rf"(?<=(?<![\p{{L}}])(?:{ALL_GIVEN}|{'|'.join(TITLES)})\.? ){SURNAME}",
 }
-ENTITY = "|".join(PATTERNS.values())
+CAPITAL = "|".join(PATTERNS[k] for k in ("access_key", "iban", "given", "surname"))
+NUMBER = "|".join(PATTERNS[k] for k in ("ip", "card", "social", "phone"))
+ENTITY = rf"{PATTERNS['email']}|(?=\p{{Lu}})(?<!\p{{L}})(?:{CAPITAL})|(?=[\d+(])(?:{NUMBER})"
 KEPT_START = {"access_key": 4, "iban": 2, "card": 1}
 
 

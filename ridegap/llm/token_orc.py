@@ -8,6 +8,8 @@ of the files before, which come from the narrow count column alone.
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,14 +29,15 @@ ORC_OPTIONS = {
     "orc.row.index.stride": "1000",
 }
 JOINED_PIECES = 500
+LINES_OF_ONE_WORD = re.compile(r" ?\S+(?:\n\S+)*").fullmatch
 
 
 def library_resolver(tokenizer):
     """Resolve pieces with the tokenizers library, many to a call.
 
-    Pieces are joined by line feeds: a line feed between visible characters or before a
-    space is always a token of its own, so it marks where a piece ends. Pieces for which
-    that does not hold are encoded singly.
+    Pieces are joined by line feeds: a line feed before a visible character is always a
+    token of its own, so counting them shows where a piece ends. Pieces with other white
+    space inside are encoded singly.
     """
     (mark,) = tokenizer.encode("\n", add_special_tokens=False).ids
 
@@ -45,7 +48,7 @@ def library_resolver(tokenizer):
         out: list[bytes] = [b""] * len(pieces)
         joined = []
         for i, p in enumerate(pieces):
-            if p and not any(c.isspace() for c in p[1:]) and not p[-1].isspace() and p[0] in " " + p[0].strip():
+            if LINES_OF_ONE_WORD(p):
                 joined.append(i)
             elif p:
                 out[i] = single(p)
@@ -53,7 +56,9 @@ def library_resolver(tokenizer):
         texts = ["\n".join([pieces[i] for i in run]) for run in runs]
         for run, encoding in zip(runs, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(encoding.ids, "<i4")
-            at = np.flatnonzero(ids == mark).tolist()
+            marks = np.flatnonzero(ids == mark)
+            last = np.cumsum([1 + pieces[i].count("\n") for i in run])[:-1] - 1
+            at = marks[last].tolist()
             packed = ids.tobytes()
             for i, a, b in zip(run, [-1, *at], [*at, len(ids)]):
                 out[i] = packed[4 * a + 4 : 4 * b]
@@ -66,8 +71,6 @@ _ENCODERS: dict[int, PieceEncoder] = {}
 
 
 def _encoder(content: bytes) -> PieceEncoder:
-    import os
-
     key = zlib.crc32(content)
     if key not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
