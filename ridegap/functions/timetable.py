@@ -20,7 +20,7 @@ def leading_integer(time_text: Column) -> Column:
 def service_minutes(time_text: Column) -> Column:
     """Minutes after the service day's midnight for ``H:MM[:SS]`` text (hours may pass
     24, so a trip at ``25:10:00`` sorts after one at ``23:50:00``); null if unparsable."""
-    minutes = F.split(time_text, ":").getItem(1)
+    minutes = F.get(F.split(time_text, ":"), F.lit(1))
     return leading_integer(time_text) * 60 + F.trim(minutes).try_cast("int")
 
 

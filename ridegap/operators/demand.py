@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def outlier_bounds(
     ``(by..., n, distance_lo, distance_hi, fare_lo, fare_hi)``.
     """
     by = by or ["service_type"]
-    lo, hi = pct / 100.0, 1.0 - pct / 100.0
+    share = Decimal(str(pct)) / 100
+    lo, hi = float(share), float(1 - share)
     q = grouped_quantiles(valid, by, MEASURES, [lo, hi], exact=exact, accuracy=accuracy)
     cols = []
     for name in MEASURES:

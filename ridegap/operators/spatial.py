@@ -164,18 +164,26 @@ def segments_touching_zones(segments: DataFrame, index: ZoneIndex, keys: list[st
     """``(keys..., location_id)`` for every zone whose area (polygons closed, holes'
     interiors removed) shares at least one point with the closed segment
     ``(x1, y1)-(x2, y2)``. ``keys`` identify a segment.
+
+    Cells are listed only within the extent of the zones' edges, so a stray vertex far
+    away adds no more cells than the zone layer has.
     """
     seg = segments.select(*keys, "x1", "y1", "x2", "y2")
-    seg_cells = seg.select(
+    extent = index.edge_cells.agg(F.min("cx"), F.min("cy"), F.max("cx"), F.max("cy")).first()
+    left, low, right, high = (v if v is not None else 0 for v in extent)
+    xmin, ymin = F.greatest(F.least("x1", "x2"), F.lit(left * index.cell)), F.greatest(F.least("y1", "y2"), F.lit(low * index.cell))
+    xmax = F.least(F.greatest("x1", "x2"), F.lit((right + 0.5) * index.cell))
+    ymax = F.least(F.greatest("y1", "y2"), F.lit((high + 0.5) * index.cell))
+    # The middle of the last cell stands for all of it; a segment may begin beyond that.
+    xmin, ymin = F.least(xmin, F.lit((right + 0.5) * index.cell)), F.least(ymin, F.lit((high + 0.5) * index.cell))
+    seg_cells = seg.where((xmin <= xmax) & (ymin <= ymax)).select(
         *keys,
         F.col("x1").alias("_ax"),
         F.col("y1").alias("_ay"),
         F.col("x2").alias("_bx"),
         F.col("y2").alias("_by"),
         F.inline(
-            grid_cells(
-                F.least("x1", "x2"), F.least("y1", "y2"), F.greatest("x1", "x2"), F.greatest("y1", "y2"), index.cell
-            )
+            grid_cells(xmin, ymin, xmax, ymax, index.cell)
         ),
     )
     a = [F.col(n) for n in ("_ax", "_ay", "_bx", "_by", "_cx", "_cy", "_dx", "_dy")]

@@ -167,7 +167,7 @@ def zone_centroids(zones: DataFrame) -> DataFrame:
     Ring role comes from position (first ring of a part is its outer ring), not from
     winding, and each ring's signed sums are normalised by the sign of its own area.
     Coordinates are shifted to the zone's bbox corner first to keep precision at
-    state-plane magnitudes.
+    state-plane magnitudes. A zone without area gets the mean of its vertices.
     """
     origin = zones.select("location_id", F.col("bbox.xmin").alias("ox"), F.col("bbox.ymin").alias("oy"))
     e = zone_edges(zones).join(origin, "location_id")
@@ -178,6 +178,9 @@ def zone_centroids(zones: DataFrame) -> DataFrame:
         (F.sum(cross) / 2).alias("a"),
         (F.sum((x1 + x2) * cross) / 6).alias("sx"),
         (F.sum((y1 + y2) * cross) / 6).alias("sy"),
+        F.sum(x1).alias("vx"),
+        F.sum(y1).alias("vy"),
+        F.count("*").alias("vertices"),
     )
     role = F.when(F.col("ring_no") == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
     orient_sign = F.signum("a")
@@ -188,13 +191,20 @@ def zone_centroids(zones: DataFrame) -> DataFrame:
         (role * F.abs("a")).alias("a"),
         (role * orient_sign * F.col("sx")).alias("sx"),
         (role * orient_sign * F.col("sy")).alias("sy"),
+        "vx",
+        "vy",
+        "vertices",
     )
     total = signed.groupBy("location_id", "ox", "oy").agg(
-        F.sum("a").alias("area"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy")
+        F.sum("a").alias("area"),
+        F.sum("sx").alias("sx"),
+        F.sum("sy").alias("sy"),
+        (F.sum("vx") / F.sum("vertices")).alias("mx"),
+        (F.sum("vy") / F.sum("vertices")).alias("my"),
     )
     return total.select(
         "location_id",
         F.col("area").alias("area_sqft"),
-        (F.col("sx") / F.col("area") + F.col("ox")).alias("cx"),
-        (F.col("sy") / F.col("area") + F.col("oy")).alias("cy"),
+        (F.coalesce(F.try_divide("sx", "area"), F.col("mx")) + F.col("ox")).alias("cx"),
+        (F.coalesce(F.try_divide("sy", "area"), F.col("my")) + F.col("oy")).alias("cy"),
     )

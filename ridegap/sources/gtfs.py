@@ -11,7 +11,7 @@ from ridegap.sources.files import path_exists
 
 
 def _conform(raw: DataFrame, table: str, feed: F.Column | None = None) -> DataFrame:
-    """Select the table's columns by name as text; absent ones become null text."""
+    """The table's columns by name as text, absent ones null, then all others it holds."""
     present = set(raw.columns)
     cols = [(feed if feed is not None else F.col("feed").cast("string")).alias("feed")]
     for name in GTFS_COLUMNS[table]:
@@ -19,6 +19,8 @@ def _conform(raw: DataFrame, table: str, feed: F.Column | None = None) -> DataFr
             cols.append(F.col(name).cast("string").alias(name))
         else:
             cols.append(F.lit(None).cast("string").alias(name))
+    known = {"feed", *GTFS_COLUMNS[table]}
+    cols += [F.col(f"`{name}`").cast("string").alias(name) for name in raw.columns if name not in known]
     return raw.select(*cols)
 
 
@@ -57,11 +59,14 @@ def read_gtfs_feed_folders(spark: SparkSession, feed_dirs: list[str], table: str
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("encoding", "UTF-8")
+            .option("escape", '"')  # a quote inside a quoted field is doubled
+            .option("multiLine", True)
             .csv(path)
         )
+        raw = raw.toDF(*(name.strip("\ufeff ") for name in raw.columns))
         if table == "trips" and "direction_id" not in raw.columns:
             raw = raw.withColumn("direction_id", F.lit("0"))
-        out = out.unionByName(_conform(raw, table, F.lit(feed)))
+        out = out.unionByName(_conform(raw, table, F.lit(feed)), allowMissingColumns=True)
     return out
 
 

@@ -31,7 +31,7 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         raise MissingInputError(f"zone lookup not found: {path!r}")
     if path.lower().endswith(".csv"):
-        raw = spark.read.option("header", True).schema(ZONE_LOOKUP_SCHEMA).csv(path)
+        raw = spark.read.option("header", True).option("escape", '"').csv(path)
     else:
         raw = spark.read.schema(ZONE_LOOKUP_SCHEMA).parquet(path)
     return normalize_lookup(raw)

@@ -143,3 +143,10 @@ def test_hot_group_is_refined_while_small_groups_rank_directly(spark):
     assert got[(1, 0.5)] == 1000.0 + 49999 / 1e6
     assert got[(1, 0.99)] == 1000.0 + 98999 / 1e6
     assert got[(2, 0.5)] == 7.0 and got[(2, 0.99)] == 9.0
+
+
+def test_service_minutes_without_a_colon_is_null(spark):
+    from ridegap.functions.timetable import service_minutes
+
+    rows = spark.createDataFrame([("7",), ("25:10:00",)], "t string").select(service_minutes(F.col("t")).alias("m")).collect()
+    assert [r.m for r in rows] == [None, 1510]

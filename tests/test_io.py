@@ -132,3 +132,27 @@ def test_od_gap_flows_job_keeps_order_and_rows(spark, sf001, scratch):
     assert [(int(r.pu_location_id), int(r.do_location_id), int(r.trip_count)) for r in back] == [
         (r.pu_location_id, r.do_location_id, r.trip_count) for r in direct
     ]
+
+
+def test_raw_timetable_fields_survive_quotes_commas_and_line_breaks(spark, scratch):
+    os.makedirs(f"{scratch}/feed")
+    with open(f"{scratch}/feed/routes.txt", "w", encoding="utf-8") as f:
+        f.write('\ufeffroute_id,route_long_name,route_type,network\n"r1","Jamaica ""Limited"", Airport\nline two",3,"n 1"\n')
+    (row,) = read_gtfs_feed_folders(spark, [f"{scratch}/feed"], "routes").collect()
+    assert (row.route_id, row.route_type, row.network) == ("r1", "3", "n 1")
+    assert row.route_long_name == 'Jamaica "Limited", Airport\nline two'
+
+
+def test_lookup_csv_columns_are_read_by_name(spark, scratch):
+    for name, text in {"a": "LocationID,Borough,Zone,service_zone\n1,Queens,Far Rockaway,x\n", "b": "Zone,LocationID,Borough\nFar Rockaway,1,Queens\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+        (row,) = read_zone_lookup(spark, f"{scratch}/{name}.csv").collect()
+        assert (row.location_id, row.zone, row.borough) == (1, "Far Rockaway", "Queens")
+
+
+def test_zone_without_area_keeps_its_row(spark):
+    ring = "[[-73.9,40.7],[-73.9,40.7],[-73.9,40.7],[-73.9,40.7]]"
+    feats = spark.createDataFrame([(1, '{"LocationID": 5}', f'{{"type":"Polygon","coordinates":[{ring}]}}')], "feature_id long, properties string, geometry string")
+    zones = Z.zone_boundaries(feats)
+    assert zones.count() == Z.zone_centroids(zones).count()
