@@ -21,6 +21,7 @@ from ridegap.llm.labelled import labelled_texts, sample_labels
 
 TRIGRAMS = 4096
 REPETITION_STEPS = 16
+STRETCH = 1000
 FEATURES = TRIGRAMS + REPETITION_STEPS
 DIMENSIONS = 64
 SAMPLE_PER_CLASS = 2000
@@ -37,14 +38,22 @@ def count_features(text: bytes) -> np.ndarray:
     code = a[:-2] << 16 | a[1:-1] << 8 | a[2:]
     counts = np.bincount((code * np.uint32(2654435761)) >> np.uint32(20), minlength=TRIGRAMS)
     out[:TRIGRAMS] = np.log1p(counts)
-    # Distinct trigrams among the first thousand places, so that length does not count.
-    head = code[:1000]
-    fresh = len(np.unique(head)) / len(head)
+    fresh = _distinct_share(code)
     norm = np.linalg.norm(out)
     out[TRIGRAMS + min(int(fresh * REPETITION_STEPS), REPETITION_STEPS - 1)] = norm / 2
     return out
 
 
+def _distinct_share(code: np.ndarray) -> float:
+    """Share of trigrams that are new within their stretch of the text.
+
+    Stretches are equally long, at most ``STRETCH`` places, so that length does not count.
+    """
+    stretches = -(-len(code) // STRETCH)
+    parts = np.array_split(code, stretches)
+    return sum(len(np.unique(p)) for p in parts) / len(code)
+
+
 @dataclass
 class NeighbourModel:
     weights: np.ndarray  # of each feature
