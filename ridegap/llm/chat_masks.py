@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,15 +63,25 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def masked_texts(formatted: str, starts: list[int], ends: list[int], mask: list[bool]) -> list[str]:
+def masked_texts(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> list[str]:
     """The stretches of text under the mask, unescaped."""
-    runs: list[list[int]] = []
-    for a, z, on in zip(starts, ends, mask):
-        if on and runs and a <= runs[-1][1]:
-            runs[-1][1] = max(z, runs[-1][1])
-        elif on:
-            runs.append([a, z])
-    return [unescape(formatted[a:z]) for a, z in runs]
+    on = np.flatnonzero(mask)
+    if not len(on):
+        return []
+    begins, reach = starts[on], np.maximum.accumulate(ends[on])
+    apart = np.flatnonzero(begins[1:] > reach[:-1])
+    first, last = np.append(0, apart + 1), np.append(apart, len(on) - 1)
+    return [unescape(formatted[a:z]) for a, z in zip(begins[first].tolist(), reach[last].tolist())]
+
+
+def _list_column(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(r) for r in rows])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows)))
+
+
+def _list_rows(column: pa.ListArray) -> list[np.ndarray]:
+    ends, values = column.offsets.to_numpy().tolist(), column.values.to_numpy(zero_copy_only=False)
+    return [values[a:z] for a, z in zip(ends[:-1], ends[1:])]
 
 
 _TOKENIZERS: dict[int, object] = {}
@@ -116,17 +127,16 @@ def format_conversations(rows: DataFrame, tokenizer_file: str | None = None) ->
             for at in range(0, batch.num_rows, 500):
                 b = batch.slice(at, 500)
                 texts, spans = zip(*(render([(t["role"], t["text"]) for t in c]) for c in b.column(1).to_pylist()))
-                columns: list[list] = [[], [], [], []]
+                columns: list[list[np.ndarray]] = [[], [], [], []]
                 for text, turns in zip(texts, spans):
                     encoding = tokenizer.encode(text, add_special_tokens=False)
-                    offsets = np.array(encoding.offsets, np.int64).reshape(-1, 2)
-                    mask = token_mask(offsets[:, 0], offsets[:, 1], turns)
-                    for column, values in zip(columns, (encoding.ids, offsets[:, 0], offsets[:, 1], mask)):
-                        column.append(values)
-                ids, starts, ends, masks = columns
-                ints = pa.list_(pa.int32())
+                    offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2)
+                    starts, ends = offsets[:, 0], offsets[:, 1]
+                    values = np.array(encoding.ids, np.int32), starts, ends, token_mask(starts, ends, turns)
+                    for column, value in zip(columns, values):
+                        column.append(value)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0), pa.array(texts, pa.string()), pa.array(ids, ints), pa.array([x.astype(np.int32) for x in starts], ints), pa.array([x.astype(np.int32) for x in ends], ints), pa.array(masks, pa.list_(pa.bool_()))],
+                    [b.column(0), pa.array(texts, pa.string()), *map(_list_column, columns)],
                     names=["conv_id", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"],
                 )
 
@@ -139,9 +149,9 @@ def read_formatted(formatted: DataFrame) -> DataFrame:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for b in batches:
-            texts, starts, ends, masks = (b.column(i).to_pylist() for i in range(1, 5))
+            texts = b.column(1).to_pylist()
             turns = [[{"role": r, "text": t} for r, t in read_turns(text)] for text in texts]
-            learned = list(map(masked_texts, texts, starts, ends, masks))
+            learned = list(map(masked_texts, texts, *(_list_rows(b.column(i)) for i in (2, 3, 4))))
             yield pa.record_batch({"conv_id": b.column(0), "formatted_chars": pa.array(map(len, texts), pa.int64()), "turns": pa.array(turns, turn), "learned": pa.array(learned, pa.list_(pa.string()))})
 
     rows = formatted.select("conv_id", "formatted", "token_starts", "token_ends", "loss_mask")
