@@ -25,6 +25,7 @@ WORDS = regex.compile(
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SLICE_CHARS = 1_000_000
 NO_MERGE = (1 << 62, -1)
+LONG_WORD = 24
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -94,11 +95,65 @@ class ByteBpe:
                 pairs[i] = get((ids[i], ids[i + 1]), NO_MERGE)
         return ids
 
-    def encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for word in WORDS.findall(piece):
-            ids += self.merge_word(word.encode())
-        return np.array(ids, "<i4").tobytes()
+    @cached_property
+    def merge_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted keys of all pairs, each pair's rank, and the merged token of each rank."""
+        size = len(self.token_bytes)
+        rows = np.array([(a * size + b, rank, token) for (a, b), (rank, token) in self.merges.items()], np.int64).reshape(-1, 3)
+        tokens = np.zeros(rows[:, 1].max(initial=0) + 1, np.int64)
+        tokens[rows[:, 1]] = rows[:, 2]
+        rows = rows[rows[:, 0].argsort()]
+        return rows[:, 0].copy(), rows[:, 1].copy(), tokens
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys, ranks, _ = self.merge_table
+        wanted = left * len(self.token_bytes) + right
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, ranks[at], NO_MERGE[0])
+
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """Each word's packed ids. Words of one length are merged together, a merge per step."""
+        out = [b""] * len(words)
+        by_length: dict[int, list[int]] = {}
+        for i, w in enumerate(words):
+            by_length.setdefault(len(w), []).append(i)
+        for length, places in by_length.items():
+            if length > LONG_WORD or not self.merges:
+                for i in places:
+                    out[i] = np.array(self.merge_word(words[i]), "<i4").tobytes()
+            elif length:
+                data = np.frombuffer(b"".join([words[i] for i in places]), np.uint8).reshape(-1, length)
+                self._merge_equally_long(np.array(self.byte_ids)[data], np.array(places), out)
+        return out
+
+    def _merge_equally_long(self, ids: np.ndarray, places: np.ndarray, out: list[bytes]) -> None:
+        tokens = self.merge_table[2]
+        # The last column stands for the end of the word, where nothing merges.
+        ranks = np.full(ids.shape, NO_MERGE[0])
+        ranks[:, :-1] = self._ranks(ids[:, :-1], ids[:, 1:])
+        while len(places):
+            best = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(best)), best]
+            more = lowest < NO_MERGE[0]
+            packed, width = ids[~more].astype("<i4").tobytes(), 4 * ids.shape[1]
+            for k, i in enumerate(places[~more].tolist()):
+                out[i] = packed[k * width : (k + 1) * width]
+            places, ids, ranks, best, lowest = places[more], ids[more], ranks[more], best[more], lowest[more]
+            rows, columns = np.arange(len(best)), np.arange(ids.shape[1])
+            ids[rows, best] = tokens[lowest]
+            ids = ids[columns != best[:, None] + 1].reshape(len(rows), -1) if len(rows) else ids
+            ranks = ranks[columns != best[:, None]].reshape(len(rows), -1) if len(rows) else ranks
+            for first in (best - 1, best):
+                r = np.flatnonzero((first >= 0) & (first < ids.shape[1] - 1))
+                at = first[r]
+                ranks[r, at] = self._ranks(ids[r, at], ids[r, at + 1])
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's packed ids; a word that several pieces hold is merged once."""
+        split = [WORDS.findall(p) for p in pieces]
+        words = list(set().union(*split))
+        merged = dict(zip(words, self.merge_words([w.encode() for w in words])))
+        return [b"".join([merged[w] for w in own]) for own in split]
 
 
 class PieceEncoder:

@@ -184,7 +184,8 @@ def _encoder(name: str, content: bytes) -> PieceEncoder:
 
         def resolve(pieces: list[str]) -> list[bytes]:
             found = words.find([p.encode() for p in pieces])
-            return [bpe.encode_piece(p) if ids is None else ids for p, ids in zip(pieces, found)]
+            merged = iter(bpe.encode_pieces([p for p, ids in zip(pieces, found) if ids is None]))
+            return [next(merged) if ids is None else ids for ids in found]
 
         _ENCODERS.clear()
         _ENCODERS[name] = PieceEncoder(resolve, bpe.special)
@@ -207,7 +208,8 @@ def encode_documents(
     spark = docs.sparkSession
     content = read_vocabulary(tokenizer_file)
     bpe = ByteBpe(content)
-    lexicon = {w.encode(): bpe.encode_piece(w) for w in frequent_words(docs, text_col, lexicon_words)}
+    words = frequent_words(docs, text_col, lexicon_words)
+    lexicon = dict(zip([w.encode() for w in words], bpe.encode_pieces(words)))
     name = f"words-{uuid.uuid4().hex}.bin"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     Transducer.write(build_transducer(lexicon), path)

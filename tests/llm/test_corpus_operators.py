@@ -51,6 +51,14 @@ def test_ids_equal_the_tokenizers_library_and_decode_to_the_text(odd, empty, tok
     assert word_transducer.encode_documents(empty).count() == 0
 
 
+def test_words_merged_together_equal_words_merged_singly():
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_vocabulary())
+    rng = np.random.default_rng(2)
+    words = [bytes(rng.choice(list(b" aeinrst\xc3\xa9"), n).tolist()) for n in range(byte_bpe.LONG_WORD + 3) for _ in range(40)]
+    assert bpe.merge_words(words) == [np.array(bpe.merge_word(w), "<i4").tobytes() for w in words]
+    assert bpe.merge_words([]) == []
+
+
 def test_token_files_hold_documents_in_order(spark, odd, tokenizer, scratch):
     token_orc.write_token_files(odd, f"{scratch}/tokens")
     rows = sorted(token_orc.read_token_index(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
