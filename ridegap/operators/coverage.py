@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegap.functions.projection import NY_LONG_ISLAND_FT, LambertConformalConic
 from ridegap.operators.demand import HUB_ZONE
-from ridegap.operators.spatial import ZoneIndex, points_in_zones, segments_touching_zones
+from ridegap.operators.spatial import ZoneIndex, paths_touching_zones, points_in_zones
 
 STATION_TYPE = "1"
 
@@ -58,8 +58,7 @@ def stop_zone_assignment(stops: DataFrame, index: ZoneIndex) -> DataFrame:
 
 def shape_zone_hits(segments: DataFrame, index: ZoneIndex) -> DataFrame:
     """``(feed, shape_id, location_id)``: zones a shape's line touches or crosses."""
-    hits = segments_touching_zones(segments, index, ["feed", "shape_id", "seg_no"])
-    return hits.select("feed", "shape_id", "location_id").distinct()
+    return paths_touching_zones(segments, index, ["feed", "shape_id"])
 
 
 def owned(hits: DataFrame, owners: DataFrame) -> DataFrame:
@@ -67,40 +66,6 @@ def owned(hits: DataFrame, owners: DataFrame) -> DataFrame:
     return hits.join(owners.where(F.col("route_id").isNotNull()), on=["feed", "shape_id"], how="inner")
 
 
-def hub_routes(segments: DataFrame, owners: DataFrame, index: ZoneIndex, hub_id: int = HUB_ZONE) -> DataFrame:
-    """Distinct routes owning at least one shape line that touches the hub zone."""
-    hub = index.restrict(F.col("location_id") == F.lit(hub_id))
-    hits = shape_zone_hits(segments, hub)
-    return owned(hits, owners).select("feed", "route_id").distinct()
-
-
-def route_zone_coverage(
-    segments: DataFrame, owners: DataFrame, zones: DataFrame, index: ZoneIndex, routes: DataFrame
-) -> DataFrame:
-    """Zones touched by any shape line of the given routes, named from the boundary layer.
-
-    Only the routes' own shapes are joined against the zones (a semi-join reduction
-    before the spatial join).
-    """
-    route_shapes = owners.join(routes.select("feed", "route_id"), on=["feed", "route_id"], how="left_semi")
-    segs = segments.join(route_shapes.select("feed", "shape_id"), on=["feed", "shape_id"], how="left_semi")
-    hits = owned(shape_zone_hits(segs, index), route_shapes)
-    names = zones.select("location_id", "zone", "borough")
-    return (
-        hits.select("feed", "route_id", "location_id")
-        .distinct()
-        .join(names, on="location_id", how="inner")
-        .select("feed", "route_id", "location_id", "zone", "borough")
-    )
-
-
-def route_zone_pairs(segments: DataFrame, owners: DataFrame, index: ZoneIndex) -> DataFrame:
-    """``(feed, route_id, location_id)`` for every route and every zone its lines touch."""
-    return owned(shape_zone_hits(segments, index), owners).select(
-        "feed", "route_id", "location_id"
-    ).distinct()
-
-
 def route_pairs_from_hits(shape_hits: DataFrame, owners: DataFrame) -> DataFrame:
     """``(feed, route_id, location_id)`` from shape-zone hits and shape owners."""
     return owned(shape_hits, owners).select("feed", "route_id", "location_id").distinct()
@@ -127,15 +92,13 @@ def route_stop_coverage(
     """Zones in which each given route has at least one scheduled stop, with the number
     of its distinct stops there.
 
-    Stop times are first reduced to distinct ``(feed, trip_id, stop_id)``, then to
-    distinct route stops, before meeting the (small) stop-zone table, so the large
-    timetable is aggregated partially and never joined row by row to zones.
+    Stop times first meet the given routes' trips, which leaves few of them, and are then
+    reduced to distinct route stops before they meet the (small) stop-zone table.
     """
-    trip_stops = stop_times.select("feed", "trip_id", "stop_id").distinct()
     route_trips = trips.select("feed", "trip_id", "route_id").join(
         routes.select("feed", "route_id"), on=["feed", "route_id"], how="left_semi"
     )
-    route_stops = trip_stops.join(route_trips, on=["feed", "trip_id"], how="inner").select(
+    route_stops = stop_times.select("feed", "trip_id", "stop_id").join(route_trips, on=["feed", "trip_id"], how="inner").select(
         "feed", "route_id", "stop_id"
     ).distinct()
     located = route_stops.join(

@@ -158,10 +158,23 @@ def zone_demand(
 ) -> DataFrame:
     """Hub destination demand after validity and per-service outlier trimming.
 
+    See ``demand_of_valid_trips`` for the other arguments.
+    """
+    return demand_of_valid_trips(valid_hub_trips(trips, hub_id), lookup, outlier_pct, exact, bounds)
+
+
+def demand_of_valid_trips(
+    valid: DataFrame,
+    lookup: DataFrame,
+    outlier_pct: float = DEFAULT_OUTLIER_PCT,
+    exact: bool = True,
+    bounds: DataFrame | None = None,
+) -> DataFrame:
+    """Labelled destination demand of trips that ``valid_hub_trips`` kept.
+
     ``outlier_pct=0`` trims nothing. ``bounds`` may pass in precomputed (for example
     materialized) per-service bounds of these trips.
     """
-    valid = valid_hub_trips(trips, hub_id)
     kept = valid
     if outlier_pct > 0:
         if bounds is None:

@@ -39,11 +39,12 @@ def first_departures(stop_times: DataFrame) -> DataFrame:
     return firsts.select("feed", "trip_id", dep.alias("departure_time"), service_hour(dep).cast("int").alias("hour"))
 
 
-def trip_departure_hours(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Trips that have stop times, with route, direction, service and first hour."""
+def trip_departures(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Trips that have stop times, with route, direction, service, first hour and the text
+    of the first departure."""
     firsts = first_departures(stop_times)
     return trips.join(firsts, on=["feed", "trip_id"], how="inner").select(
-        "feed", "trip_id", "route_id", "direction_id", "service_id", "hour"
+        "feed", "trip_id", "route_id", "direction_id", "service_id", "hour", "departure_time"
     )
 
 
@@ -65,7 +66,7 @@ def weekday_trips(departures: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         flagged.join(any_monday, on=keys, how="inner")
         .where(F.col("_monday") | ~F.col("_any_monday"))
-        .select("feed", "trip_id", "route_id", "direction_id", "service_id", "hour")
+        .select(*departures.columns)
     )
 
 
@@ -139,7 +140,7 @@ def representative_headways(periods: DataFrame) -> DataFrame:
     )
 
 
-def service_span(weekday: DataFrame, firsts: DataFrame) -> DataFrame:
+def service_span(weekday: DataFrame) -> DataFrame:
     """First and last scheduled departure and the hours between them, per route and
     direction, over the trips kept by ``weekday_trips``.
 
@@ -147,9 +148,8 @@ def service_span(weekday: DataFrame, firsts: DataFrame) -> DataFrame:
     count as late, not early. Trips whose first departure has no readable time are
     left out; ties pick the smallest text.
     """
-    timed = weekday.join(firsts.select("feed", "trip_id", "departure_time"), on=["feed", "trip_id"], how="inner")
     mins = service_minutes(F.col("departure_time"))
-    timed = timed.select("feed", "route_id", "direction_id", "departure_time", mins.alias("_m")).where(
+    timed = weekday.select("feed", "route_id", "direction_id", "departure_time", mins.alias("_m")).where(
         F.col("_m").isNotNull()
     )
     per = timed.groupBy("feed", "route_id", "direction_id").agg(

@@ -9,7 +9,8 @@ Both joins here turn geometry into equality keys first:
   are exactly the edges a horizontal ray from the point can cross, so the even-odd
   count is exact, and an on-edge test on the same rows excludes boundary points.
 * **Segment touches zone** (closed intersection). A segment touches a polygon area
-  iff it meets a ring edge, or (meeting none) its first endpoint is strictly inside.
+  iff it meets a ring edge, or (meeting none) its first endpoint is strictly inside; the
+  same holds for a whole path of connected segments.
   Segments meet edges on shared grid cells of their bounding boxes; the endpoint test
   reuses the point join.
 
@@ -23,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap.functions.geometry import (
@@ -165,6 +166,31 @@ def segments_touching_zones(segments: DataFrame, index: ZoneIndex, keys: list[st
     interiors removed) shares at least one point with the closed segment
     ``(x1, y1)-(x2, y2)``. ``keys`` identify a segment.
 
+    Tests every segment's first end; for connected segments use ``paths_touching_zones``.
+    """
+    starts = segments.select(*keys, F.col("x1").alias("_sx"), F.col("y1").alias("_sy"))
+    inside = points_in_zones(starts, index, keys, x="_sx", y="_sy")
+    return _meeting_edges(segments, index, keys).unionByName(inside).distinct()
+
+
+def paths_touching_zones(segments: DataFrame, index: ZoneIndex, keys: list[str]) -> DataFrame:
+    """``(keys..., location_id)`` for every zone that a path shares a point with.
+
+    ``keys`` identify a path, ``seg_no`` numbers its segments. A path that meets none of a
+    zone's edges lies wholly inside or wholly outside, so one vertex decides. Where a vertex
+    without position interrupts the path, each connected run counts as a path of its own.
+    """
+    w = Window.partitionBy(*keys).orderBy("seg_no")
+    before = F.when(F.lag("x1").over(w).isNotNull(), F.lag("seg_no").over(w))
+    runs = segments.select(*keys, "seg_no", "x1", "y1", before.alias("_before"))
+    starts = runs.where(~F.col("_before").eqNullSafe(F.col("seg_no") - 1))
+    inside = points_in_zones(starts, index, [*keys, "seg_no"], x="x1", y="y1").drop("seg_no")
+    return _meeting_edges(segments, index, keys).unionByName(inside).distinct()
+
+
+def _meeting_edges(segments: DataFrame, index: ZoneIndex, keys: list[str]) -> DataFrame:
+    """``(keys..., location_id)``, with repeats, for segments that meet a zone's edge.
+
     Cells are listed only within the extent of the zones' edges, so a stray vertex far
     away adds no more cells than the zone layer has.
     """
@@ -187,11 +213,8 @@ def segments_touching_zones(segments: DataFrame, index: ZoneIndex, keys: list[st
         ),
     )
     a = [F.col(n) for n in ("_ax", "_ay", "_bx", "_by", "_cx", "_cy", "_dx", "_dy")]
-    crossing = (
+    return (
         seg_cells.join(index.side(index.edge_cells), on=["cx", "cy"], how="inner")
         .where(segments_intersect(*a))
         .select(*keys, "location_id")
     )
-    starts = seg.select(*keys, F.col("x1").alias("_sx"), F.col("y1").alias("_sy"))
-    inside = points_in_zones(starts, index, keys, x="_sx", y="_sy")
-    return crossing.unionByName(inside).distinct()

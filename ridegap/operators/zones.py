@@ -76,19 +76,39 @@ def project_parts(parts_ll: Column, proj: LambertConformalConic) -> Column:
     )
 
 
+def in_degrees(parts: Column) -> Column:
+    """False when every vertex lies beyond any longitude or latitude, so that the
+    coordinates must be projected already."""
+    return F.exists(F.flatten(F.flatten(parts)), lambda pt: (F.abs(pt[0]) <= 180) & (F.abs(pt[1]) <= 90))
+
+
+def as_points(parts: Column) -> Column:
+    """Every vertex ``[x, y]`` as ``struct(x, y)``, unchanged."""
+    return F.transform(
+        parts,
+        lambda poly: F.transform(
+            poly, lambda ring: F.transform(ring, lambda pt: F.struct(pt[0].alias("x"), pt[1].alias("y")))
+        ),
+    )
+
+
 def zone_boundaries(features: DataFrame, proj: LambertConformalConic = NY_LONG_ISLAND_FT) -> DataFrame:
     """One row per zone id with all its polygons projected, names from its lowest feature.
 
     Polygons are ordered by feature id then part order; rings and vertices keep file
     order. Grouping is per zone id, so each group holds one zone's features only.
+    Features already in ``proj``'s coordinates (see ``in_degrees``) are taken as they are.
     """
     parsed = parse_features(features).where(F.col("reason").isNull())
+    parts = F.col("parts_ll")
     projected = parsed.select(
         "feature_id",
         "location_id",
         "zone",
         "borough",
-        project_parts(F.col("parts_ll"), proj).alias("parts"),
+        F.when(F.coalesce(in_degrees(parts), F.lit(True)), project_parts(parts, proj))
+        .otherwise(as_points(parts))
+        .alias("parts"),
     )
     grouped = projected.groupBy("location_id").agg(
         F.min_by(F.struct("zone", "borough"), F.col("feature_id")).alias("names"),

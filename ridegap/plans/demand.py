@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridegap.operators import demand as D
 from ridegap.plans.model import Model
+from ridegap.session import materialize
 from ridegap.sources import DataDir
 
 
@@ -22,8 +23,7 @@ def valid_hub_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact per-service 1% / 99% bounds of distance and fare among valid hub trips."""
-    valid = D.valid_hub_trips(DataDir(spark, data_dir).trips())
-    return D.outlier_bounds(valid, pct=1.0, exact=True)
+    return Model(spark, data_dir).bounds
 
 
 def quantile_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +33,20 @@ def quantile_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_hub_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Model(spark, data_dir)
-    return D.trim_outliers(D.valid_hub_trips(m.trips), m.bounds)
+    valid = materialize(D.valid_hub_trips(DataDir(spark, data_dir).trips()))
+    return D.trim_outliers(valid, D.outlier_bounds(valid))
 
 
-def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trimmed hub destination demand, ordered by trips descending then zone id."""
-    return Model(spark, data_dir).demand.orderBy(F.col("trip_count").desc(), F.col("do_location_id"))
+def zone_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Trimmed hub destination demand, ordered by trips descending then zone id.
+
+    ``options`` are those of ``Model``: the hub and the outlier percentage.
+    """
+    return Model(spark, data_dir, **options).demand.orderBy(F.col("trip_count").desc(), F.col("do_location_id"))
 
 
 def zone_demand_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    dd = DataDir(spark, data_dir)
-    return D.zone_demand_untrimmed(dd.trips(), dd.lookup())
+    return Model(spark, data_dir, outlier_pct=0).demand
 
 
 def zone_demand_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The shared building blocks of the coverage analyses over one input folder.
 
-``Model`` names each intermediate result once (lazily, as a DataFrame) so that every
-analysis composes the same definitions: zone boundaries, route segments and owners,
-hub routes, station coverage, zone demand. Nothing is computed until an action runs.
+``Model`` names each intermediate result once, as a DataFrame, so that every analysis
+composes the same definitions: zone boundaries, route segments and owners, hub routes,
+station coverage, zone demand. Tables that several steps read are written to the
+checkpoint folder when they are first used, so naming an analysis may run jobs.
 """
 
 from __future__ import annotations
@@ -38,10 +39,20 @@ def _zone_layer(spark: SparkSession, data: DataDir) -> tuple[DataFrame, ZoneInde
 
 
 class Model:
-    def __init__(self, spark: SparkSession, data_dir: str, hub_id: int = D.HUB_ZONE):
+    """``hub_id`` is the zone that trips leave from; ``outlier_pct`` the share of a service's
+    trips, in percent, cut at each end of distance and fare (0 keeps all)."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        hub_id: int = D.HUB_ZONE,
+        outlier_pct: float = D.DEFAULT_OUTLIER_PCT,
+    ):
         self.spark = spark
         self.data = DataDir(spark, data_dir)
         self.hub_id = hub_id
+        self.outlier_pct = outlier_pct
 
     # Inputs -------------------------------------------------------------------------
     @cached_property
@@ -71,15 +82,23 @@ class Model:
         return Z.zone_centroids(self.zones)
 
     # Demand -------------------------------------------------------------------------
+    @cached_property
+    def hub_trips(self) -> DataFrame:
+        """Valid hub trips with the columns demand needs, materialized: the bounds, totals
+        and medians pass over them several times, over the trip files only once."""
+        valid = D.valid_hub_trips(self.trips, self.hub_id)
+        return materialize(valid.select("service_type", "do_location_id", "trip_distance", "fare_amount"))
+
     @cached_property
     def bounds(self) -> DataFrame:
         """Per-service outlier bounds of valid hub trips, materialized: one row per
         service, read by every consumer instead of recomputing two quantile passes."""
-        return materialize(D.outlier_bounds(D.valid_hub_trips(self.trips, self.hub_id)))
+        return materialize(D.outlier_bounds(self.hub_trips, pct=self.outlier_pct))
 
     @cached_property
     def demand(self) -> DataFrame:
-        return D.zone_demand(self.trips, self.lookup, self.hub_id, bounds=self.bounds)
+        bounds = self.bounds if self.outlier_pct > 0 else None
+        return D.demand_of_valid_trips(self.hub_trips, self.lookup, self.outlier_pct, bounds=bounds)
 
     @cached_property
     def od_bounds(self) -> DataFrame:
@@ -146,10 +165,10 @@ class Model:
     # Timetables ---------------------------------------------------------------------
     @cached_property
     def departures(self) -> DataFrame:
-        """Trips with their first departure hour, one row per trip, materialized: the
-        Monday filter reads it twice (per-route flag and the trips kept), and the stop
+        """Trips with their first departure and its hour, one row per trip, materialized:
+        the Monday filter reads it twice (per-route flag and the trips kept), and the stop
         times behind it are the largest timetable table."""
-        return materialize(H.trip_departure_hours(self.gtfs("trips"), self.gtfs("stop_times")))
+        return materialize(H.trip_departures(self.gtfs("trips"), self.gtfs("stop_times")))
 
     @cached_property
     def weekday(self) -> DataFrame:

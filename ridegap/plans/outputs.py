@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ridegap.operators import zones as Z
 from ridegap.plans import demand, gaps, quality, transit
@@ -14,21 +15,21 @@ def write_unified_trips(spark: SparkSession, data_dir: str, out: str) -> None:
     sinks.write_table(demand.trips_unify(spark, data_dir), out)
 
 
-def write_zone_demand(spark: SparkSession, data_dir: str, out: str) -> None:
+def write_zone_demand(spark: SparkSession, data_dir: str, out: str, **options) -> None:
     """One headered CSV, ordered by trips descending then zone id."""
-    sinks.write_csv(demand.zone_demand(spark, data_dir), out)
+    sinks.write_csv(demand.zone_demand(spark, data_dir, **options), out, [F.desc("trip_count"), "do_location_id"])
 
 
 def write_station_coverage(spark: SparkSession, data_dir: str, out: str) -> None:
     """One headered CSV of every lookup zone, ordered by zone id."""
-    sinks.write_csv(transit.station_coverage(spark, data_dir), out)
+    sinks.write_csv(transit.station_coverage(spark, data_dir), out, ["location_id"])
 
 
 def write_zone_boundaries(spark: SparkSession, data_dir: str, out: str) -> None:
     """The projected boundary table plus the features left out and why."""
     features = DataDir(spark, data_dir).zone_features()
     sinks.write_table(Z.zone_boundaries(features), f"{out.rstrip('/')}/zones")
-    sinks.write_csv(Z.quarantine(features).orderBy("feature_id"), f"{out.rstrip('/')}/quarantine")
+    sinks.write_csv(Z.quarantine(features), f"{out.rstrip('/')}/quarantine", ["feature_id"])
 
 
 def write_od_gap_flows(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -36,7 +37,8 @@ def write_od_gap_flows(spark: SparkSession, data_dir: str, out: str) -> None:
 
     At most one row per ordered pair of zones, so a single ordered part is written.
     """
-    sinks.write_csv(gaps.od_gap_flows(spark, data_dir), out)
+    order = [F.desc("trip_count"), "pu_location_id", "do_location_id"]
+    sinks.write_csv(gaps.od_gap_flows(spark, data_dir), out, order)
 
 
 JOBS = {
@@ -52,4 +54,7 @@ JOBS = {
     "gtfs_tables": quality.write_gtfs_ingest,
 }
 
-__all__ = ["JOBS"]
+# Jobs around one hub, which take the options of ``Model``.
+HUB_JOBS = {"zone_demand", "route_coverage", "transit_gap_report", "bus_gap_report", "zone_map_layer"}
+
+__all__ = ["HUB_JOBS", "JOBS"]

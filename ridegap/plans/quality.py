@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegap.operators import quality as Q
 from ridegap.schemas import GTFS_TABLES
 from ridegap.sources import DataDir
-from ridegap.sources.gtfs import write_gtfs_tables
+from ridegap.sources.files import path_exists
+from ridegap.sources.gtfs import read_gtfs_feed_folders, write_gtfs_tables
+from ridegap.sources.trips import MissingInputError
 
 
 def gtfs_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -20,8 +22,18 @@ def gtfs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.table_row_counts(gtfs_tables(spark, data_dir))
 
 
-def write_gtfs_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    write_gtfs_tables(gtfs_tables(spark, data_dir), out_dir)
+def write_gtfs_ingest(
+    spark: SparkSession, data_dir: str | None, out_dir: str, feed_dirs: list[str] | None = None
+) -> None:
+    """Timetable tables as Parquet, from raw feed folders if given, else from ``data_dir``."""
+    for feed_dir in feed_dirs or []:
+        if not path_exists(spark, feed_dir):
+            raise MissingInputError(f"feed folder not found: {feed_dir!r}")
+    if feed_dirs:
+        tables = {t: read_gtfs_feed_folders(spark, feed_dirs, t) for t in GTFS_TABLES}
+    else:
+        tables = gtfs_tables(spark, data_dir)
+    write_gtfs_tables(tables, out_dir)
 
 
 def gtfs_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,4 +39,4 @@ def zone_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "zone_demand_stream", str(yellow), str(hail))
     q = S.start_zone_demand(S.stream_trips(spark, yellow, hail), dd.lookup(), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return S.read_zone_demand(spark, f"{base}/table")

@@ -1,4 +1,7 @@
-"""Zone boundary, route path, station and timetable analyses."""
+"""Zone boundary, route path, station and timetable analyses.
+
+``options`` are those of ``Model``; routes are those that touch its hub zone.
+"""
 
 from __future__ import annotations
 
@@ -44,16 +47,16 @@ def shape_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model(spark, data_dir).owners
 
 
-def hub_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).hub_routes
+def hub_routes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return Model(spark, data_dir, **options).hub_routes
 
 
-def route_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).route_zones
+def route_zone_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return Model(spark, data_dir, **options).route_zones
 
 
-def routes_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).routes_per_zone
+def routes_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return Model(spark, data_dir, **options).routes_per_zone
 
 
 def subway_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +76,10 @@ def stop_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.stop_zone_assignment(m.gtfs("stops"), m.zone_index)
 
 
-def route_stop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_stop_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Zones where each hub route actually stops (compare with the path-based coverage,
     which also counts zones a route only passes through)."""
-    m = Model(spark, data_dir)
+    m = Model(spark, data_dir, **options)
     stop_zones = C.stop_zone_assignment(m.gtfs("stops"), m.zone_index)
     return C.route_stop_coverage(m.gtfs("stop_times"), m.gtfs("trips"), stop_zones, m.hub_routes)
 
@@ -86,11 +89,11 @@ def first_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_departure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).departures
+    return Model(spark, data_dir).departures.drop("departure_time")
 
 
 def weekday_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).weekday
+    return Model(spark, data_dir).weekday.drop("departure_time")
 
 
 def hourly_headways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,21 +110,19 @@ def representative_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last Monday-service departure per route and direction, and the span."""
-    m = Model(spark, data_dir)
-    return H.service_span(m.weekday, H.first_departures(m.gtfs("stop_times")))
+    return H.service_span(Model(spark, data_dir).weekday)
 
 
 def route_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model(spark, data_dir).descriptions
 
 
-def route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Model(spark, data_dir)
+def route_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    m = Model(spark, data_dir, **options)
     return C.route_coverage(m.hub_routes, m.descriptions, m.route_zones, m.representative)
 
 
 
-
 # Reference SQL (DuckDB dialect) over the raw timetable tables.
 LEADING_HOUR_SQL = "TRY_CAST(trim(split_part({t}, ':', 1)) AS INTEGER)"
 SEQUENCE_SQL = "TRY_CAST(trim(stop_sequence) AS INTEGER)"

@@ -7,9 +7,11 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from ridegap.sources.files import delete_folder
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Bumped whenever the layout of saved job state changes, so old state is never resumed.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def local_session(cores: int = 8, app: str = "ridegap") -> SparkSession:
@@ -49,7 +51,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder for job state"
             )
-        root = _PRIVATE_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="ridegap-ckpt-"))
+        if id(sc) not in _PRIVATE_ROOTS:
+            _PRIVATE_ROOTS[id(sc)] = tempfile.mkdtemp(prefix="ridegap-ckpt-")
+        root = _PRIVATE_ROOTS[id(sc)]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
@@ -75,3 +79,14 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_materialized(spark: SparkSession) -> None:
+    """Delete what ``materialize`` wrote in this run; call it once results are written.
+
+    Spark keeps each application's checkpoints in a new folder of their own inside the
+    shared one. Only that folder goes; streaming state stays, so streams can resume.
+    """
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        delete_folder(spark, folder)

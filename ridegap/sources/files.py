@@ -7,12 +7,17 @@ from pyspark.sql import SparkSession
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` (a file, folder or glob) matches anything."""
+    return bool(matching_paths(spark, path))
+
+
+def matching_paths(spark: SparkSession, path: str) -> list[str]:
+    """Everything that ``path`` (a file, folder or glob) matches."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(conf)
     matches = fs.globStatus(hpath)
-    return matches is not None and len(matches) > 0
+    return [status.getPath().toString() for status in matches or []]
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -31,6 +36,13 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(conf).mkdirs(hpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all in it; only for folders the caller made itself."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def content_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """``(latest modification time, total bytes)`` of everything under ``path``.
 

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Headered CSV; ``single_file`` (for zone-sized results) writes one ordered part.
+def write_csv(df: DataFrame, path: str, order_by: list[F.Column | str] | None = None) -> None:
+    """One headered CSV file (for zone-sized results), in the given order if any.
 
-    The single part keeps the frame's order: a global sort feeds one writer task.
+    The task that writes the file sorts it: Spark doesn't promise to keep the order of a
+    sorted frame when it merges partitions.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     out.write.mode("overwrite").option("header", True).csv(path)
 
 

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegap.sources import gtfs, lookup, trips, zones
+from ridegap.sources.files import path_exists
 
 
 @dataclass(frozen=True)
 class DataDir:
     """Input tables stored as ``<root>/<name>.parquet`` (a file or a folder of files).
 
-    The trip tables are ``yellow_trips`` and ``hail_trips``; the zone tables
+    The trip tables are ``yellow_trips`` and ``hail_trips``, or monthly files under their
+    published names (``yellow_tripdata_*``, ``fhvhv_tripdata_*``); the zone tables
     ``zone_lookup`` and ``zone_shapes``; timetables ``gtfs_<table>`` with a ``feed`` column.
     """
 
@@ -24,10 +26,16 @@ class DataDir:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def yellow_path(self) -> str:
-        return self.path("yellow_trips")
+        return self._trips_path("yellow_trips", "yellow_tripdata_*")
 
     def hail_path(self) -> str:
-        return self.path("hail_trips")
+        return self._trips_path("hail_trips", "fhvhv_tripdata_*")
+
+    def _trips_path(self, table: str, monthly: str) -> str:
+        path = self.path(table)
+        if not path_exists(self.spark, path) and path_exists(self.spark, self.path(monthly)):
+            return self.path(monthly)
+        return path
 
     def trips(self) -> DataFrame:
         """Both trip layouts unified into the seven-column trip fact."""

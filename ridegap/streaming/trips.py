@@ -9,13 +9,15 @@ make every input row count exactly once across restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegap.operators import demand as D
 from ridegap.schemas import HAIL_TRIP_SCHEMA, YELLOW_TRIP_SCHEMA
-from ridegap.sources.files import is_directory, make_dirs, path_exists
+from ridegap.sources.files import delete_folder, is_directory, make_dirs, matching_paths, path_exists
 from ridegap.sources.trips import MissingInputError, normalize_hail, normalize_yellow
 
 MAX_FILES_PER_BATCH = 256
@@ -89,12 +91,17 @@ def start_zone_demand(
 ) -> StreamingQuery:
     """Keep ``table_path`` equal to the current zone demand as trip files arrive.
 
-    Each micro-batch rewrites the whole (zone-sized) result; rewriting is idempotent,
-    so a batch replayed after a failure leaves the same table.
+    Each micro-batch writes the whole (zone-sized) result to a new folder in ``table_path``;
+    ``read_zone_demand`` reads the newest complete one, so readers never meet a partly
+    written table, and a batch replayed after a failure leaves the same rows. The version
+    before the newest stays for readers that have begun; this run's older ones are removed.
+    A new ``checkpoint`` needs a new ``table_path``.
     """
+    spark = trips.sparkSession
+    written: list[str] = []
     names = F.broadcast(lookup.select(F.col("location_id").alias("do_location_id"), "zone", "borough"))
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch.join(names, on="do_location_id", how="left").select(
             "do_location_id",
             "zone",
@@ -106,7 +113,11 @@ def start_zone_demand(
             "total_fare",
             "fare_median",
         )
-        out.coalesce(1).write.mode("overwrite").parquet(table_path)
+        version = f"{table_path.rstrip('/')}/{batch_id:012d}-{uuid.uuid4().hex}"
+        out.coalesce(1).write.parquet(version)
+        written.append(version)
+        if len(written) > 2:
+            delete_folder(spark, written.pop(0))
 
     writer = (
         demand_state(trips, hub_id)
@@ -116,3 +127,11 @@ def start_zone_demand(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_zone_demand(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest complete version of the table that ``start_zone_demand`` keeps."""
+    complete = matching_paths(spark, f"{table_path.rstrip('/')}/*/_SUCCESS")
+    if not complete:
+        raise MissingInputError(f"no zone demand published yet in {table_path!r}")
+    return spark.read.parquet(max(complete).rsplit("/", 1)[0])

@@ -1,10 +1,17 @@
 import json
 import os
+import shutil
 
+import pytest
+from pyspark.sql import functions as F
+
+from ridegap import jobs
+from ridegap.functions.projection import NY_LONG_ISLAND_FT
+from ridegap.operators import demand as D
 from ridegap.operators import zones as Z
 from ridegap.plans import gaps as G
 from ridegap.plans import transit as T
-from ridegap.sources import sinks
+from ridegap.sources import DataDir, sinks
 from ridegap.sources.gtfs import read_gtfs_feed_folders
 from ridegap.sources.lookup import read_zone_lookup
 from ridegap.sources.zones import read_geojson_features
@@ -156,3 +163,59 @@ def test_zone_without_area_keeps_its_row(spark):
     feats = spark.createDataFrame([(1, '{"LocationID": 5}', f'{{"type":"Polygon","coordinates":[{ring}]}}')], "feature_id long, properties string, geometry string")
     zones = Z.zone_boundaries(feats)
     assert zones.count() == Z.zone_centroids(zones).count()
+
+
+def test_boundaries_in_feet_equal_those_in_degrees(spark):
+    ring = [(-73.9, 40.7), (-73.8, 40.7), (-73.8, 40.8), (-73.9, 40.7)]
+    feet = [NY_LONG_ISLAND_FT.project_point(*p) for p in ring]
+
+    def zone(points):
+        geometry = json.dumps({"type": "Polygon", "coordinates": [[list(p) for p in points]]})
+        feats = spark.createDataFrame([(1, '{"LocationID": 5}', geometry)], "feature_id long, properties string, geometry string")
+        (row,) = Z.zone_boundaries(feats).collect()
+        return [c for p in row.polygons[0][0] for c in (p.x, p.y)]
+
+    assert zone(feet) == pytest.approx(zone(ring), abs=1e-6)
+
+
+def test_csv_is_written_in_the_given_order(spark, scratch):
+    df = spark.range(0, 1000, 1, 8).withColumn("k", F.col("id") % 7)
+    sinks.write_csv(df, f"{scratch}/out", [F.desc("k"), "id"])
+    got = [(int(r.k), int(r.id)) for r in spark.read.option("header", True).csv(f"{scratch}/out").collect()]
+    assert got == sorted(got, key=lambda r: (-r[0], r[1])) and len(got) == 1000
+
+
+def test_monthly_trip_files_are_found_by_their_published_names(spark, sf001, scratch):
+    for month in ("01", "02"):
+        shutil.copy(f"{sf001}/yellow_trips.parquet", f"{scratch}/yellow_tripdata_2024-{month}.parquet")
+    once = spark.read.parquet(f"{sf001}/yellow_trips.parquet").count()
+    assert DataDir(spark, scratch).trips().count() == 2 * once
+
+
+def test_job_turns_feed_folders_into_tables(spark, scratch):
+    os.makedirs(f"{scratch}/feed_a")
+    with open(f"{scratch}/feed_a/stops.txt", "w") as f:
+        f.write("stop_id,stop_name,wheelchair_boarding\nS1,Main St,1\n")
+    jobs.main(["gtfs_tables", "--feeds", f"{scratch}/feed_a", "--out", f"{scratch}/tables"])
+    (row,) = DataDir(spark, f"{scratch}/tables").gtfs("stops").collect()
+    assert (row.feed, row.stop_id, row.wheelchair_boarding) == ("feed_a", "S1", "1")
+    assert DataDir(spark, f"{scratch}/tables").gtfs("trips").count() == 0
+
+
+def test_jobs_take_hub_and_outlier_percentage(spark, sf001, scratch):
+    jobs.main(["zone_demand", "--data", sf001, "--out", f"{scratch}/out", "--hub", "138", "--outlier-pct", "2"])
+    got = spark.read.option("header", True).csv(f"{scratch}/out").collect()
+    dd = DataDir(spark, sf001)
+    direct = D.zone_demand(dd.trips(), dd.lookup(), hub_id=138, outlier_pct=2.0).collect()
+    assert {(int(r.do_location_id), int(r.trip_count)) for r in got} == {(r.do_location_id, r.trip_count) for r in direct}
+    with pytest.raises(SystemExit):
+        jobs.main(["station_coverage", "--data", sf001, "--out", f"{scratch}/no", "--hub", "138"])
+
+
+def test_report_jobs_write_all_their_tables(spark, sf001, scratch):
+    for name, ranking in (("transit_gap_report", "transit_gaps"), ("bus_gap_report", "bus_gaps")):
+        jobs.main([name, "--data", sf001, "--out", f"{scratch}/{name}"])
+        assert len(os.listdir(f"{scratch}/{name}")) == 3
+        back = spark.read.option("header", True).csv(f"{scratch}/{name}/{ranking}").collect()
+        direct = getattr(G, ranking)(spark, sf001).collect()
+        assert [(int(r.demand_rank), int(r.do_location_id)) for r in back] == [(r.demand_rank, r.do_location_id) for r in direct]

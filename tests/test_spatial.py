@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ridegap.operators.spatial import build_zone_index, points_in_zones, segments_touching_zones
+from ridegap.operators.spatial import build_zone_index, paths_touching_zones, points_in_zones, segments_touching_zones
 from ridegap.operators.zones import zone_centroids
 from ridegap.plans.model import Model
 from ridegap.schemas import MULTIPOLYGON
@@ -211,3 +211,25 @@ def test_route_stop_coverage_equals_brute_force(spark, sf01):
     exp = {(k[0], k[1], k[2], len(v)) for k, v in stops_by.items()}
     got = {(r.feed, r.route_id, r.location_id, r.stop_count) for r in T.route_stop_coverage(spark, sf01).collect()}
     assert got == exp and got
+
+
+def test_paths_meet_the_zones_that_their_segments_meet(spark, index):
+    paths = {
+        "inside": [(1, 1), (2, 2), (3, 1)],
+        "leaves": [(1, 1), (2, 2), (25, 1), (31, 8)],
+        "hole": [(4.5, 4.5), (5.5, 5.5), (5, 4.5)],
+        "broken": [(-5, -5), (-4, -5), None, (31, 8), (31, 7)],
+        "stray": [(21, 1), (1e9, -1e9)],
+        "outside": [(-5, -5), (-4, -5)],
+    }
+    rows = [
+        (name, i, *(map(float, a) if a else (None, None)), *map(float, b))
+        for name, pts in paths.items()
+        for i, (a, b) in enumerate(zip(pts, pts[1:]), 1)
+        if b
+    ]
+    segs = spark.createDataFrame(rows, "name string, seg_no int, x1 double, y1 double, x2 double, y2 double")
+    got = {tuple(r) for r in paths_touching_zones(segs, index, ["name"]).collect()}
+    assert got == {("inside", 1), ("leaves", 1), ("leaves", 2), ("broken", 2), ("stray", 1)}
+    each = segments_touching_zones(segs, index, ["name", "seg_no"]).select("name", "location_id").distinct()
+    assert got == {tuple(r) for r in each.collect()}

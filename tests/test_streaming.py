@@ -42,7 +42,7 @@ def test_streaming_demand_matches_batch_counts(spark, sf001, scratch):
     _copy(os.path.join(sf001, "hail_trips.parquet"), hail_in, "b.parquet")
     S.start_zone_demand(S.stream_trips(spark, yellow_in, hail_in), lookup, table, ckpt).awaitTermination()
     S.start_zone_demand(S.stream_trips(spark, yellow_in, hail_in), lookup, table, ckpt).awaitTermination()
-    got = {r.do_location_id: r for r in spark.read.parquet(table).collect()}
+    got = {r.do_location_id: r for r in S.read_zone_demand(spark, table).collect()}
     batch = {r.do_location_id: r for r in P.zone_demand_untrimmed(spark, sf001).collect()}
     assert set(got) == set(batch)
     for k, b in batch.items():

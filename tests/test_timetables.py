@@ -125,7 +125,7 @@ def test_service_span_orders_after_midnight_times_last(spark):
         [("f", "a", " 6:15:00"), ("f", "b", "23:50:00"), ("f", "c", "25:05:00"), ("f", "d", "TBD")],
         "feed string, trip_id string, departure_time string",
     )
-    r = H.service_span(weekday, firsts).collect()[0]
+    r = H.service_span(weekday.join(firsts, ["feed", "trip_id"])).collect()[0]
     assert (r.trips, r.first_departure, r.last_departure) == (3, " 6:15:00", "25:05:00")
     assert r.span_hours == pytest.approx((25 * 60 + 5 - 6 * 60 - 15) / 60)
 
