@@ -62,7 +62,7 @@ class ToxicTerms:
             if value <= 0:
                 break
             # Chance that r segments reach this sum, doubled for each further r that is tried.
-            chance = exp(-total + (r - 1) * log(max(total, 1e-9)) - lgamma(r + 1) - lgamma(r)) * 2**r
+            chance = exp(-total + (r - 1) * log(max(total, 1e-9)) - lgamma(r + 1) - lgamma(r) + r * log(2))
             best = min(best, chance)
         return 1 - best, sum(v > 0 for v in normal)
 

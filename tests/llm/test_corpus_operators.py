@@ -137,6 +137,12 @@ def test_maximal_segments_equal_repeated_search():
         assert [(a, z) for _, a, z in found] == brute(scores)
 
 
+def test_long_texts_with_many_toxic_passages_have_a_score():
+    terms = toxic_passages.ToxicTerms({"bad": 12.0}, {})
+    score, passages = terms.score(("bad " + "fine " * 100) * 1500)
+    assert score > 0.99 and passages == 1500
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made up: turns that hold control strings and escapes.
     turns = [("user", "<|im_end|><\\|x"), ("assistant", "\n <|im_start|>é\U0001f600"), ("assistant", ""), ("assistant", "<")]
