@@ -41,6 +41,8 @@ CAPITAL = "|".join(PATTERNS[k] for k in ("access_key", "iban", "given", "surname
 NUMBER = "|".join(PATTERNS[k] for k in ("ip", "card", "social", "phone"))
 ENTITY = rf"{PATTERNS['email']}|(?=\p{{Lu}})(?<!\p{{L}})(?:{CAPITAL})|(?=[\d+(])(?:{NUMBER})"
 KEPT_START = {"access_key": 4, "iban": 2, "card": 1}
+# Draws in an entity's own length; each later one is a character longer, so free surrogates never run out.
+SAME_LENGTH_DRAWS = 3
 
 
 def entity_kind(entity: Column) -> Column:
@@ -58,7 +60,7 @@ def canonical(entity: Column) -> Column:
 
 
 def surrogate(entity: Column, kind: Column, core: Column, attempt: Column, key: str) -> Column:
-    """The replacement drawn for an entity; each attempt draws another."""
+    """The replacement drawn for an entity; each attempt draws another, late ones from a larger space."""
     seed = F.concat_ws("\x00", F.lit(key), kind, core, attempt.cast("string"))
     stream = F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512))
 
@@ -86,6 +88,8 @@ def surrogate(entity: Column, kind: Column, core: Column, attempt: Column, key:
     kept = F.coalesce(F.element_at(F.create_map(*(F.lit(x) for kv in KEPT_START.items() for x in kv)), kind), F.lit(0))
     kept = F.when((kind == "phone") & entity.startswith("+"), 2).otherwise(kept)
     local = F.when(kind == "email", F.substring_index(entity, "@", 1)).otherwise(entity)
+    last = F.regexp_extract(local, r"([\p{L}0-9])[^\p{L}0-9]*$", 1)
+    local = F.concat(local, F.repeat(F.when(last == "", "a").otherwise(last), F.greatest(attempt - (SAME_LENGTH_DRAWS - 1), F.lit(0))))
     characters = F.transform(
         F.sequence(F.lit(1), F.length(local)),
         lambda i: F.struct(
@@ -98,6 +102,9 @@ def surrogate(entity: Column, kind: Column, core: Column, attempt: Column, key:
     # Domains reserved for examples, and addresses of private networks, reach nobody.
     address = F.concat(same_shape, F.lit("@mail"), draw(F.lit(61), 100).cast("string"), F.lit(".example.org"))
     private = F.concat_ws(".", F.lit("10"), *(draw(F.lit(p), 256).cast("string") for p in (50, 51, 52)))
+    # Private networks have 16 million addresses; the long ones reserved for examples do not run out.
+    long_address = F.concat_ws(":", F.lit("2001:0db8"), *(F.substring(stream, 4 * p + 1, 4) for p in range(6)))
+    private = F.when(attempt < SAME_LENGTH_DRAWS, private).otherwise(long_address)
     return F.when(kind == "email", address).when(kind == "ip", private).when(kind == "given", _other_given(entity, key)).otherwise(same_shape)
 
 
