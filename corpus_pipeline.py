@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.llm.chunk_recipes import exact_duplicates
@@ -17,33 +17,39 @@ from ridegap.llm.quality_neighbours import fit_quality, score_quality
 from ridegap.llm.simhash_golay import near_duplicate_groups
 from ridegap.llm.source_mix import mix_sources
 from ridegap.llm.word_transducer import decode_documents, encode_documents
-from ridegap.session import ensure_checkpoint_dir, materialize
+from ridegap.session import ensure_checkpoint_dir
 
 MIN_QUALITY = 0.3
+ROW = "row_key"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the folder's labels, scores as poor."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    scores = score_quality(docs, fit_quality(docs, labels))
-    return _without(docs, scores.where(F.col("score") < MIN_QUALITY))
+    keyed = docs.withColumn(ROW, _content_key())  # equal texts have equal scores
+    poor = score_quality(keyed, fit_quality(docs, labels), id_col=ROW).where(F.col("score") < MIN_QUALITY)
+    return keyed.join(poor.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group with equal text."""
-    return _one_row_each(_without(docs, exact_duplicates(docs).where(~F.col("kept"))))
+    rows = _numbered(spark, docs)
+    groups = exact_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return _first_of_each(rows, groups).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs)
-    return _one_row_each(_without(docs, groups.where(F.col("doc_id") != F.col("component_id"))))
+    rows = _numbered(spark, docs)
+    groups = near_duplicate_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    return _first_of_each(rows, groups).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").distinct()
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    keyed = docs.withColumn(ROW, _content_key())
+    copies = mix_sources(keyed, id_col=ROW).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies").distinct()
+    taken = keyed.join(copies, ROW)
     repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
@@ -53,18 +59,23 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return decode_documents(encode_documents(docs))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _content_key() -> Column:
+    """A key of a document's id, text and source, as different documents may share an id or have none."""
+    return F.xxhash64("doc_id", "text", "source")
 
 
-def _one_row_each(docs: DataFrame) -> DataFrame:
-    """Rows that repeat a document id are reduced to one; usually there are none."""
-    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return docs
-    once = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    again = docs.join(repeated.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
-    return once.where("doc_id IS NOT NULL").union(again.select(*docs.columns).dropDuplicates(["doc_id"]))
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written out so that the numbers stay the same."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus/{uuid.uuid4().hex}/numbered"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest document id of each group; rows without an id come last."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col(f"first.{ROW}").alias(ROW)), ROW, "left_semi")
 
 
 STAGES = [
