@@ -25,6 +25,17 @@ TITLES = ("Mr", "Mrs", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Se
 ALL_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 
+# National and international groupings of phone numbers.
+PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
+    r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?|[08]?[ -]?\(\d{3,5}\)|0\d{1,4})[ /-]?\d{3}[ -]\d{2}[ -]\d{2}",
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\)[ ]?)?\d{1,2}(?:[ .-]\d{2}){3,4}|0\d(?:[ .-]\d{2}){4})",
+    r"(?:(?:\+|00)\d{1,3}[ .-]?(?:\(0\)[ ]?)?\(?\d{1,5}\)?[ ./-]|\(\d{2,5}\)[ ]?|0\d{1,4}[ /-])\d{5,9}(?:-\d{1,4})?",
+    r"\+\d{8,15}",
+)
+# What stands between a word such as "token" and the value in quotes.
+ASSIGNED = r"\w{0,10}[\"']?\s{0,3}[:=]\s{0,3}[\"']"
+
 # Kind -> pattern. Each begins with a cheap test of one character, as most places hold no entity.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -35,22 +46,23 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d.,])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
+    "phone": rf"(?<![\d.])(?:{'|'.join(PHONES)})(?!\d)",
+    "secret": rf"(?<=[\"'])(?:(?<=(?i:token|key){ASSIGNED})(?=[^\"'\s]*\d)|(?<=(?i:secret|password|passwd|pwd){ASSIGNED}))[!-~&&[^\"']]{{8,}}+(?=[\"'])",
 }
 CAPITAL = "|".join(PATTERNS[k] for k in ("access_key", "iban", "given", "surname"))
 NUMBER = "|".join(PATTERNS[k] for k in ("ip", "card", "social", "phone"))
-ENTITY = rf"{PATTERNS['email']}|(?=\p{{Lu}})(?<!\p{{L}})(?:{CAPITAL})|(?=[\d+(])(?:{NUMBER})"
+ENTITY = rf"{PATTERNS['secret']}|{PATTERNS['email']}|(?=\p{{Lu}})(?<!\p{{L}})(?:{CAPITAL})|(?=[\d+(])(?:{NUMBER})"
 KEPT_START = {"access_key": 4, "iban": 2, "card": 1}
 # Draws in an entity's own length; each later one is a character longer, so free surrogates never run out.
 SAME_LENGTH_DRAWS = 3
 
 
 def entity_kind(entity: Column) -> Column:
-    """Which pattern a found entity fits; a capitalised word is a given name or else a surname."""
+    """Which pattern a found entity fits; a capitalised word is a given name or else a surname, the rest secrets."""
     kind = F.when(entity.isin([n for names in GIVEN_NAMES.values() for n in names]), "given")
     for name in ("email", "access_key", "iban", "ip", "card", "social", "phone"):
         kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name)
-    return kind.otherwise("surname")
+    return kind.when(entity.rlike(f"^{SURNAME}$"), "surname").otherwise("secret")
 
 
 def canonical(entity: Column) -> Column:

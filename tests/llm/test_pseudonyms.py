@@ -11,3 +11,19 @@ def replaced(spark, *texts):
 def test_more_short_addresses_than_surrogates_of_their_length(spark):
     got = replaced(spark, " ".join(f"a@site{i}.example" for i in range(3000)))[0].split()
     assert len(set(got)) == 3000 and not any("site" in g for g in got)
+
+
+def test_phone_numbers_in_national_groupings(spark):
+    numbers = ["+49 151 12345678", "(030) 1234567", "06 12 34 56 78", "030/1234567", "+33 6 12 34 56 78", "+7 912 345-67-89", "07700 900123", "+4915112345678", "+1 (212) 555-0100"]
+    for number, text in zip(numbers, replaced(spark, *(f"call {n} now" for n in numbers))):
+        assert number not in text and text.startswith("call ") and text.endswith(" now")
+        assert sum(c.isdigit() for c in text) == sum(c.isdigit() for c in number)
+        assert not set(number.split()[-1:]) & set(text.split())
+
+
+def test_quoted_values_after_words_for_secrets(spark):
+    value = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8"
+    texts = [f'token = "{value}"', f'TOKEN = "{value.upper()}"', f"api_key: '{value}'", f'{{"client_secret": "{value}"}}', 'password="correct-horse"', '"key": "description"']
+    got = replaced(spark, *texts)
+    assert not any(value in g.lower() or "horse" in g for g in got) and got[5] == texts[5]
+    assert got[0].upper() == got[1] and got[0].startswith('token = "') and len(got[0]) == len(texts[0])
