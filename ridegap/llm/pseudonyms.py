@@ -1,6 +1,7 @@
 """Replace personal data by keyed surrogates of the same type, script and format.
 
-Entities are found by pattern. Each distinct one gets a surrogate drawn from a keyed hash of
+Entities are found by pattern; people by a listed given name or a title, and then by each of
+their names alone anywhere in the same document. Each distinct one gets a surrogate drawn from a keyed hash of
 its letters and digits, so every mention of an entity gets the same surrogate in its own
 punctuation and case. Surrogates that equal one another or a real entity are drawn again
 until none does. All work is done by Spark's own functions; distinct entities move, not
@@ -16,14 +17,50 @@ from ridegap.session import materialize
 
 # Given names by gender and script. A name is replaced by another of its own list.
 GIVEN_NAMES = {
-    "female": ("Alice", "Anna", "Charlotte", "Claire", "Elena", "Emma", "Hannah", "Ingrid", "Julia", "Laura", "Lucía", "Maria", "Sophie"),
-    "male": ("Andreas", "Carlos", "David", "Hans", "James", "Jean", "John", "Luis", "Michael", "Paul", "Peter", "Robert", "Thomas"),
-    "female_cyrillic": ("Анна", "Екатерина", "Елена", "Мария", "Наталья", "Ольга", "Татьяна"),
-    "male_cyrillic": ("Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей", "Юрий"),
+    "female": (
+        "Agnes", "Aisha", "Alice", "Alicia", "Amanda", "Amelia", "Amy", "Andrea", "Angela", "Anita", "Anna", "Anne", "Antonia", "Barbara",
+        "Beatrice", "Birgit", "Brigitte", "Camille", "Carla", "Carmen", "Caroline", "Catherine", "Céline", "Charlotte", "Chloé", "Christina",
+        "Christine", "Claire", "Claudia", "Cristina", "Daniela", "Deborah", "Diana", "Elena", "Elizabeth", "Emily", "Emma", "Eva", "Fatima",
+        "Francesca", "Gabriele", "Giulia", "Hannah", "Heike", "Helen", "Helga", "Ingrid", "Isabel", "Isabelle", "Jana", "Jane", "Janet", "Jennifer",
+        "Jessica", "Johanna", "Julia", "Julie", "Karen", "Katharina", "Kathrin", "Kimberly", "Laura", "Lena", "Linda", "Lisa", "Louise", "Lucía",
+        "Lucy", "Manon", "Margaret", "Maria", "María", "Marie", "Marta", "Martina", "Mary", "Melissa", "Michelle", "Monica", "Monika", "Nancy",
+        "Natalie", "Nathalie", "Nicole", "Nina", "Olivia", "Pamela", "Patricia", "Paula", "Petra", "Pilar", "Priya", "Rachel", "Rebecca", "Renate",
+        "Rosa", "Ruth", "Sabine", "Samantha", "Sandra", "Sara", "Sarah", "Silvia", "Simone", "Sofia", "Sophia", "Sophie", "Stefanie", "Stephanie",
+        "Susan", "Susanne", "Sylvie", "Teresa", "Theresa", "Ursula", "Valentina", "Valérie", "Vanessa", "Victoria", "Yasmin",
+    ),
+    "male": (
+        "Abdul", "Adam", "Ahmed", "Alan", "Albert", "Alberto", "Alejandro", "Alexander", "Alexandre", "Ali", "Andreas", "Andrew", "Anthony",
+        "Antoine", "Antonio", "Arthur", "Benjamin", "Bernd", "Brian", "Bruno", "Carlos", "Charles", "Christian", "Christopher", "Daniel", "David",
+        "Dennis", "Diego", "Dieter", "Donald", "Edward", "Eric", "Felix", "Fernando", "Florian", "François", "Frank", "Franz", "Frédéric", "Gary",
+        "George", "Gerald", "Giovanni", "Giuseppe", "Gregory", "Guillaume", "Günter", "Hans", "Hassan", "Heinrich", "Helmut", "Henri", "Henry",
+        "Ibrahim", "Jack", "Jacob", "Jacques", "James", "Jason", "Javier", "Jean", "Jeffrey", "Jens", "Joachim", "Johannes", "John", "Jonathan",
+        "Jorge", "José", "Joseph", "Joshua", "Juan", "Jürgen", "Karl", "Kevin", "Klaus", "Larry", "Lars", "Laurent", "Leon", "Louis", "Luca",
+        "Lucas", "Luis", "Lukas", "Manuel", "Marco", "Marcus", "Mario", "Markus", "Martin", "Matthew", "Matthias", "Max", "Michael", "Michel",
+        "Miguel", "Mohamed", "Mohammed", "Muhammad", "Nicholas", "Nicolas", "Oliver", "Olivier", "Omar", "Pablo", "Pascal", "Patrick", "Paul",
+        "Pedro", "Peter", "Philip", "Philippe", "Pierre", "Rafael", "Rainer", "Ralf", "Raymond", "Richard", "Robert", "Roberto", "Ronald", "Ryan",
+        "Samuel", "Scott", "Sebastian", "Sergio", "Simon", "Stefan", "Stephen", "Steven", "Sven", "Thomas", "Timothy", "Tobias", "Uwe", "Victor",
+        "Vincent", "Walter", "William", "Wolfgang", "Yusuf",
+    ),
+    "female_cyrillic": (
+        "Александра", "Алина", "Анастасия", "Анна", "Вера", "Виктория", "Галина", "Дарья", "Екатерина", "Елена", "Ирина", "Ксения", "Людмила",
+        "Марина", "Мария", "Наталья", "Нина", "Ольга", "Светлана", "Татьяна", "Юлия",
+    ),
+    "male_cyrillic": (
+        "Александр", "Алексей", "Андрей", "Антон", "Борис", "Владимир", "Виктор", "Дмитрий", "Евгений", "Иван", "Игорь", "Константин", "Максим",
+        "Михаил", "Николай", "Олег", "Павел", "Пётр", "Роман", "Сергей", "Юрий",
+    ),
 }
-TITLES = ("Mr", "Mrs", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
+TITLES = (
+    "Mr", "Mrs", "Ms", "Miss", "Mx", "Sir", "Dame", "Dr", "Prof", "Professor", "Herr", "Herrn", "Frau", "Doktor", "Monsieur", "Madame", "Mademoiselle",
+    "Mme", "Mlle", "Señor", "Señora", "Señorita", "Sr", "Sra", "Srta", "Don", "Doña", "Signor", "Signora", "Господин", "Госпожа",
+)
 ALL_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
-SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+SURNAME = r"(?:\p{Lu}\p{Ll}+)+"
+# Names of several words: initials and particles may stand between them, and two may follow the first.
+FULL_SURNAME = rf"(?:\p{{L}}['’])?{SURNAME}(?:-{SURNAME})*"
+BETWEEN = r"(?: (?:\p{Lu}\.?|von|van|der|den|de|del|della|di|da|dos|la|le|zu|bin|ibn|al|el)(?= )){0,3} "
+PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{'|'.join(TITLES)})\.?(?= ))(?: (?:{'|'.join(TITLES)})\.?(?= ))*|(?:{ALL_GIVEN})(?:-{SURNAME})?)(?:{BETWEEN}{FULL_SURNAME}){{1,3}}"
+NAME = rf"(?<!\p{{L}}){SURNAME}(?!\p{{L}})"
 
 # National and international groupings of phone numbers.
 PHONES = (
@@ -41,17 +78,17 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
-    "given": rf"(?<![\p{{L}}])(?:{ALL_GIVEN})(?= {SURNAME})",
-    "surname": rf"(?<=(?<![\p{{L}}])(?:{ALL_GIVEN}|{'|'.join(TITLES)})\.? ){SURNAME}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d.,])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": rf"(?<![\d.])(?:{'|'.join(PHONES)})(?!\d)",
     "secret": rf"(?<=[\"'])(?:(?<=(?i:token|key){ASSIGNED})(?=[^\"'\s]*\d)|(?<=(?i:secret|password|passwd|pwd){ASSIGNED}))[!-~&&[^\"']]{{8,}}+(?=[\"'])",
 }
-CAPITAL = "|".join(PATTERNS[k] for k in ("access_key", "iban", "given", "surname"))
+CAPITAL = "|".join(PATTERNS[k] for k in ("access_key", "iban"))
 NUMBER = "|".join(PATTERNS[k] for k in ("ip", "card", "social", "phone"))
 ENTITY = rf"{PATTERNS['secret']}|{PATTERNS['email']}|(?=\p{{Lu}})(?<!\p{{L}})(?:{CAPITAL})|(?=[\d+(])(?:{NUMBER})"
+# Entities and all words that may be a name found elsewhere in the text.
+MENTION = rf"{ENTITY}|(?=\p{{Lu}})(?<!\p{{L}})\p{{L}}{{2,}}+"
 KEPT_START = {"access_key": 4, "iban": 2, "card": 1}
 # Draws in an entity's own length; each later one is a character longer, so free surrogates never run out.
 SAME_LENGTH_DRAWS = 3
@@ -165,17 +202,31 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    mentions = materialize(rows.select("doc_id", F.explode(F.array_distinct(found)).alias("entity")).distinct())
+    persons = F.array_join(F.regexp_extract_all("text", F.lit(PERSON), F.lit(0)), " ")
+    names = F.array_except(F.regexp_extract_all(persons, F.lit(NAME), F.lit(0)), F.array(*map(F.lit, TITLES)))
+    found = F.array_union(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), names)
+    # The text's hash keeps apart documents that share an id or have none.
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    mentions = materialize(rows.select("doc_id", "hash", F.explode(found).alias("entity")).distinct())
     surrogates = materialize(draw_surrogates(mentions.select("entity").distinct(), key))
     by_document = (
         mentions.join(surrogates, "entity")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "hash")
         .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("chosen"))
-        .withColumnRenamed("doc_id", "id")
+        .withColumnsRenamed({"doc_id": "id", "hash": "id_hash"})
     )
-    joined = rows.join(by_document, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    between = F.split("text", ENTITY, -1)
-    filled = F.zip_with(between, found, lambda t, e: F.concat(t, F.coalesce(F.element_at("chosen", e), F.lit(""))))
-    text = F.when(F.col("chosen").isNull(), F.col("text")).otherwise(F.array_join(filled, ""))
-    return joined.select("doc_id", text.alias("text"), F.coalesce(F.when(F.col("chosen").isNotNull(), F.size(found)), F.lit(0)).alias("entities"))
+    joined = rows.join(by_document, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("id_hash")), "left")
+
+    def replacement(e: Column) -> Column:
+        """A mention's surrogate; names may also stand in capitals. Null for other words."""
+        in_capitals = F.when(e.rlike(r"^\p{Lu}+$"), F.upper(F.element_at("chosen", F.initcap(e))))
+        return F.coalesce(F.element_at("chosen", e), in_capitals)
+
+    mentioned = F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))
+    swaps = F.transform(mentioned, lambda e: F.struct(e.alias("old"), replacement(e).alias("new")))
+    swapped = joined.select("doc_id", "text", F.when(F.col("chosen").isNotNull(), swaps).alias("swaps"))
+    between = F.split("text", MENTION, -1)
+    filled = F.zip_with(between, "swaps", lambda t, s: F.concat(t, F.coalesce(s["new"], s["old"], F.lit(""))))
+    text = F.when(F.col("swaps").isNull(), F.col("text")).otherwise(F.array_join(filled, ""))
+    count = F.size(F.filter("swaps", lambda s: s["new"].isNotNull()))
+    return swapped.select("doc_id", text.alias("text"), F.when(F.col("swaps").isNull(), 0).otherwise(count).alias("entities"))

@@ -27,3 +27,17 @@ def test_quoted_values_after_words_for_secrets(spark):
     got = replaced(spark, *texts)
     assert not any(value in g.lower() or "horse" in g for g in got) and got[5] == texts[5]
     assert got[0].upper() == got[1] and got[0].startswith('token = "') and len(got[0]) == len(texts[0])
+
+
+def test_people_with_titles_initials_and_several_names(spark):
+    people = ["Sarah Khan", "Dr. Khan", "John F. Kennedy", "John Fitzgerald Kennedy", "Prof. Dr. Aylin O'Connor", "Anna-Lena van der Berg", "Peter McDonald"]
+    for person, text in zip(people, replaced(spark, *(f"we met {p}, then left" for p in people))):
+        names = [n for n in person.replace("-", " ").replace("'", " ").split() if len(n) > 3 and n[0].isupper() and n != "Prof."]
+        assert text.startswith("we met ") and text.endswith(", then left") and not any(n in text for n in names)
+
+
+def test_later_mentions_by_one_name_get_the_same_surrogate(spark):
+    got, other = replaced(spark, "Anna Schmidt spoke. Schmidt said: The SCHMIDT family thanks Anna.", "The Schmidt hammer and Anna")
+    first, last = got.split()[:2]
+    assert got == f"{first} {last} spoke. {last} said: The {last.upper()} family thanks {first}." and last != "Schmidt" and first != "Anna"
+    assert other == "The Schmidt hammer and Anna"
