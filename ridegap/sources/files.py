@@ -36,6 +36,17 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(conf).mkdirs(hpath)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file; its folders are created as needed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder and all in it; only for folders the caller made itself."""
     jvm = spark.sparkContext._jvm
