@@ -9,17 +9,16 @@ of the files before, which come from the narrow count column alone.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegap.llm.byte_bpe import PieceEncoder, ids_column, read_vocabulary, slices
+from ridegap.llm.byte_bpe import PieceEncoder, byte_characters, from_words, read_vocabulary, slices
 from ridegap.session import ensure_checkpoint_dir
 
 ORC_OPTIONS = {
@@ -28,41 +27,27 @@ ORC_OPTIONS = {
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
 }
-JOINED_PIECES = 500
-LINES_OF_ONE_WORD = re.compile(r" ?\S+(?:\n\S+)*").fullmatch
+BYTE_CHARACTERS = {byte: c for c, byte in byte_characters().items()}
 
 
-def library_resolver(tokenizer):
-    """Resolve pieces with the tokenizers library, many to a call.
+def library_resolver(tokenizer) -> Callable[[pa.StringArray], pa.ListArray]:
+    """Resolve pieces word by word with the BPE model of the tokenizers library."""
+    tokenize = tokenizer.model.tokenize
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
 
-    Pieces are joined by line feeds: a line feed before a visible character is always a
-    token of its own, so counting them shows where a piece ends. Pieces with other white
-    space inside are encoded singly.
-    """
-    (mark,) = tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def single(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<i4").tobytes()
-
-    def resolve(pieces: list[str]) -> list[bytes]:
-        out: list[bytes] = [b""] * len(pieces)
-        joined = []
-        for i, p in enumerate(pieces):
-            if LINES_OF_ONE_WORD(p):
-                joined.append(i)
-            elif p:
-                out[i] = single(p)
-        runs = [joined[i : i + JOINED_PIECES] for i in range(0, len(joined), JOINED_PIECES)]
-        texts = ["\n".join([pieces[i] for i in run]) for run in runs]
-        for run, encoding in zip(runs, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(encoding.ids, "<i4")
-            marks = np.flatnonzero(ids == mark)
-            last = np.cumsum([1 + pieces[i].count("\n") for i in run])[:-1] - 1
-            at = marks[last].tolist()
-            packed = ids.tobytes()
-            for i, a, b in zip(run, [-1, *at], [*at, len(ids)]):
-                out[i] = packed[4 * a + 4 : 4 * b]
-        return out
+    def encode(words: list[str]) -> pa.ListArray:
+        shown = [w.encode().decode("latin-1").translate(BYTE_CHARACTERS) for w in words]
+        return pa.array([[t.id for t in tokenize(w)] for w in shown], pa.list_(pa.int32()))
+
+    def resolve(pieces: pa.StringArray) -> pa.ListArray:
+        texts = pieces.to_pylist()
+        own = [i for i, p in enumerate(texts) if p in special]
+        if not own:
+            return from_words(texts, encode)
+        place = np.arange(len(texts))
+        place[own] = len(texts) + np.arange(len(own))
+        ids = pa.array([[special[texts[i]]] for i in own], pa.list_(pa.int32()))
+        return pa.concat_arrays([from_words(texts, encode), ids]).take(pa.array(place))
 
     return resolve
 
@@ -77,13 +62,17 @@ def _encoder(content: bytes) -> PieceEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_buffer(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         _ENCODERS[key] = PieceEncoder(library_resolver(tokenizer), special)
     return _ENCODERS[key]
 
 
+def _with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    ends = ids.offsets.to_numpy()
+    values = np.insert(ids.values.to_numpy(), ends[1:], end_id)
+    return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(values, pa.int32()))
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -98,18 +87,16 @@ def write_token_files(
     hold the end id alone; rows with a null id come first; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
-    end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = _encoder(shared.value), 0
         for b in batches:
-            ids = [e + end for run in slices(b.column(1).to_pylist()) for e in encoder.encode(run)]
-            counts = np.array([len(i) // 4 for i in ids], np.int64)
-            before = offset + np.cumsum(counts) - counts
-            offset += int(counts.sum())
-            yield pa.record_batch(
-                {"doc_id": b.column(0), "file_offset": before, "n_tokens": counts, "token_ids": ids_column(ids)}
-            )
+            for part in slices(b, 1):
+                ids = _with_end(encoder.encode(part.column(1)), end_id)
+                counts = np.diff(ids.offsets.to_numpy()).astype(np.int64)
+                before = offset + np.cumsum(counts) - counts
+                offset += int(counts.sum())
+                yield pa.record_batch({"doc_id": part.column(0), "file_offset": before, "n_tokens": counts, "token_ids": ids})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -10,9 +10,7 @@ which words were compiled.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,39 +19,28 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegap.llm.byte_bpe import CUT, ByteBpe, PieceEncoder, ids_column, read_vocabulary, slices
-from ridegap.session import materialize
+from ridegap.llm.byte_bpe import ByteBpe, PieceEncoder, cut, read_vocabulary, slices
+from ridegap.session import ensure_checkpoint_dir, materialize
+from ridegap.sources.files import write_file
 
 LEXICON_WORDS = 50_000
-COUNTER_WORDS = 300_000
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word, n``: how often each space-separated piece occurs in all texts."""
+    """``word, n``: how often each piece occurs in all texts, with the space before it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def batch() -> pa.RecordBatch:
-            return pa.record_batch(
-                {"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())}
-            )
-
         for b in batches:
-            for run in slices(b.column(0).to_pylist()):
-                for text in run:
-                    counts.update(CUT.split(text)[1:])
-                if len(counts) > COUNTER_WORDS:
-                    yield batch()
-                    counts.clear()
-        yield batch()
+            for part in slices(b, 0):
+                words, n = cut(part.column(0))[0].value_counts().flatten()
+                yield pa.record_batch({"word": words, "n": n})
 
     partial = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "word string, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words that occur at least twice, each with its leading space.
+    """The most frequent pieces that occur at least twice.
 
     Classes of similar frequency are counted first, and as many whole classes are taken as
     hold at most ``limit`` words, so no more than these words ever reach the driver.
@@ -68,7 +55,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text", limit: int = LEXICON
         lowest = r["class"]
     if lowest is None:
         return []
-    return [" " + r.word for r in counts.where(by_class >= lowest).select("word").collect()]
+    return [r.word for r in counts.where(by_class >= lowest).select("word").collect()]
 
 
 def build_transducer(outputs: dict[bytes, bytes]) -> dict[str, np.ndarray]:
@@ -137,21 +124,24 @@ class Transducer:
         for name, size in zip(PARTS, data[:at].tolist()):
             setattr(self, name, data[at : at + size])
             at += size
+        values = pa.Array.from_buffers(pa.int32(), int(self.ends[-1]), [None, pa.py_buffer(self.ids)])
+        self.outputs = pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), values)
 
     @staticmethod
-    def write(parts: dict[str, np.ndarray], path: str) -> None:
-        np.concatenate([[len(parts[p]) for p in PARTS], *(parts[p] for p in PARTS)]).astype(np.int64).tofile(path)
+    def packed(parts: dict[str, np.ndarray]) -> bytes:
+        """The content of the file."""
+        return np.concatenate([[len(parts[p]) for p in PARTS], *(parts[p] for p in PARTS)]).astype(np.int64).tobytes()
 
-    def find(self, words: list[bytes]) -> list[bytes | None]:
-        """Each word's packed ids, or None where the word was not compiled.
+    def find(self, words: pa.StringArray) -> np.ndarray:
+        """Each word's place in ``outputs``, or -1 where the word was not compiled.
 
         All words advance together, one byte per step.
         """
-        if not words or not len(self.key):
-            return [None] * len(words)
-        lengths = np.array([len(w) for w in words])
-        text = np.frombuffer(b"".join(words), np.uint8)
-        begins = np.cumsum(lengths) - lengths
+        if not len(words) or not len(self.key):
+            return np.full(len(words), -1)
+        _, ends, text = words.buffers()
+        ends, text = np.frombuffer(ends, np.int32)[words.offset :][: len(words) + 1], np.frombuffer(text, np.uint8)
+        begins, lengths = ends[:-1], np.diff(ends)
         state = np.full(len(words), self.start[0])
         rank = np.zeros(len(words), np.int64)
         alive = np.flatnonzero(lengths > 0)
@@ -166,26 +156,24 @@ class Transducer:
             rank[alive] += self.number[move]
             step += 1
             alive = alive[lengths[alive] > step]
-        known = (state >= 0) & (self.final[np.maximum(state, 0)] == 1)
-        ranks = np.where(known, rank, 0)
-        first, end = self.ends[ranks], self.ends[ranks + 1]
-        packed = memoryview(self.ids).cast("B")
-        return [bytes(packed[4 * a : 4 * b]) if k else None for k, a, b in zip(known.tolist(), first.tolist(), end.tolist())]
+        known = (lengths > 0) & (state >= 0) & (self.final[np.maximum(state, 0)] == 1)
+        return np.where(known, rank, -1)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
-_VOCABULARIES: dict[int, ByteBpe] = {}
 
 
-def _encoder(name: str, content: bytes) -> PieceEncoder:
+def _encoder(name: str, bpe: ByteBpe) -> PieceEncoder:
     """This worker's encoder, kept between tasks."""
     if name not in _ENCODERS:
-        bpe, words = ByteBpe(content), Transducer(SparkFiles.get(name))
+        words = Transducer(SparkFiles.get(name))
 
-        def resolve(pieces: list[str]) -> list[bytes]:
-            found = words.find([p.encode() for p in pieces])
-            merged = iter(bpe.encode_pieces([p for p, ids in zip(pieces, found) if ids is None]))
-            return [next(merged) if ids is None else ids for ids in found]
+        def resolve(pieces: pa.StringArray) -> pa.ListArray:
+            place = words.find(pieces)
+            unseen = place < 0
+            merged = bpe.encode_pieces(pieces.filter(pa.array(unseen)).to_pylist())
+            place[unseen] = len(words.outputs) + np.arange(len(merged))
+            return pa.concat_arrays([words.outputs, merged]).take(pa.array(place))
 
         _ENCODERS.clear()
         _ENCODERS[name] = PieceEncoder(resolve, bpe.special)
@@ -206,21 +194,21 @@ def encode_documents(
     written out in a text become their own id, as the tokenizers library reads them.
     """
     spark = docs.sparkSession
-    content = read_vocabulary(tokenizer_file)
-    bpe = ByteBpe(content)
+    bpe = ByteBpe(read_vocabulary(tokenizer_file))
     words = frequent_words(docs, text_col, lexicon_words)
-    lexicon = dict(zip([w.encode() for w in words], bpe.encode_pieces(words)))
+    lexicon = {w.encode(): np.array(ids, "<i4").tobytes() for w, ids in zip(words, bpe.encode_pieces(words).to_pylist())}
+    lexicon |= {w.encode(): np.array([i], "<i4").tobytes() for w, i in bpe.special.items()}
     name = f"words-{uuid.uuid4().hex}.bin"
-    path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    Transducer.write(build_transducer(lexicon), path)
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/lexicons/{name}"
+    write_file(spark, path, Transducer.packed(build_transducer(lexicon)))
     spark.sparkContext.addFile(path)
-    shared = spark.sparkContext.broadcast(content)
+    shared = spark.sparkContext.broadcast(bpe)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name, shared.value)
         for b in batches:
-            ids = [e for run in slices(b.column(1).to_pylist()) for e in encoder.encode(run)]
-            yield pa.record_batch({"doc_id": b.column(0), "token_ids": ids_column(ids)})
+            for part in slices(b, 1):
+                yield pa.record_batch({"doc_id": part.column(0), "token_ids": encoder.encode(part.column(1))})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(encode, "doc_id long, token_ids array<int>")
@@ -231,19 +219,12 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
 
     Null lists give an empty text; bytes that are no UTF-8 become replacement characters.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    shared = encoded.sparkSession.sparkContext.broadcast(ByteBpe(read_vocabulary(tokenizer_file)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = id(shared)
-        if key not in _VOCABULARIES:
-            _VOCABULARIES.clear()
-            _VOCABULARIES[key] = ByteBpe(shared.value)
-        get = _VOCABULARIES[key].token_bytes.__getitem__
         for b in batches:
-            texts = [
-                b"".join(map(get, (ids.values.to_numpy() if ids.is_valid else np.empty(0, int)).tolist())).decode(errors="replace")
-                for ids in b.column(1)
-            ]
-            yield pa.record_batch({"doc_id": b.column(0), "token_ids": b.column(1), "text": pa.array(texts, pa.string())})
+            for part in slices(b, 1):
+                texts = shared.value.decode(part.column(1))
+                yield pa.record_batch({"doc_id": part.column(0), "token_ids": part.column(1), "text": texts})
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, token_ids array<int>, text string")
