@@ -24,6 +24,13 @@ def service_minutes(time_text: Column) -> Column:
     return leading_integer(time_text) * 60 + F.trim(minutes).try_cast("int")
 
 
+def clock_seconds(time_text: Column) -> Column:
+    """Seconds after the service day's midnight for ``H:MM:SS`` text; null if unreadable."""
+    parts = F.split(F.when(F.trim(time_text).rlike(r"^\d{1,6}:[0-5]\d:[0-5]\d$"), F.trim(time_text)), ":")
+    hours, minutes, seconds = (F.get(parts, F.lit(i)).cast("int") for i in range(3))
+    return hours * 3600 + minutes * 60 + seconds
+
+
 def service_hour(time_text: Column) -> Column:
     """Hour of a GTFS service time modulo 24: ``25:30:00`` -> 1, `` 7:05:00`` -> 7."""
     return F.pmod(leading_integer(time_text), F.lit(24))

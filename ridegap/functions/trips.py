@@ -17,6 +17,12 @@ def operator_name(licence: Column) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), licence), licence)
 
 
+def wall_seconds(moment: Column) -> Column:
+    """Seconds, with their fraction, from 1970 to a time by the clock on the wall, in no zone."""
+    days = F.datediff(F.to_date(moment), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(moment) * 3600 + F.minute(moment) * 60 + F.extract(F.lit("SECOND"), moment)
+
+
 def usable_measure(value: Column) -> Column:
     """A distance or fare that is present, a number and strictly positive.
 

@@ -82,7 +82,7 @@ def trim_outliers(
     return valid.join(b, on=by, how="inner").where(within_bounds()).select(*valid.columns)
 
 
-def destination_stats(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def destination_stats(trips: DataFrame, keys: list[str] | None = None, broadcast_keys: bool = True) -> DataFrame:
     """Per destination (or ``keys``): count, sum and mean of distance and fare, and the
     exact median fare.
 
@@ -90,6 +90,7 @@ def destination_stats(trips: DataFrame, keys: list[str] | None = None) -> DataFr
     bucket counts that locate the median; the window that locates each key's median
     bucket also totals the sums, and a second pass ranks only the fares in that bucket
     (see ``ridegap.operators.quantiles``). No separate per-key aggregation or join.
+    ``broadcast_keys`` sends one row per key to every executor; destinations are few.
     """
     keys = keys or ["do_location_id"]
     per_bucket = trips.groupBy(*keys, order_bucket(F.col("fare_amount")).alias("_b")).agg(
@@ -98,7 +99,7 @@ def destination_stats(trips: DataFrame, keys: list[str] | None = None) -> DataFr
         F.sum("fare_amount").alias("total_fare"),
     )
     stats = quantiles_from_buckets(
-        trips, per_bucket, keys, [0.5], "fare_amount", totals=("total_distance_mi", "total_fare")
+        trips, per_bucket, keys, [0.5], "fare_amount", broadcast_keys, totals=("total_distance_mi", "total_fare")
     )
     return stats.select(
         *keys,
@@ -212,12 +213,21 @@ def od_demand(
     broadcast_bounds: bool | None = None,
 ) -> DataFrame:
     """Demand measures for every origin at once, trimming per (origin, service)."""
-    valid = od_valid_trips(trips)
-    groups = OD_GROUPS
     if bounds is None:
         bounds = od_bounds(trips, pct)
-    kept = trim_outliers(valid, bounds, by=groups, broadcast=broadcast_bounds)
-    stats = destination_stats(kept, keys=["pu_location_id", "do_location_id"])
+    return od_demand_of_valid_trips(od_valid_trips(trips), bounds, broadcast_bounds)
+
+
+def od_demand_of_valid_trips(
+    valid: DataFrame, bounds: DataFrame, broadcast_bounds: bool | None = None, broadcast_pairs: bool = False
+) -> DataFrame:
+    """``od_demand`` of trips that ``od_valid_trips`` kept.
+
+    Pass ``broadcast_bounds`` and ``broadcast_pairs`` after checking how many origins and
+    services, and how many pairs of zones, there are.
+    """
+    kept = trim_outliers(valid, bounds, by=OD_GROUPS, broadcast=broadcast_bounds)
+    stats = destination_stats(kept, keys=["pu_location_id", "do_location_id"], broadcast_keys=broadcast_pairs)
     return stats.select(
         "pu_location_id",
         "do_location_id",

@@ -121,6 +121,16 @@ def rank_by_demand(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("demand_rank", F.row_number().over(w).cast("int"))
 
 
+def ranked_gap_table(gaps: DataFrame) -> DataFrame:
+    """The gap table with ``demand_rank``, which numbers all deserts that are places.
+
+    The window sees at most one row per zone.
+    """
+    desert = (F.col("transit_status") == "desert") & named_place()
+    ranks = rank_by_demand(gaps.where(desert)).select("do_location_id", "demand_rank")
+    return gaps.join(ranks, "do_location_id", "left")
+
+
 def transit_gaps(gaps: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` deserts by demand; placeholders are removed before the limit."""
     top = (

@@ -6,7 +6,7 @@ Every grouping key starts with ``feed``: raw ids of different feeds never meet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.timetable import (
@@ -89,22 +89,37 @@ def hourly_headways(weekday: DataFrame) -> DataFrame:
     )
 
 
+def period_counts(peak_hours: list[int] | None = None) -> list[Column]:
+    """Aggregates over hourly trip counts: trips and hours served in and off the peak."""
+    hour = F.col("hour")
+    peak = is_peak(hour, peak_hours or PEAK_HOURS)
+    return [
+        F.sum(F.when(peak, F.col("trips")).otherwise(0)).alias("_tp"),
+        F.count_if(peak).alias("_hp"),
+        F.sum(F.when(~peak, F.col("trips")).otherwise(0)).alias("_to"),
+        F.count_if(~peak & hour.isNotNull()).alias("_ho"),
+    ]
+
+
+def period_minutes() -> list[Column]:
+    """``peak`` and ``offpeak`` headways from the aggregates of ``period_counts``."""
+    return [
+        F.when(F.col("_hp") > 0, headway_minutes(F.col("_hp"), F.col("_tp"))).alias("peak"),
+        F.when(F.col("_ho") > 0, headway_minutes(F.col("_ho"), F.col("_to"))).alias("offpeak"),
+    ]
+
+
 def period_headways(weekday: DataFrame, peak_hours: list[int] | None = None) -> DataFrame:
     """Peak and off-peak headway (``60 * hours served / trips``) and the hourly map.
 
     Trips with no hour count as off-peak trips but add no off-peak hour. Only
     route-directions with at least one known hour get a row.
     """
-    peak_hours = peak_hours or PEAK_HOURS
     counts = hourly_trip_counts(weekday)
     hour = F.col("hour")
-    peak = is_peak(hour, peak_hours)
     known = hour.isNotNull()
     per = counts.groupBy("feed", "route_id", "direction_id").agg(
-        F.sum(F.when(peak, F.col("trips")).otherwise(0)).alias("_tp"),
-        F.count_if(peak).alias("_hp"),
-        F.sum(F.when(~peak, F.col("trips")).otherwise(0)).alias("_to"),
-        F.count_if(~peak & known).alias("_ho"),
+        *period_counts(peak_hours),
         F.count_if(known).alias("_known"),
         F.map_from_entries(
             F.array_sort(
@@ -118,8 +133,7 @@ def period_headways(weekday: DataFrame, peak_hours: list[int] | None = None) ->
         "feed",
         "route_id",
         "direction_id",
-        F.when(F.col("_hp") > 0, headway_minutes(F.col("_hp"), F.col("_tp"))).alias("peak"),
-        F.when(F.col("_ho") > 0, headway_minutes(F.col("_ho"), F.col("_to"))).alias("offpeak"),
+        *period_minutes(),
         "by_hour",
     )
 

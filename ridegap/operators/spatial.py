@@ -188,6 +188,19 @@ def paths_touching_zones(segments: DataFrame, index: ZoneIndex, keys: list[str])
     return _meeting_edges(segments, index, keys).unionByName(inside).distinct()
 
 
+def adjoining_zones(zones: DataFrame, index: ZoneIndex) -> DataFrame:
+    """``location_id, near_id``, both ways round, for zones whose areas share at least one point.
+
+    Two areas share a point if a ring of one meets an edge of the other or lies inside it.
+    """
+    rings = zone_edges(zones).withColumnsRenamed({"location_id": "near_id", "part_no": "_part", "ring_no": "_ring"})
+    corners = rings.groupBy("near_id", "_part", "_ring").agg(F.min(F.struct("x1", "y1")).alias("c")).select("*", "c.*")
+    inside = points_in_zones(corners, index, ["near_id", "_part", "_ring"], x="x1", y="y1")
+    met = _meeting_edges(rings, index, ["near_id"]).unionByName(inside.select("near_id", "location_id"))
+    pairs = met.where("near_id <> location_id").select("location_id", "near_id")
+    return pairs.union(pairs.select("near_id", "location_id")).distinct()
+
+
 def _meeting_edges(segments: DataFrame, index: ZoneIndex, keys: list[str]) -> DataFrame:
     """``(keys..., location_id)``, with repeats, for segments that meet a zone's edge.
 

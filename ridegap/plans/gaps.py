@@ -24,6 +24,11 @@ def zone_gap_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return _gaps(Model(spark, data_dir, **options))
 
 
+def ranked_gap_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The gap table with its transit deserts ranked; the folder may hold raw files."""
+    return G.ranked_gap_table(materialize(_gaps(Model(spark, data_dir, **options))))
+
+
 def coverage_summary_status(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return G.coverage_summary_status(_gaps(Model(spark, data_dir, **options)))
 

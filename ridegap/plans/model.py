@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegap.operators import coverage as C
 from ridegap.operators import demand as D
 from ridegap.operators import headways as H
+from ridegap.operators import service_dates as SD
 from ridegap.operators import shapes as S
 from ridegap.operators import zones as Z
-from ridegap.operators.spatial import MAX_BROADCAST_ROWS, ZoneIndex, build_zone_index
-from ridegap.session import materialize
+from ridegap.operators.spatial import MAX_BROADCAST_ROWS, ZoneIndex, adjoining_zones, build_zone_index
+from ridegap.session import materialize, save_table
 from ridegap.sources import DataDir
 from ridegap.sources.files import content_stamp
 
@@ -29,7 +30,7 @@ _ZONE_LAYERS: dict[tuple, tuple[DataFrame, ZoneIndex]] = {}
 
 
 def _zone_layer(spark: SparkSession, data: DataDir) -> tuple[DataFrame, ZoneIndex]:
-    path = data.path("zone_shapes")
+    path = data.zones_path()
     key = (id(spark), spark.conf.get("spark.checkpoint.dir", ""), path, content_stamp(spark, path))
     if key not in _ZONE_LAYERS:
         zones = materialize(Z.zone_boundaries(data.zone_features()))
@@ -40,7 +41,8 @@ def _zone_layer(spark: SparkSession, data: DataDir) -> tuple[DataFrame, ZoneInde
 
 class Model:
     """``hub_id`` is the zone that trips leave from; ``outlier_pct`` the share of a service's
-    trips, in percent, cut at each end of distance and fare (0 keeps all)."""
+    trips, in percent, cut at each end of distance and fare (0 keeps all); ``feeds`` are raw
+    timetable folders to read in place of the folder's own."""
 
     def __init__(
         self,
@@ -48,9 +50,10 @@ class Model:
         data_dir: str,
         hub_id: int = D.HUB_ZONE,
         outlier_pct: float = D.DEFAULT_OUTLIER_PCT,
+        feeds: tuple[str, ...] = (),
     ):
         self.spark = spark
-        self.data = DataDir(spark, data_dir)
+        self.data = DataDir(spark, data_dir, tuple(feeds))
         self.hub_id = hub_id
         self.outlier_pct = outlier_pct
 
@@ -77,17 +80,27 @@ class Model:
     def zone_index(self) -> ZoneIndex:
         return _zone_layer(self.spark, self.data)[1]
 
+    @cached_property
+    def adjoining(self) -> DataFrame:
+        """Zones whose areas share at least one point, materialized."""
+        return materialize(adjoining_zones(self.zones, self.zone_index))
+
     @cached_property
     def centroids(self) -> DataFrame:
         return Z.zone_centroids(self.zones)
 
     # Demand -------------------------------------------------------------------------
+    @cached_property
+    def valid_trips(self) -> DataFrame:
+        """Valid hub trips with the columns demand needs, straight from the trip files."""
+        valid = D.valid_hub_trips(self.trips, self.hub_id)
+        return valid.select("service_type", "do_location_id", "trip_distance", "fare_amount")
+
     @cached_property
     def hub_trips(self) -> DataFrame:
-        """Valid hub trips with the columns demand needs, materialized: the bounds, totals
+        """The valid hub trips, materialized: the bounds, totals
         and medians pass over them several times, over the trip files only once."""
-        valid = D.valid_hub_trips(self.trips, self.hub_id)
-        return materialize(valid.select("service_type", "do_location_id", "trip_distance", "fare_amount"))
+        return materialize(self.valid_trips)
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -100,15 +113,23 @@ class Model:
         bounds = self.bounds if self.outlier_pct > 0 else None
         return D.demand_of_valid_trips(self.hub_trips, self.lookup, self.outlier_pct, bounds=bounds)
 
+    @cached_property
+    def od_trips(self) -> DataFrame:
+        """Valid trips of every origin with the columns demand needs, saved as a table: the
+        bounds, totals and medians pass over them several times, over the trip files once."""
+        columns = ["pu_location_id", "service_type", "do_location_id", "trip_distance", "fare_amount"]
+        return save_table(D.od_valid_trips(self.trips).select(*columns))
+
     @cached_property
     def od_bounds(self) -> DataFrame:
-        return materialize(D.od_bounds(self.trips))
+        return materialize(D.outlier_bounds(self.od_trips, by=D.OD_GROUPS, pct=self.outlier_pct))
 
     @cached_property
     def od_demand(self) -> DataFrame:
-        # Bounds have one row per (origin, service); broadcast them after a size check.
+        # Bounds have one row per (origin, service), medians one per pair of zones with trips.
         small = self.od_bounds.count() <= MAX_BROADCAST_ROWS
-        return D.od_demand(self.trips, bounds=self.od_bounds, broadcast_bounds=small)
+        pairs = self.od_trips.select("pu_location_id", "do_location_id").distinct().count()
+        return D.od_demand_of_valid_trips(self.od_trips, self.od_bounds, small, pairs <= MAX_BROADCAST_ROWS)
 
     # Route paths --------------------------------------------------------------------
     @cached_property
@@ -170,6 +191,10 @@ class Model:
         times behind it are the largest timetable table."""
         return materialize(H.trip_departures(self.gtfs("trips"), self.gtfs("stop_times")))
 
+    @cached_property
+    def service_dates(self) -> DataFrame:
+        return SD.service_dates(self.gtfs("calendar"), self.gtfs("calendar_dates"))
+
     @cached_property
     def weekday(self) -> DataFrame:
         return H.weekday_trips(self.departures, self.gtfs("calendar"))

@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.operators import zones as Z
-from ridegap.plans import demand, gaps, quality, transit
+from ridegap.operators.demand import HUB_ZONE
+from ridegap.plans import demand, gaps, monthly, quality, transit
 from ridegap.sources import DataDir, sinks
+from ridegap.sources.feed_files import load_feed_files, read_feed_folders
 
 
 def write_unified_trips(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -41,7 +43,26 @@ def write_od_gap_flows(spark: SparkSession, data_dir: str, out: str) -> None:
     sinks.write_csv(gaps.od_gap_flows(spark, data_dir), out, order)
 
 
+def write_gap_table(spark: SparkSession, data_dir: str, out: str, **options) -> None:
+    """One headered CSV of every destination with its transit status and rank as a desert."""
+    sinks.write_csv(gaps.ranked_gap_table(spark, data_dir, **options), out, [F.desc("trip_count"), "do_location_id"])
+
+
+def write_monthly_demand(spark: SparkSession, data_dir: str, out: str, hub_id: int = HUB_ZONE) -> None:
+    """The demand table by month, in which only months with new trip files are replaced."""
+    monthly.refresh_monthly_demand(spark, data_dir, out, hub_id)
+
+
+def write_feed_files(spark: SparkSession, data_dir: str | None, out: str, feeds: list[str]) -> None:
+    """A table for every kind of file in the feed folders, and what their columns hold."""
+    profile = load_feed_files(read_feed_folders(spark, feeds), f"{out.rstrip('/')}/tables")
+    sinks.write_csv(profile, f"{out.rstrip('/')}/columns", ["feed", "table_name", "column_name"])
+
+
 JOBS = {
+    "gap_table": write_gap_table,
+    "monthly_demand": write_monthly_demand,
+    "feed_files": write_feed_files,
     "unified_trips": write_unified_trips,
     "zone_demand": write_zone_demand,
     "station_coverage": write_station_coverage,
@@ -54,7 +75,14 @@ JOBS = {
     "gtfs_tables": quality.write_gtfs_ingest,
 }
 
-# Jobs around one hub, which take the options of ``Model``.
-HUB_JOBS = {"zone_demand", "route_coverage", "transit_gap_report", "bus_gap_report", "zone_map_layer"}
+# The options that jobs take beside their folders. Jobs around one hub take those of ``Model``.
+HUB_JOBS = ["gap_table", "zone_demand", "route_coverage", "transit_gap_report", "bus_gap_report", "zone_map_layer"]
+OPTIONS = {
+    **dict.fromkeys(HUB_JOBS, {"hub_id", "outlier_pct", "feeds"}),
+    "monthly_demand": {"hub_id"},
+    "feed_files": {"feeds"},
+    "gtfs_tables": {"feeds"},
+}
+
 
-__all__ = ["HUB_JOBS", "JOBS"]
+__all__ = ["JOBS", "OPTIONS"]

@@ -23,14 +23,14 @@ def gtfs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_gtfs_ingest(
-    spark: SparkSession, data_dir: str | None, out_dir: str, feed_dirs: list[str] | None = None
+    spark: SparkSession, data_dir: str | None, out_dir: str, feeds: list[str] | None = None
 ) -> None:
     """Timetable tables as Parquet, from raw feed folders if given, else from ``data_dir``."""
-    for feed_dir in feed_dirs or []:
+    for feed_dir in feeds or []:
         if not path_exists(spark, feed_dir):
             raise MissingInputError(f"feed folder not found: {feed_dir!r}")
-    if feed_dirs:
-        tables = {t: read_gtfs_feed_folders(spark, feed_dirs, t) for t in GTFS_TABLES}
+    if feeds:
+        tables = {t: read_gtfs_feed_folders(spark, feeds, t) for t in GTFS_TABLES}
     else:
         tables = gtfs_tables(spark, data_dir)
     write_gtfs_tables(tables, out_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 YELLOW_TRIP_SCHEMA = T.StructType(
     [
         T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
         T.StructField("PULocationID", T.LongType()),
         T.StructField("DOLocationID", T.LongType()),
         T.StructField("trip_distance", T.DoubleType()),
@@ -25,6 +26,7 @@ HAIL_TRIP_SCHEMA = T.StructType(
     [
         T.StructField("hvfhs_license_num", T.StringType()),
         T.StructField("pickup_datetime", T.TimestampNTZType()),
+        T.StructField("dropoff_datetime", T.TimestampNTZType()),
         T.StructField("PULocationID", T.LongType()),
         T.StructField("DOLocationID", T.LongType()),
         T.StructField("trip_miles", T.DoubleType()),
@@ -111,9 +113,11 @@ GTFS_COLUMNS = {
         "location_type",
         "parent_station",
     ],
+    "calendar_dates": ["service_id", "date", "exception_type"],
 }
 
-GTFS_TABLES = list(GTFS_COLUMNS)
+# The tables that are counted and converted together.
+GTFS_TABLES = [t for t in GTFS_COLUMNS if t != "calendar_dates"]
 
 # A zone boundary feature as stored: id, JSON properties text, GeoJSON geometry text.
 ZONE_FEATURE_SCHEMA = T.StructType(

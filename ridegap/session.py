@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +82,15 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def save_table(df):
+    """As ``materialize``, but as a Parquet table: for large tables of which later passes
+    read some columns or rows."""
+    ensure_checkpoint_dir(df.sparkSession)
+    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_materialized(spark: SparkSession) -> None:
     """Delete what ``materialize`` wrote in this run; call it once results are written.
 

@@ -13,13 +13,14 @@ from pyspark.sql import types as T
 
 from ridegap.schemas import COVERED_ZONE, ROUTE_COVERAGE_SCHEMA, STATION_COVERAGE_SCHEMA, ZONE_DEMAND_SCHEMA
 from ridegap.sources.files import path_exists
+from ridegap.sources.sinks import CSV_OPTIONS
 from ridegap.sources.trips import MissingInputError
 
 
 def read_zone_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
         raise MissingInputError(f"result not found: {path!r}")
-    return spark.read.option("header", True).option("nullValue", "N/A").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", "N/A").schema(schema).csv(path)
 
 
 def read_zone_demand(spark: SparkSession, path: str) -> DataFrame:

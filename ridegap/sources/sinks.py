@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A quote in a field is doubled, and names keep the spaces around them.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, order_by: list[F.Column | str] | None = None) -> None:
     """One headered CSV file (for zone-sized results), in the given order if any.
 
@@ -18,7 +22,7 @@ def write_csv(df: DataFrame, path: str, order_by: list[F.Column | str] | None =
     out = df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

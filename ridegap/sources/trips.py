@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.functions.trips import operator_name
@@ -17,8 +17,8 @@ class MissingInputError(FileNotFoundError):
     """A required input file or folder does not exist."""
 
 
-def normalize_yellow(raw: DataFrame) -> DataFrame:
-    """Street-hail layout -> trip fact; service and operator are both ``yellow``."""
+def normalize_yellow(raw: DataFrame, *more: Column) -> DataFrame:
+    """Street-hail layout -> trip fact, then ``more``; service and operator are both ``yellow``."""
     return raw.select(
         F.lit(YELLOW).alias("service_type"),
         F.lit(YELLOW).alias("operator"),
@@ -27,11 +27,12 @@ def normalize_yellow(raw: DataFrame) -> DataFrame:
         F.col("DOLocationID").cast("long").alias("do_location_id"),
         F.col("trip_distance").cast("double").alias("trip_distance"),
         F.col("fare_amount").cast("double").alias("fare_amount"),
+        *more,
     )
 
 
-def normalize_hail(raw: DataFrame) -> DataFrame:
-    """Ride-hail layout -> trip fact; operator comes from the licence code."""
+def normalize_hail(raw: DataFrame, *more: Column) -> DataFrame:
+    """Ride-hail layout -> trip fact, then ``more``; operator comes from the licence code."""
     return raw.select(
         F.lit(HAIL).alias("service_type"),
         operator_name(F.col("hvfhs_license_num")).alias("operator"),
@@ -40,29 +41,30 @@ def normalize_hail(raw: DataFrame) -> DataFrame:
         F.col("DOLocationID").cast("long").alias("do_location_id"),
         F.col("trip_miles").cast("double").alias("trip_distance"),
         F.col("base_passenger_fare").cast("double").alias("fare_amount"),
+        *more,
     )
 
 
-def read_yellow(spark: SparkSession, path: str) -> DataFrame:
-    return normalize_yellow(spark.read.schema(YELLOW_TRIP_SCHEMA).parquet(path))
-
-
-def read_hail(spark: SparkSession, path: str) -> DataFrame:
-    return normalize_hail(spark.read.schema(HAIL_TRIP_SCHEMA).parquet(path))
-
-
-def read_trips(spark: SparkSession, yellow_path: str | None, hail_path: str | None) -> DataFrame:
+def read_trips(
+    spark: SparkSession, yellow_path: str | None, hail_path: str | None, dropoff: bool = False
+) -> DataFrame:
     """Union of whichever trip families exist; fails clearly when neither does.
 
     Each family is read with its declared schema, so int32 and int64 id files line up
     and extra or reordered columns are ignored. The union is a bag union: repeated raw
-    rows stay repeated.
+    rows stay repeated. ``dropoff`` adds the time at which each trip ended.
     """
+
+    def ended(name: str) -> list[Column]:
+        return [F.col(name).cast("timestamp_ntz").alias("dropoff_datetime")] if dropoff else []
+
     frames = []
     if yellow_path and path_exists(spark, yellow_path):
-        frames.append(read_yellow(spark, yellow_path))
+        raw = spark.read.schema(YELLOW_TRIP_SCHEMA).parquet(yellow_path)
+        frames.append(normalize_yellow(raw, *ended("tpep_dropoff_datetime")))
     if hail_path and path_exists(spark, hail_path):
-        frames.append(read_hail(spark, hail_path))
+        raw = spark.read.schema(HAIL_TRIP_SCHEMA).parquet(hail_path)
+        frames.append(normalize_hail(raw, *ended("dropoff_datetime")))
     if not frames:
         raise MissingInputError(
             f"no trip files found: neither {yellow_path!r} nor {hail_path!r} exists"

@@ -19,6 +19,7 @@ TABLES = [
     "gtfs_stop_times",
     "gtfs_shapes",
     "gtfs_stops",
+    "gtfs_calendar_dates",
 ]
 
 

@@ -89,11 +89,21 @@ def test_hub_sweep_rows_for_hub_equal_transit_gaps(spark, sf01):
     ]
 
 
-def test_audit_is_one_row(spark, sf01):
-    rows = P.coverage_audit(spark, sf01).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.demand_zones >= r.demand_zones_mapped and r.boundary_zones > 0
+def test_audit_counts_everything_once(spark):
+    def frame(schema, *rows):
+        return spark.createDataFrame(rows, schema)
+
+    got = L.coverage_audit(
+        stops=frame("feed string, stop_id string, location_type string", ("a", "1", "1"), ("a", "1", "1"), ("b", "1", "1"), ("a", "2", "0"), ("a", "3", None)),
+        zones=frame("location_id long", (1,), (2,), (3,), (4,), (5,), (6,)),
+        station_coverage=frame("location_id long, has_subway boolean", (1, True), (2, True), (3, True), (4, False)),
+        hub_routes=frame("feed string, route_id string", *((f, r) for f in "ab" for r in "wxyz")),
+        route_zones=frame("feed string, route_id string, location_id long", ("a", "w", 1), ("a", "x", 1), ("b", "w", 2), ("b", "w", 3), ("b", "x", 4), ("b", "x", 5)),
+        demand=frame("do_location_id long", (1,), (2,), (3,), (4,), (264,), (265,), (266,)),
+    ).collect()
+    assert [r.asDict() for r in got] == [
+        {"stations": 2, "boundary_zones": 6, "zones_with_station": 3, "hub_routes": 8, "bus_covered_zones": 5, "demand_zones": 7, "demand_zones_mapped": 4}
+    ]
 
 
 def test_relative_demand_scales_to_busiest(spark):

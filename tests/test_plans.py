@@ -2,7 +2,8 @@
 
 import pytest
 
-from ridegap.plans import demand, gaps, quality, transit
+from ridegap.plans import demand, gaps, quality, service, transit
+from ridegap.plans.model import Model
 
 ANALYSES = [
     demand.zone_demand,
@@ -18,6 +19,9 @@ ANALYSES = [
     gaps.hub_sweep_gaps,
     gaps.zone_map_layer,
     gaps.route_sketches,
+    service.dated_headways,
+    service.unserved_rides,
+    service.bus_ride_times,
 ]
 
 
@@ -29,8 +33,16 @@ def test_no_python_udfs_and_no_nested_loops(spark, sf001, fn):
 
 
 def test_trip_scan_reads_only_needed_columns(spark, sf001):
-    plan = demand.zone_demand(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = Model(spark, sf001).valid_trips._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<PULocationID:bigint,DOLocationID:bigint,trip_distance:double,fare_amount:double>" in plan
+    assert "EqualTo(PULocationID,132)" in plan
+
+
+def test_demand_of_all_origins_reads_no_trip_file_twice(spark, sf001):
+    m = Model(spark, sf001)
+    plan = m.od_demand._jdf.queryExecution().executedPlan().toString()
+    assert "yellow_trips" not in plan and "hail_trips" not in plan  # only the saved table of valid trips
+    assert m.od_trips.count() > 0
 
 
 def test_results_ignore_input_partitioning(spark, sf001):

@@ -49,3 +49,5 @@ def test_streaming_demand_matches_batch_counts(spark, sf001, scratch):
         assert got[k].trip_count == b.trip_count
         assert abs(got[k].total_fare - b.total_fare) < 1e-6 * max(1.0, abs(b.total_fare))
         assert got[k].zone == b.zone
+        # Groups this small fit the sketch whole, so its median is exact.
+        assert got[k].fare_median == b.fare_median
