@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridegap.llm import (
     chat_masks,
     chunk_recipes,
+    metric_join,
     pseudonyms,
     quality_neighbours,
     simhash_golay,
@@ -62,6 +63,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_tree.search_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors each one is linked to, and which one stays of those connected."""
+    linked = metric_join.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group with equal text."""
     return chunk_recipes.exact_duplicates(_table(spark, data_dir, "documents"))
