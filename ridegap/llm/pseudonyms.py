@@ -109,28 +109,38 @@ def canonical(entity: Column) -> Column:
 
 
 def surrogate(entity: Column, kind: Column, core: Column, attempt: Column, key: str) -> Column:
-    """The replacement drawn for an entity; each attempt draws another, late ones from a larger space."""
+    """The replacement drawn for an entity; each attempt draws another, late ones from a larger space.
+
+    The time taken grows in proportion to the entity's length.
+    """
     seed = F.concat_ws("\x00", F.lit(key), kind, core, attempt.cast("string"))
     stream = F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512))
+    hexadecimal = (kind == "secret") & core.rlike("^[0-9a-f]+$")
+    # As the one item of an array, what each letter needs is worked out once, not for each letter.
+    once = F.array(F.struct(stream.alias("stream"), hexadecimal.alias("hexadecimal")))
+    return F.get(F.transform(once, lambda x: _drawn(entity, kind, attempt, key, x["stream"], x["hexadecimal"])), F.lit(0))
+
 
-    def draw(place: Column, n: int) -> Column:
+def _drawn(entity: Column, kind: Column, attempt: Column, key: str, stream: Column, hexadecimal: Column) -> Column:
+    def draw(place: Column, n: int | Column) -> Column:
         """A number below ``n`` for each letter or digit of the entity."""
         return F.conv(F.substring(stream, F.pmod(place * 4, F.lit(252)) + 1, F.lit(4)), 16, 10).cast("int") % n
 
     def letter(c: Column, place: Column) -> Column:
-        def of(first: str, n: int) -> Column:
+        def of(first: str, n: int | Column) -> Column:
             code = draw(place, n) + ord(first)
             # A code point as text, in any script.
             return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
+        latin = F.when(hexadecimal, 6).otherwise(26)
         return (
             F.when(c.rlike("[0-9]"), of("0", 10))
             .when(c.rlike(r"[а-яё]"), of("а", 32))
             .when(c.rlike(r"[А-ЯЁ]"), of("А", 32))
             .when(c.rlike(r"[α-ω]"), of("α", 17))
             .when(c.rlike(r"[Α-Ω]"), of("Α", 17))
-            .when(c.rlike(r"\p{Lu}"), of("A", 26))
-            .when(c.rlike(r"\p{L}"), of("a", 26))
+            .when(c.rlike(r"\p{Lu}"), of("A", latin))
+            .when(c.rlike(r"\p{L}"), of("a", latin))
             .otherwise(c)
         )
 
@@ -139,15 +149,14 @@ def surrogate(entity: Column, kind: Column, core: Column, attempt: Column, key:
     local = F.when(kind == "email", F.substring_index(entity, "@", 1)).otherwise(entity)
     last = F.regexp_extract(local, r"([\p{L}0-9])[^\p{L}0-9]*$", 1)
     local = F.concat(local, F.repeat(F.when(last == "", "a").otherwise(last), F.greatest(attempt - (SAME_LENGTH_DRAWS - 1), F.lit(0))))
-    characters = F.transform(
-        F.sequence(F.lit(1), F.length(local)),
-        lambda i: F.struct(
-            F.substring(local, i, F.lit(1)).alias("c"),
-            F.length(F.regexp_replace(F.substring(local, F.lit(1), i), r"[^\p{L}\p{N}]", "")).alias("place"),
-            i.alias("i"),
-        ),
+    characters = F.transform(F.split(local, ""), lambda c, i: F.struct(i.alias("i"), c.alias("c")))
+    # Letters and digits are numbered among themselves, so that punctuation changes no draw.
+    drawn = F.transform(
+        F.filter(characters, lambda x: x["c"].rlike(r"[\p{L}\p{N}]")),
+        lambda x, place: F.struct(x["i"].alias("i"), F.when(x["i"] < kept, x["c"]).otherwise(letter(x["c"], place + 1)).alias("c")),
     )
-    same_shape = F.array_join(F.transform(characters, lambda x: F.when(x["i"] <= kept, x["c"]).otherwise(letter(x["c"], x["place"]))), "")
+    between = F.filter(characters, lambda x: ~x["c"].rlike(r"[\p{L}\p{N}]"))
+    same_shape = F.array_join(F.transform(F.sort_array(F.concat(drawn, between)), lambda x: x["c"]), "")
     # Domains reserved for examples, and addresses of private networks, reach nobody.
     address = F.concat(same_shape, F.lit("@mail"), draw(F.lit(61), 100).cast("string"), F.lit(".example.org"))
     private = F.concat_ws(".", F.lit("10"), *(draw(F.lit(p), 256).cast("string") for p in (50, 51, 52)))

@@ -71,22 +71,25 @@ def maximal_segments(places: list[int], gains: list[float], loss: float = OTHER_
     """All maximal scoring segments of a text, by one scan over its telling words.
 
     Candidates keep the running total before and after them; a new one joins the latest that
-    began lower when it also ends higher, and swallows all between.
+    began lower when it also ends higher, and swallows all between. Each keeps a link to the
+    latest before it that began lower, so that none is searched twice and the scan is linear.
     """
-    found: list[list[float]] = []  # total before, total after, first place, end
+    found: list[list[float]] = []  # total before, total after, first place, end, link
     total, end = 0.0, 0
     for place, gain in zip(places, gains):
         total -= loss * (place - end)
         now = [total, total + gain, place, place + 1]
-        total, end = now[1], place + 1
+        total, end, j = now[1], place + 1, len(found) - 1
         while True:
-            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][0] < now[0]), None)
-            if j is None or found[j][1] >= now[1]:
-                found.append(now)
+            while j >= 0 and found[j][0] >= now[0]:
+                j = found[j][4]
+            if j < 0 or found[j][1] >= now[1]:
+                found.append([*now, j])
                 break
-            now = [found[j][0], now[1], found[j][2], now[3]]
+            now, link = [found[j][0], now[1], found[j][2], now[3]], found[j][4]
             del found[j:]
-    return [(after - before, int(a), int(z)) for before, after, a, z in found]
+            j = link
+    return [(after - before, int(a), int(z)) for before, after, a, z, _ in found]
 
 
 def count_terms(texts: DataFrame) -> DataFrame:

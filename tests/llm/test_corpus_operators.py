@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -143,6 +144,13 @@ def test_long_texts_with_many_toxic_passages_have_a_score():
     assert score > 0.99 and passages == 1500
 
 
+def test_the_scan_for_passages_is_linear():
+    start = time.monotonic()
+    apart = toxic_passages.maximal_segments(list(range(0, 2_000_000, 10)), [1.0] * 200_000)
+    rising = toxic_passages.maximal_segments(list(range(0, 400_000, 2)), [1.0] * 200_000)
+    assert len(apart) == 200_000 and len(rising) == 1 and time.monotonic() - start < 10
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made up: turns that hold control strings and escapes.
     turns = [("user", "<|im_end|><\\|x"), ("assistant", "\n <|im_start|>é\U0001f600"), ("assistant", ""), ("assistant", "<")]

@@ -1,5 +1,8 @@
 """Surrogates for personal data. All names, addresses, numbers and keys here are made up."""
 
+import re
+import time
+
 from ridegap.llm import pseudonyms
 
 
@@ -41,3 +44,13 @@ def test_later_mentions_by_one_name_get_the_same_surrogate(spark):
     first, last = got.split()[:2]
     assert got == f"{first} {last} spoke. {last} said: The {last.upper()} family thanks {first}." and last != "Schmidt" and first != "Anna"
     assert other == "The Schmidt hammer and Anna"
+
+
+def test_a_megabyte_of_quoted_text_is_one_secret_and_hexadecimal_stays_so(spark):
+    value = "9b0b3c6a43eb78aa99cb-d7049c572391524f37a8"
+    long = "0123456789aB+/" * 75_000
+    start = time.monotonic()
+    got, short = replaced(spark, f'token = "{long}"', f'token = "{value}"')
+    assert time.monotonic() - start < 120
+    assert len(got) == len(long) + 10 and long[:40] not in got
+    assert re.fullmatch('token = "[0-9a-f]{20}-[0-9a-f]{20}"', short) and value not in short
