@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,12 @@ class NeighbourModel:
 
     @staticmethod
     def fit(features: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> NeighbourModel:
+        """Fit on one row of features per document; ``features`` is overwritten to spare memory."""
         documents = (features > 0).sum(axis=0)
         weights = np.log((1 + len(features)) / (1 + documents)).astype(np.float32) + 1
-        x = _unit(features * weights)
+        x = features
+        x *= weights
+        x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-12)[:, None]
         rng = np.random.default_rng(0)
         basis = x @ rng.standard_normal((x.shape[1], min(dimensions + 16, *x.shape)), dtype=np.float32)
         for _ in range(3):
@@ -100,10 +104,13 @@ def fit_quality(
     rows = sample.select(F.col("text").cast("binary"), "label").mapInArrow(features, "features binary, label int").toArrow()
     if not rows.num_rows:
         return None
-    packed = rows["features"].to_pylist()
-    order = sorted(range(len(packed)), key=packed.__getitem__)  # the same model whatever order tasks end in
-    x = np.frombuffer(b"".join(packed[i] for i in order), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    return NeighbourModel.fit(x, rows["label"].to_numpy()[order])
+    # The same model whatever order tasks end in.
+    rows = rows.take(pc.sort_indices(rows, [("features", "ascending"), ("label", "ascending")]))
+    x, labels = np.empty((rows.num_rows, FEATURES), np.float32), rows["label"].to_numpy()
+    for i, packed in enumerate(rows["features"]):
+        x[i] = np.frombuffer(packed.as_buffer(), np.float16)
+    del rows
+    return NeighbourModel.fit(x, labels)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
