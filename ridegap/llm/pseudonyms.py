@@ -163,7 +163,16 @@ def _drawn(entity: Column, kind: Column, attempt: Column, key: str, stream: Colu
     # Private networks have 16 million addresses; the long ones reserved for examples do not run out.
     long_address = F.concat_ws(":", F.lit("2001:0db8"), *(F.substring(stream, 4 * p + 1, 4) for p in range(6)))
     private = F.when(attempt < SAME_LENGTH_DRAWS, private).otherwise(long_address)
-    return F.when(kind == "email", address).when(kind == "ip", private).when(kind == "given", _other_given(entity, key)).otherwise(same_shape)
+    chosen = F.when(kind == "email", address).when(kind == "ip", private).when(kind == "given", _other_given(entity, key))
+    return chosen.when(kind == "card", _with_check_digit(same_shape)).otherwise(same_shape)
+
+
+def _with_check_digit(number: Column) -> Column:
+    """A card number whose last digit is the check digit (Luhn) of those before it."""
+    digits = F.split(F.reverse(F.regexp_replace(number, r"\D", "")), "")
+    doubled = F.transform(digits, lambda d, i: F.when(i % 2 == 1, F.get(F.array(*map(F.lit, (0, 2, 4, 6, 8, 1, 3, 5, 7, 9))), d.cast("int"))).otherwise(d.cast("int")))
+    total = F.aggregate(F.slice(doubled, 2, 40), F.lit(0), lambda a, d: a + d)
+    return F.concat(F.regexp_replace(number, r"\d$", ""), F.pmod(-total, F.lit(10)).cast("string"))
 
 
 def _other_given(entity: Column, key: str) -> Column:

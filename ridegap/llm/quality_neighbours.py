@@ -61,10 +61,13 @@ class NeighbourModel:
     axes: np.ndarray  # features x latent dimensions
     vectors: np.ndarray  # of the labelled sample, unit length
     labels: np.ndarray
+    blank: float  # the score of texts without features
 
     @staticmethod
     def fit(features: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> NeighbourModel:
         """Fit on one row of features per document; ``features`` is overwritten to spare memory."""
+        without = ~features.any(axis=1)
+        blank = float(labels[without if without.any() else slice(None)].mean())
         documents = (features > 0).sum(axis=0)
         weights = np.log((1 + len(features)) / (1 + documents)).astype(np.float32) + 1
         x = features
@@ -75,15 +78,20 @@ class NeighbourModel:
         for _ in range(3):
             basis = np.linalg.qr(x @ (x.T @ np.linalg.qr(basis)[0]))[0]
         axes = np.linalg.svd(basis.T @ x, full_matrices=False)[2][:dimensions].T.copy()
-        return NeighbourModel(weights, axes, _unit(x @ axes), labels.astype(np.float32))
+        return NeighbourModel(weights, axes, _unit(x @ axes), labels.astype(np.float32), blank)
 
     def score(self, features: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
-        """The share of label 1 among the nearest, weighted by similarity."""
+        """The share of label 1 among the nearest, weighted by similarity.
+
+        Texts without features have no nearest: they get the share of label 1 among such texts
+        of the sample, or else among all of it.
+        """
         cosines = _unit(_unit(features * self.weights) @ self.axes) @ self.vectors.T
         k = min(neighbours, cosines.shape[1])
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         votes = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6).astype(np.float64) ** 8
-        return np.clip((votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1), 0, 1)
+        shares = np.clip((votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1), 0, 1)
+        return np.where(features.any(axis=1), shares, self.blank)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -116,9 +124,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: NeighbourModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, score``: how likely each whole text has label 1, one row per input row.
 
-    Null and very short texts have no features and get the vote of arbitrary neighbours
-    with equal weights; without labelled documents every score is 0.5. Other columns are
-    ignored.
+    Null and very short texts have no features and get the labelled share of label 1 among
+    such texts, or else among all. Without labelled documents every score is 0.5. Repeated
+    rows have equal scores; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

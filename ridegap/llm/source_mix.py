@@ -57,11 +57,13 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     max_copies: int = MAX_COPIES,
     seed: int = 7,
+    drawn_by: str | None = None,
 ) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies``: one row per input row.
 
     ``size`` counts words (null text: none); ``copies`` says how often the mix takes the
-    document, from 0 to ``max_copies``. Null sources form a source of their own, repeated
+    document, from 0 to ``max_copies``. The text and ``drawn_by`` (by default the id) decide a
+    document's draw, so those without an id are drawn apart. Null sources form a source of their own, repeated
     rows are drawn one by one, and the same input gives the same mix. An empty table gives
     an empty mix; other columns are ignored.
     """
@@ -70,6 +72,7 @@ def mix_sources(
             F.col(id_col).cast("long").alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),
             word_count(F.col(text_col)).alias("size"),
+            F.xxhash64(drawn_by or id_col, text_col, F.lit(seed)).alias("hash"),
         )
     )
     targets = materialize(source_targets(sized, weights, max_copies))
@@ -79,9 +82,9 @@ def mix_sources(
 
     same = sized["source"].eqNullSafe(plan["source"])
     wanted = sized.join(plan, same).select(
-        sized["doc_id"], sized["source"], "size", "source_size", "documents", "target", "whole", "rest"
+        sized["doc_id"], sized["source"], "size", "hash", "source_size", "documents", "target", "whole", "rest"
     )
-    draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    draw = (F.pmod("hash", F.lit(1 << 52)) + 0.5) / float(1 << 52)
     part = F.least(F.col("rest") / F.greatest("source_size", F.lit(1)), F.lit(1 - 1e-9))
     longer = F.sqrt(F.greatest("size", F.lit(1)) * F.col("documents") / F.greatest("source_size", F.lit(1)))
     inclusion_odds = F.greatest(part / (1 - part), F.lit(1e-12)) * longer

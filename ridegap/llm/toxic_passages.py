@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp, lgamma, log
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ BEGINNING = 4
 SAMPLE_PER_CLASS = 10_000
 MAX_TERMS = 20_000
 PRIOR_SHARE = 0.1
-MIN_Z = 3.0
+CHANCE_TERMS = 10
 TEXTS, ALL_WORDS = "", " "
 OTHER_WORD = 0.2
 
@@ -121,8 +122,8 @@ def telling_terms(counts: DataFrame, toxic_texts: int, clean_texts: int) -> Data
     """``term, log_odds, clean`` of the terms that clearly favour toxic texts.
 
     The prior adds to either label a share of what the term's frequency in all texts would
-    give it. A term counts if its log-odds exceed their error by ``MIN_Z`` and by a fifth of
-    what the clearest term reaches.
+    give it. A term counts if its log-odds exceed their error so far that, of all terms
+    tried, only ``CHANCE_TERMS`` would be expected to do so by chance.
     """
     both = F.col("toxic") + F.col("clean")
 
@@ -133,9 +134,9 @@ def telling_terms(counts: DataFrame, toxic_texts: int, clean_texts: int) -> Data
     (toxic, toxic_odds), (clean, clean_odds) = smoothed(F.col("toxic"), toxic_texts), smoothed(F.col("clean"), clean_texts)
     z = (toxic_odds - clean_odds) / F.sqrt(1 / toxic + 1 / clean)
     rows = counts.where(~F.col("term").isin(TEXTS, ALL_WORDS))
-    rows = rows.select("term", (toxic_odds - clean_odds).alias("log_odds"), z.alias("z"), "clean").where(F.col("z") > MIN_Z)
-    clearest = rows.agg(F.coalesce(F.max("z"), F.lit(0.0))).first()[0]
-    return rows.where(F.col("z") > clearest / 5).orderBy(F.desc("z"), "term").limit(MAX_TERMS)
+    least = NormalDist().inv_cdf(1 - CHANCE_TERMS / max(rows.count(), 2 * CHANCE_TERMS))
+    rows = rows.select("term", (toxic_odds - clean_odds).alias("log_odds"), z.alias("z"), "clean")
+    return rows.where(F.col("z") > least).orderBy(F.desc("z"), "term").limit(MAX_TERMS)
 
 
 def fit_toxic_terms(
@@ -174,7 +175,8 @@ def score_toxicity(docs: DataFrame, terms: ToxicTerms, id_col: str = "doc_id", t
     """``doc_id, score, passages``: one row per input row.
 
     ``score`` runs from 0 to 1 and ``passages`` counts the significant segments. Null and
-    empty texts score 0, as does every text where no labelled documents were given.
+    empty texts score 0, as does every text where no labelled documents were given. Repeated
+    rows have equal scores; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 

@@ -10,6 +10,7 @@ vectors of their leaves, full leaves in several blocks, and exact distances deci
 from __future__ import annotations
 
 import heapq
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -107,14 +108,18 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``vec_id, vector`` without null, zero or non-finite vectors.
 
-    Vectors whose length is not the most common one are left out as well.
+    Vectors whose length is not the most common one are left out as well, with a warning
+    that says how many.
     """
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<float>").alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (lengths.length if lengths else 0))
+    lengths = rows.groupBy((-F.size("vector")).alias("negated")).count()
+    total, common = lengths.agg(F.sum("count"), F.max(F.struct("count", "negated"))).first()
+    if common and common["count"] < total:
+        warnings.warn(f"{total - common['count']} vectors are not {-common.negated} long and take no part", stacklevel=3)
+    return rows.where(F.size("vector") == (-common.negated if common else 0))
 
 
 def nearest(queries: pa.Table, vectors: pa.Table, k: int, leaves: np.ndarray | None = None) -> pa.RecordBatch:
@@ -174,7 +179,8 @@ def search_vectors(
 
     ``is_query`` picks the queries by ``vec_id``; all rows are candidates. ``score`` is the
     Euclidean distance in double precision; ties go to the smaller id. Null, zero and
-    non-finite vectors take no part; an empty table gives an empty result.
+    non-finite vectors take no part; an empty table gives an empty result. Repeated rows are
+    candidates each, but never of their own id; other columns are ignored.
     """
     vectors = materialize(usable_vectors(rows, id_col, vector_col))
     fitted = first_by_hash(vectors, "vec_id", sample, seed=1).select("vector").toArrow()

@@ -54,3 +54,11 @@ def test_a_megabyte_of_quoted_text_is_one_secret_and_hexadecimal_stays_so(spark)
     assert time.monotonic() - start < 120
     assert len(got) == len(long) + 10 and long[:40] not in got
     assert re.fullmatch('token = "[0-9a-f]{20}-[0-9a-f]{20}"', short) and value not in short
+
+
+def test_card_numbers_keep_a_valid_check_digit(spark):
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "4012888888881881"]
+    for card, text in zip(cards, replaced(spark, *(f"card {c} expired" for c in cards))):
+        digits = [int(c) for c in text if c.isdigit()]
+        assert card not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"card {card} expired")
+        assert sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))) % 10 == 0
