@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.llm.chunk_recipes import exact_duplicates
@@ -26,9 +26,9 @@ ROW = "row_key"
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the folder's labels, scores as poor."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    keyed = docs.withColumn(ROW, _content_key())  # equal texts have equal scores
-    poor = score_quality(keyed, fit_quality(docs, labels), id_col=ROW).where(F.col("score") < MIN_QUALITY)
-    return keyed.join(poor.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
+    rows = _numbered(spark, docs)
+    poor = score_quality(rows, fit_quality(docs, labels), id_col=ROW).where(F.col("score") < MIN_QUALITY)
+    return rows.join(poor.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
-    keyed = docs.withColumn(ROW, _content_key())
-    copies = mix_sources(keyed, id_col=ROW).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies").distinct()
-    taken = keyed.join(copies, ROW)
+    rows = _numbered(spark, docs)
+    mixed = mix_sources(rows, id_col=ROW, drawn_by="doc_id").where("copies > 0")
+    taken = rows.join(mixed.select(F.col("doc_id").alias(ROW), "copies"), ROW)
     repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
@@ -59,13 +59,11 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return decode_documents(encode_documents(docs))
 
 
-def _content_key() -> Column:
-    """A key of a document's id, text and source, as different documents may share an id or have none."""
-    return F.xxhash64("doc_id", "text", "source")
-
-
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written out so that the numbers stay the same."""
+    """The documents with a number for each row, as different ones may share an id or have none.
+
+    They are written out so that the numbers stay the same.
+    """
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus/{uuid.uuid4().hex}/numbered"
     docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
