@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ridegap.llm.labelled import labelled_texts, sample_labels
 
@@ -128,7 +129,20 @@ def score_quality(docs: DataFrame, model: NeighbourModel | None, id_col: str = "
     such texts, or else among all. Without labelled documents every score is 0.5. Repeated
     rows have equal scores; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return _scored(rows, model, ["doc_id"], "text", "score")
+
+
+def add_quality(docs: DataFrame, model: NeighbourModel | None, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and their rows' scores, as ``score_quality`` gives them.
+
+    Documents are filtered by their scores without being matched by an id or moved.
+    """
+    return _scored(docs, model, docs.columns, text_col, score_col)
+
+
+def _scored(rows: DataFrame, model: NeighbourModel | None, kept: list[str], text_col: str, score_col: str) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -137,8 +151,9 @@ def score_quality(docs: DataFrame, model: NeighbourModel | None, id_col: str = "
                 if shared.value is None:
                     scores = np.full(part.num_rows, 0.5)
                 else:
-                    scores = shared.value.score(np.stack([count_features(t.as_py() or b"") for t in part.column(1)]))
-                yield pa.record_batch({"doc_id": part.column(0), "score": scores.astype(np.float64)})
+                    texts = part.column(text_col).cast(pa.binary())
+                    scores = shared.value.score(np.stack([count_features(t.as_py() or b"") for t in texts]))
+                yield part.select(kept).append_column(score_col, pa.array(scores.astype(np.float64)))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").cast("binary"))
-    return rows.mapInArrow(scored, "doc_id long, score double")
+    schema = StructType([*(rows.schema[c] for c in kept), StructField(score_col, DoubleType())])
+    return rows.mapInArrow(scored, schema)

@@ -18,12 +18,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 BUCKETS = 4096
+SEED = 7
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def draw_hash(document: str, text: str, seed: int = SEED) -> Column:
+    """What decides a document's draw; with the id it also tells documents apart that share one."""
+    return F.xxhash64(document, text, F.lit(seed))
+
+
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """``source, source_size, documents, target``: the words each source should give.
 
@@ -56,14 +62,13 @@ def mix_sources(
     source_col: str = "source",
     weights: tuple[int, ...] = WEIGHTS,
     max_copies: int = MAX_COPIES,
-    seed: int = 7,
-    drawn_by: str | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies``: one row per input row.
+    """``doc_id, hash, source, size, source_size, target, copies``: one row per input row.
 
     ``size`` counts words (null text: none); ``copies`` says how often the mix takes the
-    document, from 0 to ``max_copies``. The text and ``drawn_by`` (by default the id) decide a
-    document's draw, so those without an id are drawn apart. Null sources form a source of their own, repeated
+    document, from 0 to ``max_copies``. ``hash``, of id and text, decides its draw, so
+    those without an id are drawn apart. Null sources form a source of their own, repeated
     rows are drawn one by one, and the same input gives the same mix. An empty table gives
     an empty mix; other columns are ignored.
     """
@@ -72,7 +77,7 @@ def mix_sources(
             F.col(id_col).cast("long").alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),
             word_count(F.col(text_col)).alias("size"),
-            F.xxhash64(drawn_by or id_col, text_col, F.lit(seed)).alias("hash"),
+            draw_hash(id_col, text_col, seed).alias("hash"),
         )
     )
     targets = materialize(source_targets(sized, weights, max_copies))
@@ -103,12 +108,12 @@ def mix_sources(
         .select(F.col("source").alias("s"), F.col("bucket").alias("last"), "before")
     )
     placed = ranked.join(ends, ranked["source"].eqNullSafe(ends["s"]), "left").drop("s")
-    within = Window.partitionBy("source").orderBy("rank", "doc_id", "size")
+    within = Window.partitionBy("source").orderBy("rank", "doc_id", "hash", "size")
     edge = placed.where("bucket = last").withColumn("upto", F.col("before") + F.sum("size").over(within))
     edge = edge.withColumn("taken", (F.col("upto") <= F.col("rest")).cast("int"))
     others = placed.where("last IS NULL OR bucket <> last")
     others = others.withColumn("taken", (F.col("last").isNotNull() & (F.col("bucket") < F.col("last"))).cast("int"))
-    columns = ["doc_id", "source", "size", "source_size", "target", "whole", "rest", "rank", "taken"]
+    columns = ["doc_id", "hash", "source", "size", "source_size", "target", "whole", "rest", "rank", "taken"]
     sampled = others.select(columns).union(edge.select(columns))
     sampled = materialize(sampled.withColumn("taken", F.when(F.col("whole") < max_copies, F.col("taken")).otherwise(0)))
     return _close_gaps(sampled, max_copies)
@@ -122,10 +127,10 @@ def _close_gaps(sampled: DataFrame, max_copies: int) -> DataFrame:
         free.join(gaps.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .where(F.abs(F.col("gap") - F.col("size")) < F.col("gap"))
         .groupBy("source")
-        .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("off"), "rank", "doc_id")).alias("c"))
-        .select(F.col("source").alias("s"), F.col("c.doc_id").alias("closing_id"))
+        .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("off"), "rank", "hash")).alias("c"))
+        .select(F.col("source").alias("s"), F.col("c.hash").alias("closing"))
     )
-    chosen = F.col("closing_id").eqNullSafe(F.col("doc_id")) & F.col("closing_id").isNotNull() & (F.col("taken") == 0)
+    chosen = F.col("closing").eqNullSafe(F.col("hash")) & (F.col("taken") == 0)
     return sampled.join(closing, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("taken") + chosen.cast("int")).alias("copies")
+        "doc_id", "hash", "source", "size", "source_size", "target", (F.col("whole") + F.col("taken") + chosen.cast("int")).alias("copies")
     )

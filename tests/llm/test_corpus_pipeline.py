@@ -26,11 +26,25 @@ def test_one_document_without_an_id_stays_when_other_ids_repeat(spark):
 
 
 def test_a_poor_document_takes_no_other_with_its_id_along(spark, monkeypatch, scratch):
-    def scored(docs, model, id_col="doc_id"):
-        return docs.selectExpr(f"{id_col} AS doc_id", "IF(text = 'poor', 0.0, 1.0) AS score")
+    def scored(docs, model, score_col):
+        return docs.selectExpr("*", f"IF(text = 'poor', 0.0, 1.0) AS {score_col}")
 
     monkeypatch.setattr(corpus_pipeline, "fit_quality", lambda docs, labels: None)
-    monkeypatch.setattr(corpus_pipeline, "score_quality", scored)
+    monkeypatch.setattr(corpus_pipeline, "add_quality", scored)
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     docs = spark.createDataFrame([(1, "poor", "a"), (1, "good", "a"), (None, "poor", "a"), (None, "fine", "a")], SCHEMA)
     assert sorted(r.text for r in corpus_pipeline.keep_good_documents(spark, docs, scratch).collect()) == ["fine", "good"]
+
+
+def test_the_mix_takes_documents_as_often_as_it_says(spark):
+    rows = [(i if i % 5 else None, text(i), "ab"[i % 3 == 0]) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    taken = [r.text for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect()]
+    copies = {r.hash: r.copies for r in corpus_pipeline.mix_sources(docs).collect()}
+    hashes = {r.text: r.h for r in docs.select("text", corpus_pipeline.draw_hash("doc_id", "text").alias("h")).collect()}
+    assert {t: taken.count(t) for t in hashes} == {t: copies[h] for t, h in hashes.items()} and len(copies) == 60
+
+
+def test_scores_are_added_to_whole_rows(spark):
+    docs = spark.createDataFrame([(1, None, "a"), (None, "text", None)], SCHEMA)
+    assert [tuple(r) for r in corpus_pipeline.add_quality(docs, None).collect()] == [(1, None, "a", 0.5), (None, "text", None, 0.5)]
