@@ -13,22 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.llm.chunk_recipes import exact_duplicates
-from ridegap.llm.quality_neighbours import fit_quality, score_quality
+from ridegap.llm.quality_neighbours import add_quality, fit_quality
 from ridegap.llm.simhash_golay import near_duplicate_groups
-from ridegap.llm.source_mix import mix_sources
+from ridegap.llm.source_mix import draw_hash, mix_sources
 from ridegap.llm.word_transducer import decode_documents, encode_documents
 from ridegap.session import ensure_checkpoint_dir
 
 MIN_QUALITY = 0.3
-ROW = "row_key"
+ROW, SCORE = "row_key", "quality_score"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the folder's labels, scores as poor."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    rows = _numbered(spark, docs)
-    poor = score_quality(rows, fit_quality(docs, labels), id_col=ROW).where(F.col("score") < MIN_QUALITY)
-    return rows.join(poor.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+    scored = add_quality(docs, fit_quality(docs, labels), score_col=SCORE)
+    return scored.where(F.col(SCORE) >= MIN_QUALITY).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,9 +46,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
-    rows = _numbered(spark, docs)
-    mixed = mix_sources(rows, id_col=ROW, drawn_by="doc_id").where("copies > 0")
-    taken = rows.join(mixed.select(F.col("doc_id").alias(ROW), "copies"), ROW)
+    mixed = mix_sources(docs).where("copies > 0").groupBy("doc_id", "hash").agg(F.max("copies").alias("copies"))
+    rows = docs.withColumn(ROW, draw_hash("doc_id", "text"))
+    same = (rows[ROW] == mixed["hash"]) & rows["doc_id"].eqNullSafe(mixed["doc_id"])
+    taken = rows.join(mixed, same).select(*(rows[c] for c in docs.columns), "copies")
     repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
