@@ -1,16 +1,21 @@
 """Analyses of where and when bus service falls short of demand: headways by date, unserved
-rides, ride times, transfers from the hub and areas without transit.
+rides, ride times, transfers from the hub and areas without transit; and of what new service
+would meet: shared rides, timetables for new lines and next month's demand.
 
 ``options`` are those of ``Model``: the hub zone, the outlier percentage and raw feeds.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegap.operators import coverage as C
 from ridegap.operators import demand as D
+from ridegap.operators import forecast as F
 from ridegap.operators import gaps as G
+from ridegap.operators import new_service as N
 from ridegap.operators import reach as R
 from ridegap.operators import ride_times as T
 from ridegap.operators import service_dates as SD
@@ -54,6 +59,34 @@ def desert_areas(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return R.desert_areas(deserts, R.connected_areas(mapped, m.adjoining))
 
 
+def _hub_pickups(m: Model) -> DataFrame:
+    return D.valid_hub_trips(m.trips, m.hub_id).select("do_location_id", "pickup_datetime")
+
+
+def shared_rides(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How many cars hub riders would need if those leaving for one zone together shared."""
+    return N.shared_rides(_hub_pickups(Model(spark, data_dir, **options)))
+
+
+def line_timetable(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The best daily departures of a new line from the hub to each transit desert."""
+    m = Model(spark, data_dir, **options)
+    deserts = G.desert_zones(G.zone_gap_table(m.demand, m.routes_per_zone, m.station_coverage))
+    return N.line_timetable(_hub_pickups(m), deserts)
+
+
+def demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime.date = datetime.date(2025, 1, 1),
+    start: datetime.date = datetime.date(2025, 12, 1),
+    end: datetime.date = datetime.date(2026, 1, 1),
+    **options,
+) -> DataFrame:
+    """Expected hub rides per destination and date of a month, from the rides before it."""
+    return F.demand_forecast(_hub_pickups(Model(spark, data_dir, **options)), since, start, end)
+
+
 # Reference SQL (DuckDB dialect) over the raw timetable tables.
 SERVICE_DATES_SQL = """
 WITH days AS (
