@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,19 @@ def demand_forecast(rides: DataFrame, since: datetime.date, start: datetime.date
     days = (start - since).days
     means = past.groupBy("do_location_id").agg((F.sum("n") / days).alias("mean"))
 
-    def dates(first: datetime.date, after: datetime.date) -> DataFrame:
-        each = F.explode(F.sequence(F.lit(first), F.lit(after - datetime.timedelta(days=1))))
-        return rides.sparkSession.range(1).select(each.alias("ride_date")).withColumn("weekday", F.weekday("ride_date"))
-
-    on_weekday = past.groupBy(F.weekday("ride_date").alias("weekday")).agg(F.sum("n").alias("n"))
-    per_day = dates(since, start).groupBy("weekday").agg(F.count("*").alias("days")).join(on_weekday, "weekday", "left")
-    per_day = per_day.select("weekday", (F.coalesce("n", F.lit(0)) / F.col("days")).alias("rides"))
-    share = F.col("rides") * days / F.col("total")
-    total = past.agg(F.sum("n").alias("total"))
-    # One row with the month's dates, whatever the number of rides.
-    month = dates(start, end).join(per_day, "weekday", "left").join(total, F.lit(True))
-    month = month.agg(F.collect_list(F.struct("ride_date", F.coalesce(share, F.lit(1.0)).alias("share"))).alias("month"))
-    expected = means.join(F.broadcast(month), F.lit(True)).select("do_location_id", "mean", F.inline("month"))
+    # At most seven rows, however many rides there are.
+    on_weekday = {r.weekday: r.n for r in past.groupBy(F.weekday("ride_date").alias("weekday")).agg(F.sum("n").alias("n")).collect()}
+    weekdays = Counter((since + datetime.timedelta(days=i)).weekday() for i in range(days))
+    per_day = sum(on_weekday.values()) / days
+
+    def share(date: datetime.date) -> float:
+        """How busy the date's weekday is, beside the mean day."""
+        n = weekdays[date.weekday()]
+        return on_weekday.get(date.weekday(), 0) / n / per_day if n and per_day else 1.0
+
+    month = [start + datetime.timedelta(days=i) for i in range((end - start).days)]
+    each = F.array(*(F.struct(F.lit(d).alias("ride_date"), F.lit(share(d)).alias("share")) for d in month))
+    expected = means.select("do_location_id", "mean", F.inline(each))
     actual = daily.where((F.col("ride_date") >= F.lit(start)) & (F.col("ride_date") < F.lit(end)))
     return expected.join(actual, ["do_location_id", "ride_date"], "left").select(
         "do_location_id", "ride_date", (F.col("mean") * F.col("share")).alias("expected_rides"), F.coalesce("n", F.lit(0).cast("long")).alias("actual_rides")
