@@ -13,9 +13,9 @@ STATION_TYPE = "1"
 
 
 def stop_points(stops: DataFrame, proj: LambertConformalConic = NY_LONG_ISLAND_FT) -> DataFrame:
-    """Stops with ``lon, lat`` as doubles and their projected ``x, y``."""
-    lon = F.col("stop_lon").cast("double")
-    lat = F.col("stop_lat").cast("double")
+    """Stops with ``lon, lat`` as doubles and their projected ``x, y``; null if not numbers."""
+    lon = F.col("stop_lon").try_cast("double")
+    lat = F.col("stop_lat").try_cast("double")
     x, y = proj.project(lon, lat)
     return stops.select(
         "feed", "stop_id", "stop_name", "location_type", lon.alias("lon"), lat.alias("lat"), x.alias("x"), y.alias("y")

@@ -1,6 +1,6 @@
 """Analyses of where and when bus service falls short of demand: headways by date, unserved
 rides, ride times, transfers from the hub and areas without transit; and of what new service
-would meet: shared rides, timetables for new lines and next month's demand.
+would meet: shared rides, new lines and their timetables and next month's demand.
 
 ``options`` are those of ``Model``: the hub zone, the outlier percentage and raw feeds.
 """
@@ -15,12 +15,16 @@ from ridegap.operators import coverage as C
 from ridegap.operators import demand as D
 from ridegap.operators import forecast as F
 from ridegap.operators import gaps as G
+from ridegap.operators import new_lines as L
 from ridegap.operators import new_service as N
 from ridegap.operators import reach as R
 from ridegap.operators import ride_times as T
 from ridegap.operators import service_dates as SD
+from ridegap.operators import transit_times as TT
+from ridegap.operators import walk_access as W
 from ridegap.plans.model import Model
 from ridegap.plans.transit import TRIP_DEPARTURE_HOURS_SQL
+from ridegap.session import materialize
 
 
 def dated_headways(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -45,6 +49,32 @@ def bus_ride_times(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return T.bus_ride_times(T.bus_rides(stops, m.hub_id), cars)
 
 
+def transit_travel_times(
+    spark: SparkSession,
+    data_dir: str,
+    day: datetime.date = datetime.date(2025, 6, 2),
+    leave: datetime.time = datetime.time(8),
+    **options,
+) -> DataFrame:
+    """Minutes from the hub to each zone by public transit, changes included, and by car."""
+    m = Model(spark, data_dir, **options)
+    stops = C.stop_points(m.gtfs("stops"))
+    stop_zones = materialize(C.stop_zone_assignment(m.gtfs("stops"), m.zone_index).where("location_id IS NOT NULL"))
+    times = TT.times_on(day, m.gtfs("stop_times"), m.gtfs("trips"), m.service_dates, stops)
+    seconds = leave.hour * 3600 + leave.minute * 60 + leave.second
+    hub_stops = stop_zones.where(stop_zones["location_id"] == m.hub_id)
+    arrivals = TT.earliest_arrivals(times, TT.walks(stops), hub_stops, seconds)
+    cars = T.car_times(D.valid_hub_trips(m.data.trips(dropoff=True), m.hub_id))
+    return TT.transit_travel_times(m.zones, arrivals, stop_zones, cars, seconds, m.hub_id)
+
+
+def walk_access(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The share of each zone within walking distance of a stop, and the hub rides to it."""
+    m = Model(spark, data_dir, **options)
+    shares = W.served_shares(m.zones, C.stop_points(m.gtfs("stops")))
+    return W.walk_access(m.zones, shares, m.valid_trips)
+
+
 def transfer_reach(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many bus rides it takes from the hub to each zone."""
     m = Model(spark, data_dir, **options)
@@ -59,6 +89,13 @@ def desert_areas(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return R.desert_areas(deserts, R.connected_areas(mapped, m.adjoining))
 
 
+def line_proposals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """New bus lines from the hub that would serve the most riders in transit deserts."""
+    m = Model(spark, data_dir, **options)
+    deserts = G.desert_zones(G.zone_gap_table(m.demand, m.routes_per_zone, m.station_coverage))
+    return L.line_proposals(L.shortest_chains(m.centroids, m.adjoining, m.hub_id), deserts, m.hub_id)
+
+
 def _hub_pickups(m: Model) -> DataFrame:
     return D.valid_hub_trips(m.trips, m.hub_id).select("do_location_id", "pickup_datetime")
 
