@@ -27,15 +27,23 @@ def chunk_identifier(chunk: Column, bits: int = 64) -> Column:
     return F.shiftrightunsigned(F.xxhash64(chunk), 64 - bits)
 
 
-def mistaken_identifiers(chunked: DataFrame, bits: int = 64) -> DataFrame:
-    """``chunk, id, variant`` of distinct chunks that share an identifier with another.
+def shared_identifiers(chunked: DataFrame, bits: int = 64) -> DataFrame:
+    """``id`` of each identifier that different chunks share.
+
+    One aggregation compares the chunks' bytes, so each distinct chunk moves once.
+    """
+    chunks = chunked.select(F.explode("chunks").alias("chunk"))
+    ends = chunks.groupBy(chunk_identifier(F.col("chunk"), bits).alias("id")).agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
+    return ends.where("first <> last").select("id")
+
+
+def chunk_variants(chunked: DataFrame, shared: DataFrame, bits: int = 64) -> DataFrame:
+    """``chunk, id, variant`` of the distinct chunks with a shared identifier.
 
     Variants number the chunks of one identifier in byte order, from zero.
     """
     distinct = chunked.select(F.explode("chunks").alias("chunk")).distinct()
-    distinct = distinct.withColumn("id", chunk_identifier(F.col("chunk"), bits))
-    shared = distinct.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
-    among = distinct.join(shared, "id")
+    among = distinct.withColumn("id", chunk_identifier(F.col("chunk"), bits)).join(shared, "id")
     lower = among.select("id", F.col("chunk").alias("other"))
     return (
         among.join(lower, "id")
@@ -58,10 +66,11 @@ def exact_duplicates(
         "doc_id", F.sha2("text", 256).alias("text_sha256"), F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)).alias("chunks")
     )
     identifiers = F.transform("chunks", lambda c: chunk_identifier(c, identifier_bits))
-    variants = materialize(mistaken_identifiers(chunked, identifier_bits))
-    if variants.isEmpty():
+    shared = materialize(shared_identifiers(chunked, identifier_bits))
+    if shared.isEmpty():
         recipes = chunked.select("doc_id", "text_sha256", identifiers.alias("recipe"))
     else:
+        variants = materialize(chunk_variants(chunked, shared, identifier_bits))
         recipes = _with_variants(chunked, variants, identifier_bits)
     recipes = materialize(recipes)
     groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
