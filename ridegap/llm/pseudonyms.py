@@ -90,6 +90,9 @@ ENTITY = rf"{PATTERNS['secret']}|{PATTERNS['email']}|(?=\p{{Lu}})(?<!\p{{L}})(?:
 # Entities and all words that may be a name found elsewhere in the text.
 MENTION = rf"{ENTITY}|(?=\p{{Lu}})(?<!\p{{L}})\p{{L}}{{2,}}+"
 KEPT_START = {"access_key": 4, "iban": 2, "card": 1}
+# Leading digits of phone surrogates, a space where one is drawn. No country has the code 999, and numbers
+# 555-01xx are kept for fiction. Other national numbers have no such range in common.
+UNASSIGNED_COUNTRY, FICTIONAL_NUMBER = "999", "   55501"
 # Draws in an entity's own length; each later one is a character longer, so free surrogates never run out.
 SAME_LENGTH_DRAWS = 3
 
@@ -145,15 +148,21 @@ def _drawn(entity: Column, kind: Column, attempt: Column, key: str, stream: Colu
         )
 
     kept = F.coalesce(F.element_at(F.create_map(*(F.lit(x) for kv in KEPT_START.items() for x in kv)), kind), F.lit(0))
-    kept = F.when((kind == "phone") & entity.startswith("+"), 2).otherwise(kept)
+    ten_digits = (kind == "phone") & F.regexp_replace(entity, r"\D", "").rlike(r"^[2-9]\d{9}$")
+    fixed = F.when((kind == "phone") & entity.startswith("+"), UNASSIGNED_COUNTRY).when(ten_digits, FICTIONAL_NUMBER).otherwise("")
     local = F.when(kind == "email", F.substring_index(entity, "@", 1)).otherwise(entity)
     last = F.regexp_extract(local, r"([\p{L}0-9])[^\p{L}0-9]*$", 1)
     local = F.concat(local, F.repeat(F.when(last == "", "a").otherwise(last), F.greatest(attempt - (SAME_LENGTH_DRAWS - 1), F.lit(0))))
     characters = F.transform(F.split(local, ""), lambda c, i: F.struct(i.alias("i"), c.alias("c")))
+
+    def replaced(c: Column, place: Column) -> Column:
+        reserved = F.substring(fixed, place + 1, F.lit(1))
+        return F.when(F.trim(reserved) != "", reserved).otherwise(letter(c, place + 1))
+
     # Letters and digits are numbered among themselves, so that punctuation changes no draw.
     drawn = F.transform(
         F.filter(characters, lambda x: x["c"].rlike(r"[\p{L}\p{N}]")),
-        lambda x, place: F.struct(x["i"].alias("i"), F.when(x["i"] < kept, x["c"]).otherwise(letter(x["c"], place + 1)).alias("c")),
+        lambda x, place: F.struct(x["i"].alias("i"), F.when(x["i"] < kept, x["c"]).otherwise(replaced(x["c"], place)).alias("c")),
     )
     between = F.filter(characters, lambda x: ~x["c"].rlike(r"[\p{L}\p{N}]"))
     same_shape = F.array_join(F.transform(F.sort_array(F.concat(drawn, between)), lambda x: x["c"]), "")

@@ -62,3 +62,9 @@ def test_card_numbers_keep_a_valid_check_digit(spark):
         digits = [int(c) for c in text if c.isdigit()]
         assert card not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"card {card} expired")
         assert sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_phone_surrogates_come_from_ranges_that_reach_nobody(spark):
+    abroad, *local = replaced(spark, "call +49 151 12345678 now", "call (212) 736-5000 now", "call 415-736-5000 now")
+    assert re.fullmatch(r"call \+99 9\d\d \d{8} now", abroad)
+    assert re.fullmatch(r"call \(\d{3}\) 555-01\d\d now", local[0]) and re.fullmatch(r"call \d{3}-555-01\d\d now", local[1])
