@@ -17,7 +17,7 @@ from ridegap.llm.quality_neighbours import add_quality, fit_quality
 from ridegap.llm.simhash_golay import near_duplicate_groups
 from ridegap.llm.source_mix import draw_hash, mix_sources
 from ridegap.llm.word_transducer import decode_documents, encode_documents
-from ridegap.session import ensure_checkpoint_dir
+from ridegap.session import ensure_checkpoint_dir, save_table
 
 MIN_QUALITY = 0.3
 ROW, SCORE = "row_key", "quality_score"
@@ -55,8 +55,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with the text decoded from them."""
-    return decode_documents(encode_documents(docs))
+    """Token ids of every document, with the text decoded from them.
+
+    The ids are written out before they are decoded. In one pass, each task would hold two
+    Python workers, one for each direction.
+    """
+    return decode_documents(save_table(encode_documents(docs)))
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:

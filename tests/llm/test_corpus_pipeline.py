@@ -48,3 +48,14 @@ def test_the_mix_takes_documents_as_often_as_it_says(spark):
 def test_scores_are_added_to_whole_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (None, "text", None)], SCHEMA)
     assert [tuple(r) for r in corpus_pipeline.add_quality(docs, None).collect()] == [(1, None, "a", 0.5), (None, "text", None, 0.5)]
+
+
+def test_encoding_and_decoding_share_no_pass(spark, capsys):
+    """A pass with both would keep two Python workers for each task."""
+    rows = [(1, text(1), "a"), (1, text(1), "a"), (None, text(2), "a"), (3, None, "b"), (4, "", None)]
+    encoded = corpus_pipeline.encode_texts(spark, spark.createDataFrame(rows, SCHEMA), "")
+    encoded.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    found = encoded.collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(((i, t or "") for i, t, _ in rows), key=str)
+    assert all(bool(r.token_ids) == bool(r.text) for r in found)
